@@ -50,3 +50,13 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared checkpoint root for outputs of the named job and input."""
     safe = [hashlib.sha1(p.encode()).hexdigest()[:12] if "/" in p else p for p in parts]
     return "/".join([checkpoint_root(spark), "cardsleuth", *safe])
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
+
+    Cuts the lineage before a job that scans its input several times (counts, model fitting,
+    blocked joins), so the upstream plan runs once and a lost executor re-reads stored files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
