@@ -30,6 +30,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    return _fs_exists(spark, path)
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
