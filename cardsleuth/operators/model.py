@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cardsleuth.operators.ranking import distinct_counts, values_at_ranks
 from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
+from cardsleuth.session import checkpoint_root
 
 # Total indicator slots allowed; more means a column is not categorical.
 MAX_VOCABULARY = 100_000
@@ -116,7 +117,13 @@ def one_hot_features(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
 
 
 def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: ForestParams) -> RandomForestClassificationModel:
-    """Fit the class-weighted forest on encoded training rows."""
+    """Fit the class-weighted forest on encoded training rows.
+
+    Node ids are cached per row (and checkpointed to the shared folder every 10 levels), so each
+    level does not ship the growing forest to every task; with deep trees this is several times
+    faster and gives the same trees.
+    """
+    checkpoint_root(encoded_train.sparkSession)
     weight = None
     for c, w in weights.items():
         weight = F.when(F.col(LABEL_COLUMN) == c, F.lit(w)) if weight is None else weight.when(F.col(LABEL_COLUMN) == c, F.lit(w))
@@ -128,6 +135,7 @@ def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: Fo
             featuresCol="fv", labelCol="label", weightCol="w", numTrees=params.num_trees, maxDepth=params.max_depth,
             minInstancesPerNode=params.min_instances_per_node, featureSubsetStrategy=params.feature_subset,
             impurity=params.impurity, maxBins=params.max_bins, seed=params.seed, maxMemoryInMB=1024,
+            cacheNodeIds=True, checkpointInterval=10,
         )
         return forest.fit(data)
     finally:

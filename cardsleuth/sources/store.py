@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from cardsleuth.functions.text import null_if_missing, string_columns
 
-# CSV writing that keeps text exactly: no trimming, empty strings stay empty, quotes doubled.
+# CSV writing that keeps text exactly: no trimming, quotes doubled, an empty string written as ""
+# (Spark's default) so that it stays apart from a missing value, which is written as nothing.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": "",
 }
 
 

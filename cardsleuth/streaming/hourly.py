@@ -1,8 +1,10 @@
 """Hourly event-time counts of landed transactions, on-time and late rows kept apart.
 
-Repeated deliveries (same landing file and line, identical rows) are dropped with
-``dropDuplicatesWithinWatermark`` on the arrival time, so the dedup state only spans the
-watermark delay. Each micro-batch adds its per-hour partial counts to ``partials/batch_id=N``
+Repeated deliveries (same landing file and line, identical rows, hence the same arrival time)
+are dropped with ``dropDuplicatesWithinWatermark`` on the arrival time, so the dedup state only
+spans the watermark delay. The landed files are expected in arrival order, as a landing zone
+delivers them; a file older than the watermark (``dedup_delay`` behind the newest arrival seen)
+would be treated as late by Spark, so the delay should cover the largest re-delivery lag. Each micro-batch adds its per-hour partial counts to ``partials/batch_id=N``
 (overwritten on replay); the result is the sum of partials per hour. A row is on time when it
 arrived at most ``grace`` after the end of its hour; late rows are counted, never merged.
 """
@@ -35,7 +37,7 @@ def hourly_partials(rows: DataFrame, grace_hours: int = 24) -> DataFrame:
     )
 
 
-def start_hourly_counts(stream: DataFrame, out_dir: str, dedup_delay: str = "3 days", grace_hours: int = 24, available_now: bool = True):
+def start_hourly_counts(stream: DataFrame, out_dir: str, dedup_delay: str = "2 days", grace_hours: int = 24, available_now: bool = True):
     rows = (
         with_missing_as_null(stream)
         .withColumn("_ts", parse_iso_utc(F.col("Timestamp")))
