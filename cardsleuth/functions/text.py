@@ -10,8 +10,6 @@ from cardsleuth.schema import MISSING_TOKENS, WHITESPACE_CODEPOINTS
 
 # One character class of Unicode white space, valid in Java and RE2 regular expressions.
 WS_CLASS = "[" + "".join(f"\\x{{{cp:04X}}}" for cp in WHITESPACE_CODEPOINTS) + "]"
-_EDGE_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
-_ALL_WS = f"^{WS_CLASS}*$"
 
 
 def null_if_missing(c: Column) -> Column:
@@ -24,14 +22,18 @@ def is_missing(c: Column) -> Column:
     return c.isNull() | c.isin(MISSING_TOKENS)
 
 
+# The same white space as one string, for Spark's character-set trim.
+WS_CHARS = "".join(chr(cp) for cp in WHITESPACE_CODEPOINTS)
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; inner characters are kept."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    return F.btrim(c, F.lit(WS_CHARS))
 
 
 def is_blank(c: Column) -> Column:
     """True for a non-null value that is empty or only white space."""
-    return c.isNotNull() & c.rlike(_ALL_WS)
+    return c.isNotNull() & (strip_ws(c) == "")
 
 
 def normalize(c: Column) -> Column:

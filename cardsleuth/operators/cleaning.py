@@ -60,10 +60,15 @@ def dedup_latest(
 
 
 def coerce_numeric(df: DataFrame) -> DataFrame:
-    """Numeric text to DOUBLE, 0/1 flags to INT; unparsable text becomes null; absent columns skipped."""
-    updates = {c: parse_decimal(F.col(c)) for c in DOUBLE_COLUMNS if c in df.columns}
-    updates.update({c: parse_whole(F.col(c)) for c in FLAG_COLUMNS if c in df.columns})
-    return df.withColumns(updates)
+    """Numeric text to DOUBLE, 0/1 flags to INT; unparsable text becomes null; absent columns skipped.
+
+    Flags are parsed as decimals first and turned into INT in a second projection, so each text
+    value is parsed once.
+    """
+    flags = [c for c in FLAG_COLUMNS if c in df.columns]
+    parsed = df.withColumns({c: parse_decimal(F.col(c)) for c in DOUBLE_COLUMNS + flags if c in df.columns})
+    whole = {c: F.when(F.col(c) == F.floor(F.col(c)), F.col(c).try_cast("int")) for c in flags}
+    return parsed.withColumns(whole) if whole else parsed
 
 
 def reject_condition(df: DataFrame) -> Column:
@@ -117,8 +122,14 @@ def reorder_columns(df: DataFrame, ts_col: str = "Timestamp", trailing: Sequence
 
 
 def prepare(raw: DataFrame, order_cols: Sequence[str] = LANDING_ORDER) -> DataFrame:
-    """Parse, deduplicate and coerce: the typed table that the reject/accept split reads."""
-    return coerce_numeric(dedup_latest(parse_timestamps(raw), order_cols=order_cols))
+    """Parse, deduplicate and coerce: the typed table that the reject/accept split reads.
+
+    Coercion is a per-row function that the version choice does not read, so it is applied
+    before the dedup window: the result is the same, the parsing runs on the map side, and the
+    reject filter above the window reads the parsed columns instead of re-parsing text (a filter
+    is not pushed below a window).
+    """
+    return dedup_latest(coerce_numeric(parse_timestamps(raw)), order_cols=order_cols)
 
 
 def finish_clean(accepted: DataFrame, raw_id_col: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from cardsleuth.operators import aggregates, cleaning, profiling
 from cardsleuth.schema import LANDING_ORDER
 from cardsleuth.session import work_dir
 from cardsleuth.sources import landed, store
-from cardsleuth.sources.csv_export import read_transactions_csv
+from cardsleuth.sources.csv_export import read_csv_lines, read_transactions_csv
 
 CSV_ORDER = ["file_name", "line_no"]
 
@@ -56,7 +56,7 @@ def run_etl(
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_transactions_csv(spark.read.parquet(landed.table_path(data_dir, "csv_lines")))
+    return read_transactions_csv(read_csv_lines(spark, landed.table_path(data_dir, "csv_lines")))
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,9 @@ MAX_HEADER_LAYOUTS = 1000
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    from cardsleuth.sources.landed import spread
+
+    return spread(spark.read.parquet(path))
 
 
 def _header_names(header: str) -> list[str]:

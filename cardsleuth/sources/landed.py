@@ -12,7 +12,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than the cluster has cores.
+
+    A large landed table arrives as many files and row groups, so its scan is already parallel
+    and this returns it unchanged. A small table stored as one row group is read by one task;
+    the per-row parsing that follows (regular expressions on every text column) would then use
+    one core, so such input is redistributed round-robin once.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_landed(spark: SparkSession, path: str, tokens_as_null: bool = True) -> DataFrame:
     """Read landed records; by default missing-value tokens in text columns become null."""
-    df = spark.read.parquet(path)
+    df = spread(spark.read.parquet(path))
     return with_missing_as_null(df) if tokens_as_null else df
