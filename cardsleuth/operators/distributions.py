@@ -87,8 +87,8 @@ class ClassCounts:
             for r in rows
         }
 
-    def box(self) -> list[dict]:
-        quant = self.quantiles()
+    def box(self, quant: dict | None = None) -> list[dict]:
+        quant = quant or self.quantiles()
         lf = {g: q[0] - 1.5 * (q[2] - q[0]) for g, q in quant.items()}
         uf = {g: q[2] + 1.5 * (q[2] - q[0]) for g, q in quant.items()}
         v, c = F.col("v"), F.col("c")
@@ -132,6 +132,46 @@ def box_outliers(clean: DataFrame, value_col: str, id_col: str = "Transaction_ID
     )
 
 
+def _density_rows(counts: ClassCounts, quant: dict, sd: dict, points: int, groups: dict) -> list[tuple]:
+    """KDE rows (label, point, x, density) for the count groups in ``groups`` (group -> label)."""
+    grid, flat = {}, []
+    for g, label in groups.items():
+        s = counts.stats[g]
+        iqr = quant[g][-1] - quant[g][0]
+        spread = [x for x in (sd.get(g), iqr / 1.349) if x is not None and not math.isnan(x)]
+        h = max(1.059 * min(spread) * s["n"] ** (-0.2) if spread else 0.0, 0.01 * (s["hi"] - s["lo"]))
+        if h > 0:
+            x0 = s["lo"] - 2 * h
+            grid[g] = (s["n"], h, x0, ((s["hi"] + 2 * h) - x0) / (points - 1))
+        else:
+            flat.append((label, 0, s["lo"], None))
+
+    def partial_sums(batches):
+        for pdf in batches:
+            for g, part in pdf.groupby("g"):
+                if g not in grid:
+                    continue
+                _, h, x0, step = grid[g]
+                xs = x0 + step * np.arange(points)
+                z = (xs[:, None] - part["v"].to_numpy()[None, :]) / h
+                sums = (np.exp(-0.5 * z * z) * part["c"].to_numpy()[None, :]).sum(axis=1)
+                yield pd.DataFrame({"g": g, "point": np.arange(points, dtype="int64"), "s": sums})
+
+    sums = (
+        counts.counts.where(F.col("g").isin(list(grid)))
+        .mapInPandas(partial_sums, "g string, point bigint, s double")
+        .groupBy("g", "point")
+        .agg(F.sum("s").alias("s"))
+        .collect()
+    ) if grid else []
+    norm = 1.0 / math.sqrt(2 * math.pi)
+    rows = [
+        (groups[r["g"]], r["point"], grid[r["g"]][2] + grid[r["g"]][3] * r["point"], r["s"] * norm / (grid[r["g"]][0] * grid[r["g"]][1]))
+        for r in sums
+    ]
+    return rows + flat
+
+
 def kernel_density(clean: DataFrame, value_col: str = "Risk_Score", points: int = 100) -> DataFrame:
     """Per class, the Gaussian KDE at ``points`` evenly spaced x from min - 2h to max + 2h.
 
@@ -143,43 +183,43 @@ def kernel_density(clean: DataFrame, value_col: str = "Risk_Score", points: int
     counts = ClassCounts(class_values(clean, value_col))
     try:
         quant = counts.quantiles(probs=(0.25, 0.75))
+        rows = _density_rows(counts, quant, counts.sample_sd(), points, {g: g for g in counts.stats})
+    finally:
+        counts.close()
+    return clean.sparkSession.createDataFrame(rows, DENSITY_SCHEMA)
+
+
+_SEP = "\u001f"
+
+
+def figure_numbers(clean: DataFrame, box_columns: list[str], density_column: str, points: int = 100) -> dict[str, DataFrame]:
+    """Box statistics of several columns and the density of one, from one shared count table.
+
+    Values of all columns are stacked as (column, class) groups, so the distinct counts, bucket
+    totals and rank selection run once for every figure instead of once per figure.
+    """
+    cols = list(dict.fromkeys(box_columns + [density_column]))
+    base = clean.where(F.col("Fraud_Label").isin(0, 1)).select(label_name().alias("label_name"), *cols)
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols]))
+    stacked = base.select("label_name", pairs.alias("p")).select(
+        F.concat_ws(_SEP, F.col("p.column"), F.col("label_name")).alias("g"), F.col("p.value").alias("value")
+    )
+    counts = ClassCounts(stacked, group_col="g", value_col="value")
+    try:
+        quant = counts.quantiles()
+        boxes = counts.box(quant)
+        groups = {g: g.split(_SEP, 1)[1] for g in counts.stats if g.split(_SEP, 1)[0] == density_column}
         sd = counts.sample_sd()
-        grid, flat = {}, []
-        for g, s in counts.stats.items():
-            iqr = quant[g][1] - quant[g][0]
-            spread = [x for x in (sd.get(g), iqr / 1.349) if x is not None and not math.isnan(x)]
-            h = max(1.059 * min(spread) * s["n"] ** (-0.2) if spread else 0.0, 0.01 * (s["hi"] - s["lo"]))
-            if h > 0:
-                x0 = s["lo"] - 2 * h
-                grid[g] = (s["n"], h, x0, ((s["hi"] + 2 * h) - x0) / (points - 1))
-            else:
-                flat.append((g, 0, s["lo"], None))
-
-        def partial_sums(batches):
-            for pdf in batches:
-                for g, part in pdf.groupby("g"):
-                    if g not in grid:
-                        continue
-                    _, h, x0, step = grid[g]
-                    xs = x0 + step * np.arange(points)
-                    z = (xs[:, None] - part["v"].to_numpy()[None, :]) / h
-                    sums = (np.exp(-0.5 * z * z) * part["c"].to_numpy()[None, :]).sum(axis=1)
-                    yield pd.DataFrame({"g": g, "point": np.arange(points, dtype="int64"), "s": sums})
-
-        sums = (
-            counts.counts.mapInPandas(partial_sums, "g string, point bigint, s double")
-            .groupBy("g", "point")
-            .agg(F.sum("s").alias("s"))
-            .collect()
-        )
+        density = _density_rows(counts, {g: [quant[g][0], quant[g][2]] for g in groups}, sd, points, groups)
     finally:
         counts.close()
-    norm = 1.0 / math.sqrt(2 * math.pi)
-    rows = [
-        (r["g"], r["point"], grid[r["g"]][2] + grid[r["g"]][3] * r["point"], r["s"] * norm / (grid[r["g"]][0] * grid[r["g"]][1]))
-        for r in sums
-    ]
-    return clean.sparkSession.createDataFrame(rows + flat, DENSITY_SCHEMA)
+    spark = clean.sparkSession
+    out = {}
+    for c in box_columns:
+        rows = [{**r, "label_name": r["label_name"].split(_SEP, 1)[1]} for r in boxes if r["label_name"].split(_SEP, 1)[0] == c]
+        out[c] = spark.createDataFrame(rows, BOX_SCHEMA)
+    out[f"{density_column}_density"] = spark.createDataFrame(density, DENSITY_SCHEMA)
+    return out
 
 
 def approx_quantiles(clean: DataFrame, value_col: str, accuracy: int = 10_000) -> DataFrame:

@@ -17,15 +17,18 @@ BOX_STATS = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "mean"
 
 
 def explore_tables(clean: DataFrame) -> dict[str, DataFrame]:
-    """The eight chart tables over a reloaded clean table."""
+    """The eight chart tables over a reloaded clean table (box and density figures share one pass)."""
+    numbers = distributions.figure_numbers(
+        clean, ["Risk_Score", "Amount_to_Balance_Ratio", "Failed_Transaction_Count_7d"], "Risk_Score"
+    )
     return {
         "class_balance": aggregates.class_balance(clean),
         "top_fraud_locations": aggregates.top_fraud_locations(clean),
-        "risk_score_box": distributions.box_stats(clean, "Risk_Score"),
-        "risk_score_density": distributions.kernel_density(clean, "Risk_Score"),
-        "ratio_box": distributions.box_stats(clean, "Amount_to_Balance_Ratio"),
+        "risk_score_box": numbers["Risk_Score"],
+        "risk_score_density": numbers["Risk_Score_density"],
+        "ratio_box": numbers["Amount_to_Balance_Ratio"],
         "fraud_rate_by_previous_fraud": aggregates.fraud_rate_by_previous_fraud(clean),
-        "failed_count_box": distributions.box_stats(clean, "Failed_Transaction_Count_7d"),
+        "failed_count_box": numbers["Failed_Transaction_Count_7d"],
         "fraud_rate_by_ip_flag": aggregates.fraud_rate_by_ip_flag(clean),
         "card_type_by_label": aggregates.card_type_by_label(clean),
     }

@@ -54,11 +54,7 @@ def graph_report_from(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
     }
     parts = []
     for name, df in sections.items():
-        cols = df.columns
-        parts.append(
-            df.select(F.lit(name).alias("section"), F.to_json(F.struct(*cols)).alias("detail"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(cols[:1])])
-            .select("section", "detail")
-        )
+        parts.append(df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("detail")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -102,3 +102,21 @@ def test_approx_quantiles_rank_error(spark):
     for p, key in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
         rank = np.searchsorted(xs, row[key])
         assert abs(rank - (p * n - 0.5)) <= 0.01 * n + 1
+
+
+def test_shared_figures_equal_single_figures(spark):
+    rng = np.random.default_rng(17)
+    rows = [(int(rng.integers(0, 2)), float(rng.random()), float(rng.integers(0, 5)), None if i % 9 == 0 else float(rng.normal()))
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "Fraud_Label int, a double, b double, c double")
+    shared = distributions.figure_numbers(df, ["a", "b", "c"], "a")
+    for col in ("a", "b", "c"):
+        single = sorted(map(tuple, distributions.box_stats(df, col).collect()))
+        together = sorted(map(tuple, shared[col].collect()))
+        assert len(single) == len(together) == 2
+        for x, y in zip(single, together):
+            assert x[:2] == y[:2] and np.allclose(x[2:], y[2:], rtol=1e-12)
+    dens_single = sorted(map(tuple, distributions.kernel_density(df, "a").collect()))
+    dens_shared = sorted(map(tuple, shared["a_density"].collect()))
+    assert [r[:2] for r in dens_single] == [r[:2] for r in dens_shared]
+    assert np.allclose([r[2:] for r in dens_single], [r[2:] for r in dens_shared], rtol=1e-9)
