@@ -27,7 +27,7 @@ NULL_NAME = "nan"
 
 @dataclass
 class ForestParams:
-    """Forest settings; the defaults are the reference configuration."""
+    """Forest settings: 500 unpruned trees (Spark's maximum depth), 5 rows per leaf, sqrt features, Gini."""
 
     num_trees: int = 500
     max_depth: int = 30

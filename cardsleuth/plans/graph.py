@@ -64,9 +64,15 @@ def graph_report_from(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
 # Query functions over the landed tables ------------------------------------------------------
 
 
+def _clean(spark: SparkSession, data_dir: str, raw_id_col: str | None = None) -> DataFrame:
+    """The reloaded clean table, cleaned once and checkpointed: the embedding statistics and
+    the graph tables both read it, so the cleaning pipeline does not run twice."""
+    return materialize(reloaded_clean(spark, data_dir, raw_id_col=raw_id_col))
+
+
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-plan export table carrying the raw transaction ID used to merge colliding keys."""
-    return embeddings.with_embedding_columns(reloaded_clean(spark, data_dir, raw_id_col=graph.RAW_ID))
+    return embeddings.with_embedding_columns(_clean(spark, data_dir, raw_id_col=graph.RAW_ID))
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -79,15 +85,15 @@ def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return embeddings.standardize_features(reloaded_clean(spark, data_dir))
+    return embeddings.standardize_features(_clean(spark, data_dir))
 
 
 def transaction_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return embeddings.transaction_embeddings(reloaded_clean(spark, data_dir))
+    return embeddings.transaction_embeddings(_clean(spark, data_dir))
 
 
 def export_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_embeddings_to(reloaded_clean(spark, data_dir), work_dir(spark, "export_embeddings", data_dir))
+    return export_embeddings_to(_clean(spark, data_dir), work_dir(spark, "export_embeddings", data_dir))
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +109,7 @@ def graph_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = reloaded_clean(spark, data_dir, raw_id_col=graph.RAW_ID)
+    clean = _clean(spark, data_dir, raw_id_col=graph.RAW_ID)
     return build_graph(clean, work_dir(spark, "graph_build", data_dir)).drop(graph.RAW_ID)
 
 

@@ -104,25 +104,31 @@ def fitted_model(spark: SparkSession, data_dir: str, params: model.ForestParams
     params = params or model.ForestParams()
     key = (id(spark), data_dir, tuple(vars(params).items()))
     if key not in _FITTED:
-        _FITTED[key] = fit_fraud_model(reloaded_clean(spark, data_dir), params)
+        _FITTED[key] = fit_fraud_model(_clean(spark, data_dir), params)
     return _FITTED[key]
 
 
+def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reloaded clean rows, checkpointed once: the split counts classes and buckets before
+    it assigns rows, so its input is read several times."""
+    return materialize(reloaded_clean(spark, data_dir))
+
+
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.model_features(reloaded_clean(spark, data_dir))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_rows(reloaded_clean(spark, data_dir)).select("Transaction_ID", LABEL_COLUMN, "is_test")
+    return split_rows(_clean(spark, data_dir)).select("Transaction_ID", LABEL_COLUMN, "is_test")
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = split_rows(reloaded_clean(spark, data_dir))
+    rows = split_rows(_clean(spark, data_dir))
     return sampling.class_weights(rows.where(~F.col("is_test")))
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = materialize(split_rows(reloaded_clean(spark, data_dir)))
+    rows = materialize(split_rows(_clean(spark, data_dir)))
     encoder = model.FeatureEncoder.fit(rows.where(~F.col("is_test")))
     return model.one_hot_features(rows, encoder)
 

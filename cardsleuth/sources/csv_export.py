@@ -85,3 +85,30 @@ def read_transactions_csv(
         F.col(file_col),
         F.col(line_no_col),
     )
+
+
+# Input order of records read from CSV files: file, block of the file, position in the split.
+FILE_ORDER = ["file_name", "file_block", "row_in_split"]
+
+
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV export files (one record per line) as strings, tokens null.
+
+    Adds ``FILE_ORDER`` columns, the input order that deduplication needs: the file path, the
+    start of the file block, and the record's position in its split, all captured at the scan
+    before any shuffle. Files are split normally; ``multiLine`` is not used, so large files stay
+    splittable.
+    """
+    df = (
+        spark.read.options(**CSV_OPTIONS)
+        .option("header", "true")
+        .option("inferSchema", "false")
+        .csv(path)
+    )
+    cols = df.columns
+    return df.select(
+        *[null_if_missing(F.col(c)).alias(c) for c in cols],
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("file_block"),
+        (F.monotonically_increasing_id() % F.lit(1 << 33)).alias("row_in_split"),
+    )

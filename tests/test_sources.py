@@ -51,3 +51,24 @@ def test_csv_output_keeps_text(spark, scratch_dir):
     write_table(df, f"{scratch_dir}/t", fmt="csv")
     text = [r["value"] for r in spark.read.text(f"{scratch_dir}/t").collect()]
     assert "Location,Merchant_Category" in text and '  two spaces ,""' in text
+
+
+def test_csv_files_round_trip_and_order(spark, small_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from cardsleuth.operators import cleaning
+    from cardsleuth.sources.csv_export import FILE_ORDER, read_csv_files
+
+    lines = spark.read.parquet(f"{small_dir}/csv_lines.parquet")
+    first = lines.select("file_name").orderBy("file_name").first()["file_name"]
+    text = [r["line"] for r in lines.where(F.col("file_name") == first).orderBy("line_no").collect()]
+    with open(f"{scratch_dir}/export.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(text) + "\n")
+    from_files = read_csv_files(spark, f"{scratch_dir}/export.csv")
+    from_lines = etl.read_transactions(spark, small_dir).where(F.col("file_name") == first)
+    cols = [c for c in from_lines.columns if c not in ("file_name", "line_no")]
+    assert sorted(map(tuple, from_files.select(*cols).collect()), key=repr) == sorted(map(tuple, from_lines.select(*cols).collect()), key=repr)
+    ordered = [r["Transaction_ID"] for r in from_files.orderBy(*FILE_ORDER).collect()]
+    assert ordered == [r["Transaction_ID"] for r in from_lines.orderBy("line_no").collect()]
+    clean = cleaning.clean_transactions(from_files, order_cols=FILE_ORDER)
+    assert clean.count() == cleaning.clean_transactions(from_lines, order_cols=["file_name", "line_no"]).count()
