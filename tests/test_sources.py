@@ -72,3 +72,31 @@ def test_csv_files_round_trip_and_order(spark, small_dir, scratch_dir):
     assert ordered == [r["Transaction_ID"] for r in from_lines.orderBy("line_no").collect()]
     clean = cleaning.clean_transactions(from_files, order_cols=FILE_ORDER)
     assert clean.count() == cleaning.clean_transactions(from_lines, order_cols=["file_name", "line_no"]).count()
+
+
+def test_legacy_and_combined_laws(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    legacy = etl.legacy_clean_transactions(spark, small_dir)
+    assert "Amount_to_Balance_Ratio" not in legacy.columns and legacy.columns.index("Hour") == 19
+    assert legacy.columns[18] == "Merchant_Note"
+    combined = etl.combined_clean_transactions(spark, small_dir)
+    current = etl.clean_transactions(spark, small_dir)
+    assert combined.columns == current.columns + ["Merchant_Note"]
+    expected = current.withColumn("Merchant_Note", F.lit(None).cast("string")).unionByName(
+        legacy.withColumn("Account_Balance", F.lit(None).cast("double"))
+        .withColumn("Risk_Score", F.lit(None).cast("double"))
+        .withColumn("Amount_to_Balance_Ratio", F.lit(0.0)),
+    ).select(*combined.columns)
+    assert sorted(map(tuple, combined.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_roundtrip_turns_blank_text_missing(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    reloaded = etl.read_clean_roundtrip(spark, small_dir)
+    clean = etl.clean_transactions(spark, small_dir)
+    assert reloaded.count() == clean.count() and reloaded.columns == clean.columns
+    assert reloaded.where(F.col("Location") == "").count() == 0
+    blanks = clean.where(F.col("Location") == "").count()
+    assert reloaded.where(F.col("Location").isNull()).count() == clean.where(F.col("Location").isNull()).count() + blanks
