@@ -8,6 +8,7 @@ from cardsleuth.schema import TRANSACTION_COLUMNS
 
 LANDED_SCHEMA = ", ".join(f"{c} string" for c in TRANSACTION_COLUMNS) + ", source_file string, source_line bigint, received_at timestamp"
 
+# A made-up valid transaction; each test row changes only the fields it lists.
 BASE = {
     "Transaction_ID": "TX1",
     "User_ID": "U1",
