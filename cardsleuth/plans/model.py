@@ -6,6 +6,7 @@ one fit per data folder and forest settings within a process.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from cardsleuth.operators import metrics, model, sampling
 from cardsleuth.plans.etl import reloaded_clean
 from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
-from cardsleuth.session import materialize
+from cardsleuth.session import materialize, work_dir
+from cardsleuth.sources import landed, store
 
 
 @dataclass
@@ -94,18 +96,64 @@ def metric_table(evaluated: dict[str, DataFrame]) -> DataFrame:
     return auc.unionByName(acc).unionByName(per_class)
 
 
+def save_fraud_model(fitted: FraudModel, path: str) -> None:
+    """Store rows, forest and encoder metadata; the metadata is written last and marks completion."""
+    spark = fitted.rows.sparkSession
+    store.write_table(fitted.rows, f"{path}/rows")
+    fitted.forest.write().overwrite().save(f"{path}/forest")
+    meta = {
+        "vocabularies": fitted.encoder.vocabularies,
+        "medians": fitted.encoder.medians,
+        "slot_names": fitted.encoder.slot_names,
+        "slot_sources": fitted.encoder.slot_sources,
+        "weights": {str(k): v for k, v in fitted.weights.items()},
+    }
+    store.write_table(spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1), f"{path}/meta", fmt="text")
+
+
+def load_fraud_model(spark: SparkSession, path: str) -> FraudModel | None:
+    """A model stored by ``save_fraud_model``, or None when no complete one is stored."""
+    if not store.path_exists(spark, f"{path}/meta/_SUCCESS"):
+        return None
+    meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
+    encoder = model.FeatureEncoder(meta["vocabularies"], meta["medians"], meta["slot_names"], meta["slot_sources"])
+    forest = RandomForestClassificationModel.load(f"{path}/forest")
+    weights = {int(k): v for k, v in meta["weights"].items()}
+    return FraudModel(spark.read.parquet(f"{path}/rows"), encoder, weights, forest)
+
+
 # Query functions over the landed tables ------------------------------------------------------
 
 _FITTED: dict[tuple, FraudModel] = {}
 
 
+def _input_signature(spark: SparkSession, data_dir: str) -> str:
+    """Size and modification time of the landed table, so a changed input gets a new model."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(landed.table_path(data_dir, "card_txn"))
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return f"{summary.getLength()}-{fs.getFileStatus(p).getModificationTime()}"
+
+
 def fitted_model(spark: SparkSession, data_dir: str, params: model.ForestParams | None = None) -> FraudModel:
-    """Fit once per (session, data folder, settings) in this process."""
+    """Fit once per data folder and settings; later calls (also from other processes) reuse it.
+
+    The fitted model is stored under the shared folder, keyed by the settings and the input's
+    size and modification time.
+    """
     params = params or model.ForestParams()
-    key = (id(spark), data_dir, tuple(vars(params).items()))
-    if key not in _FITTED:
-        _FITTED[key] = fit_fraud_model(_clean(spark, data_dir), params)
-    return _FITTED[key]
+    settings = "-".join(f"{v}" for v in vars(params).values())
+    key = (data_dir, settings, _input_signature(spark, data_dir))
+    if key in _FITTED:
+        return _FITTED[key]
+    path = work_dir(spark, "fraud_model", data_dir, settings, key[2])
+    fitted = load_fraud_model(spark, path)
+    if fitted is None:
+        save_fraud_model(fit_fraud_model(_clean(spark, data_dir), params), path)
+        fitted = load_fraud_model(spark, path)
+    _FITTED[key] = fitted
+    return fitted
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:

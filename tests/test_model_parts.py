@@ -114,3 +114,21 @@ def test_forest_importances_recover_planted_signal(spark):
     preds = model.predict(forest, model.one_hot_features(rows.where("is_test"), enc), keep=("Fraud_Label",))
     (auc,) = metrics.roc_auc(preds, "probability").collect()
     assert auc["auc"] > 0.8
+
+
+def test_fitted_model_round_trip(spark, scratch_dir):
+    from cardsleuth.plans.model import FraudModel, load_fraud_model, save_fraud_model
+
+    rows = sampling.stratified_split(model_rows(spark, 300, seed=3))
+    train = rows.where(~F.col("is_test"))
+    enc = model.FeatureEncoder.fit(train)
+    weights = {r["Fraud_Label"]: r["weight"] for r in sampling.class_weights(train).collect()}
+    forest = model.train_forest(model.one_hot_features(train, enc), weights, model.ForestParams(num_trees=5, max_depth=4))
+    fitted = FraudModel(rows, enc, weights, forest)
+    assert load_fraud_model(spark, f"{scratch_dir}/m") is None
+    save_fraud_model(fitted, f"{scratch_dir}/m")
+    back = load_fraud_model(spark, f"{scratch_dir}/m")
+    assert back.encoder.slot_names == enc.slot_names and back.weights == weights
+    a = sorted(map(tuple, fitted.scores().collect()))
+    b = sorted(map(tuple, back.scores().collect()))
+    assert a == b
