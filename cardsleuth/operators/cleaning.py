@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsleuth.functions.numbers import parse_decimal, parse_whole
+from cardsleuth.functions.numbers import parse_decimal
 from cardsleuth.functions.text import normalize, string_columns
 from cardsleuth.functions.timestamps import parse_iso_utc, utc_hour
 from cardsleuth.schema import (
