@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cardsleuth.operators.ranking import distinct_counts, values_at_ranks
 from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
 from cardsleuth.session import checkpoint_root
+from cardsleuth.sources.landed import spread
 
 # Total indicator slots allowed; more means a column is not categorical.
 MAX_VOCABULARY = 100_000
@@ -127,9 +128,11 @@ def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: Fo
     weight = None
     for c, w in weights.items():
         weight = F.when(F.col(LABEL_COLUMN) == c, F.lit(w)) if weight is None else weight.when(F.col(LABEL_COLUMN) == c, F.lit(w))
-    data = encoded_train.select(
+    # The forest aggregates split statistics per input partition; spread a small training set
+    # over all cores (a large one already has many partitions).
+    data = spread(encoded_train.select(
         array_to_vector("features").alias("fv"), F.col(LABEL_COLUMN).cast("double").alias("label"), weight.alias("w")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         forest = RandomForestClassifier(
             featuresCol="fv", labelCol="label", weightCol="w", numTrees=params.num_trees, maxDepth=params.max_depth,

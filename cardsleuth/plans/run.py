@@ -24,8 +24,12 @@ def run_all(
     out_dir: str,
     with_graph: bool = True,
     forest: model_ops.ForestParams | None = None,
+    fitted: model_plan.FraudModel | None = None,
 ) -> DataFrame:
-    """Run every stage over ``raw`` with outputs under ``out_dir``; returns (stage, measure, value)."""
+    """Run every stage over ``raw`` with outputs under ``out_dir``; returns (stage, measure, value).
+
+    ``fitted`` reuses a model already fitted on the same landed data instead of fitting again.
+    """
     spark = raw.sparkSession
     run_etl(raw, f"{out_dir}/etl")
     clean = store.read_clean_table(spark, f"{out_dir}/etl/clean")
@@ -43,7 +47,7 @@ def run_all(
     store.write_table(report, f"{out_dir}/explore")
     parts.append(spark.read.parquet(f"{out_dir}/explore").groupBy("figure").count().select(
         F.lit("explore").alias("stage"), F.col("figure").alias("measure"), F.col("count").cast("double").alias("value")))
-    fitted = model_plan.fit_fraud_model(clean, forest)
+    fitted = fitted or model_plan.fit_fraud_model(clean, forest)
     metrics = model_plan.metric_table(model_plan.evaluation(fitted))
     parts.append(metrics.select(F.lit("model").alias("stage"), F.col("metric").alias("measure"), "value"))
     out = parts[0]
@@ -53,4 +57,6 @@ def run_all(
 
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_all(landed_transactions(spark, data_dir), work_dir(spark, "full_run", data_dir))
+    """All stages over the landed table; the forest is the stored fit for this input, if any."""
+    fitted = model_plan.fitted_model(spark, data_dir)
+    return run_all(landed_transactions(spark, data_dir), work_dir(spark, "full_run", data_dir), fitted=fitted)
