@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -37,6 +38,7 @@ class ForestParams:
     impurity: str = "gini"
     max_bins: int = 32
     seed: int = 42
+    trees_per_fit: int = 100
 
 
 def model_features(clean: DataFrame) -> DataFrame:
@@ -117,12 +119,51 @@ def one_hot_features(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
     return rows.select("Transaction_ID", "is_test", encoder.features().alias("features"), LABEL_COLUMN)
 
 
-def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: ForestParams) -> RandomForestClassificationModel:
+@dataclass
+class Forest:
+    """A random forest fitted as several Spark ML forests of equal size.
+
+    A forest's probability is the mean of its trees' leaf class distributions, so the mean of the
+    parts' probabilities equals that of one forest holding all their trees; importances are
+    averaged the same way. Fitting in parts bounds the memory of the tree-growing state.
+    """
+
+    parts: list[RandomForestClassificationModel]
+
+    @property
+    def trees(self):
+        return [t for p in self.parts for t in p.trees]
+
+    @property
+    def tree_weights(self):
+        return [w for p in self.parts for w in p.treeWeights]
+
+    def feature_importances(self) -> np.ndarray:
+        imp = np.mean([p.featureImportances.toArray() for p in self.parts], axis=0)
+        total = imp.sum()
+        return imp / total if total > 0 else imp
+
+    def fraud_probability(self, df: DataFrame, features_col: str = "fv") -> DataFrame:
+        """``df`` plus ``probability``: the mean P(fraud) over all parts."""
+        out = df
+        cols = []
+        for i, part in enumerate(self.parts):
+            m = part.copy()
+            m.setFeaturesCol(features_col).setProbabilityCol(f"_p{i}").setRawPredictionCol(f"_r{i}").setPredictionCol(f"_c{i}")
+            out = m.transform(out).drop(f"_r{i}", f"_c{i}")
+            cols.append(vector_to_array(f"_p{i}")[1])
+        total = cols[0]
+        for c in cols[1:]:
+            total = total + c
+        return out.withColumn("probability", total / len(cols)).drop(*[f"_p{i}" for i in range(len(self.parts))])
+
+
+def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: ForestParams) -> Forest:
     """Fit the class-weighted forest on encoded training rows.
 
+    The trees are grown ``params.trees_per_fit`` at a time (seeds ``seed``, ``seed + 1``, ...).
     Node ids are cached per row (and checkpointed to the shared folder every 10 levels), so each
-    level does not ship the growing forest to every task; with deep trees this is several times
-    faster and gives the same trees.
+    level does not ship the growing trees to every task.
     """
     checkpoint_root(encoded_train.sparkSession)
     weight = None
@@ -134,25 +175,33 @@ def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: Fo
         array_to_vector("features").alias("fv"), F.col(LABEL_COLUMN).cast("double").alias("label"), weight.alias("w")
     )).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        forest = RandomForestClassifier(
-            featuresCol="fv", labelCol="label", weightCol="w", numTrees=params.num_trees, maxDepth=params.max_depth,
-            minInstancesPerNode=params.min_instances_per_node, featureSubsetStrategy=params.feature_subset,
-            impurity=params.impurity, maxBins=params.max_bins, seed=params.seed, maxMemoryInMB=1024,
-            cacheNodeIds=True, checkpointInterval=10,
-        )
-        return forest.fit(data)
+        parts = []
+        sizes = [params.trees_per_fit] * (params.num_trees // params.trees_per_fit)
+        if params.num_trees % params.trees_per_fit:
+            sizes.append(params.num_trees % params.trees_per_fit)
+        if len(set(sizes)) > 1:
+            raise ValueError("num_trees must be a multiple of trees_per_fit so that every part weighs the same")
+        for i, n in enumerate(sizes):
+            forest = RandomForestClassifier(
+                featuresCol="fv", labelCol="label", weightCol="w", numTrees=n, maxDepth=params.max_depth,
+                minInstancesPerNode=params.min_instances_per_node, featureSubsetStrategy=params.feature_subset,
+                impurity=params.impurity, maxBins=params.max_bins, seed=params.seed + i,
+                cacheNodeIds=True, checkpointInterval=10,
+            )
+            parts.append(forest.fit(data))
+        return Forest(parts)
     finally:
         data.unpersist()
 
 
-def predict(model: RandomForestClassificationModel, encoded: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+def predict(forest: Forest, encoded: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """``keep`` columns plus P(fraud) and the prediction (1 when P > 0.5)."""
-    scored = model.transform(encoded.withColumn("fv", array_to_vector("features")))
-    p = vector_to_array("probability")[1]
+    scored = forest.fraud_probability(encoded.withColumn("fv", array_to_vector("features")))
+    p = F.col("probability")
     return scored.select(*keep, p.alias("probability"), (p > 0.5).cast("int").alias("prediction"))
 
 
-def slot_importances(model: RandomForestClassificationModel, encoder: FeatureEncoder) -> list[tuple[str, str, float]]:
+def slot_importances(forest: Forest, encoder: FeatureEncoder) -> list[tuple[str, str, float]]:
     """(slot name, source column, importance) for every encoded slot."""
-    imp = model.featureImportances.toArray()
+    imp = forest.feature_importances()
     return [(n, s, float(imp[i]) if i < len(imp) else 0.0) for i, (n, s) in enumerate(zip(encoder.slot_names, encoder.slot_sources))]

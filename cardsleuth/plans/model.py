@@ -25,7 +25,7 @@ class FraudModel:
     rows: DataFrame  # model_features plus is_test, materialised
     encoder: model.FeatureEncoder
     weights: dict[int, float]
-    forest: RandomForestClassificationModel
+    forest: model.Forest
 
     def encoded(self) -> DataFrame:
         return model.one_hot_features(self.rows, self.encoder)
@@ -100,13 +100,15 @@ def save_fraud_model(fitted: FraudModel, path: str) -> None:
     """Store rows, forest and encoder metadata; the metadata is written last and marks completion."""
     spark = fitted.rows.sparkSession
     store.write_table(fitted.rows, f"{path}/rows")
-    fitted.forest.write().overwrite().save(f"{path}/forest")
+    for i, part in enumerate(fitted.forest.parts):
+        part.write().overwrite().save(f"{path}/forest/part-{i:03d}")
     meta = {
         "vocabularies": fitted.encoder.vocabularies,
         "medians": fitted.encoder.medians,
         "slot_names": fitted.encoder.slot_names,
         "slot_sources": fitted.encoder.slot_sources,
         "weights": {str(k): v for k, v in fitted.weights.items()},
+        "parts": len(fitted.forest.parts),
     }
     store.write_table(spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1), f"{path}/meta", fmt="text")
 
@@ -117,7 +119,7 @@ def load_fraud_model(spark: SparkSession, path: str) -> FraudModel | None:
         return None
     meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
     encoder = model.FeatureEncoder(meta["vocabularies"], meta["medians"], meta["slot_names"], meta["slot_sources"])
-    forest = RandomForestClassificationModel.load(f"{path}/forest")
+    forest = model.Forest([RandomForestClassificationModel.load(f"{path}/forest/part-{i:03d}") for i in range(meta["parts"])])
     weights = {int(k): v for k, v in meta["weights"].items()}
     return FraudModel(spark.read.parquet(f"{path}/rows"), encoder, weights, forest)
 
@@ -184,7 +186,7 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of the fitted forest: one row per tree (nodes, depth, weight)."""
     forest = fitted_model(spark, data_dir).forest
-    rows = [(i, t.numNodes, t.depth, float(w)) for i, (t, w) in enumerate(zip(forest.trees, forest.treeWeights))]
+    rows = [(i, t.numNodes, t.depth, float(w)) for i, (t, w) in enumerate(zip(forest.trees, forest.tree_weights))]
     return spark.createDataFrame(rows, "tree int, num_nodes int, depth int, weight double")
 
 

@@ -106,7 +106,7 @@ def test_forest_importances_recover_planted_signal(spark):
     train = rows.where(~F.col("is_test"))
     enc = model.FeatureEncoder.fit(train)
     weights = {r["Fraud_Label"]: r["weight"] for r in sampling.class_weights(train).collect()}
-    forest = model.train_forest(model.one_hot_features(train, enc), weights, model.ForestParams(num_trees=20, max_depth=6))
+    forest = model.train_forest(model.one_hot_features(train, enc), weights, model.ForestParams(num_trees=20, max_depth=6, trees_per_fit=10))
     imp = spark.createDataFrame(model.slot_importances(forest, enc), "feature string, source_column string, importance double")
     grouped = {r["source_column"]: r["importance"] for r in grouped_importances(imp).collect()}
     assert len(grouped) == 14 and abs(sum(grouped.values()) - 1) < 1e-6
@@ -123,7 +123,7 @@ def test_fitted_model_round_trip(spark, scratch_dir):
     train = rows.where(~F.col("is_test"))
     enc = model.FeatureEncoder.fit(train)
     weights = {r["Fraud_Label"]: r["weight"] for r in sampling.class_weights(train).collect()}
-    forest = model.train_forest(model.one_hot_features(train, enc), weights, model.ForestParams(num_trees=5, max_depth=4))
+    forest = model.train_forest(model.one_hot_features(train, enc), weights, model.ForestParams(num_trees=6, max_depth=4, trees_per_fit=3))
     fitted = FraudModel(rows, enc, weights, forest)
     assert load_fraud_model(spark, f"{scratch_dir}/m") is None
     save_fraud_model(fitted, f"{scratch_dir}/m")
