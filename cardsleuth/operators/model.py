@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardsleuth.operators.ranking import distinct_counts, values_at_ranks
 from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
-from cardsleuth.session import checkpoint_root
+from cardsleuth.session import checkpoint_root, materialize
 from cardsleuth.sources.landed import spread
 
 # Total indicator slots allowed; more means a column is not categorical.
@@ -143,19 +143,24 @@ class Forest:
         total = imp.sum()
         return imp / total if total > 0 else imp
 
-    def fraud_probability(self, df: DataFrame, features_col: str = "fv") -> DataFrame:
-        """``df`` plus ``probability``: the mean P(fraud) over all parts."""
-        out = df
-        cols = []
+    def fraud_probability(self, df: DataFrame, features_col: str = "fv", row_col: str = "_row") -> DataFrame:
+        """``df`` plus ``probability``: the mean P(fraud) over all parts.
+
+        ``row_col`` must identify rows of ``df`` uniquely. Parts are scored one job at a time and
+        their probabilities written to the shared checkpoint folder, so only one part's trees are
+        deployed to the executors at once; the mean per row is then one aggregation.
+        """
+        scored = []
         for i, part in enumerate(self.parts):
             m = part.copy()
-            m.setFeaturesCol(features_col).setProbabilityCol(f"_p{i}").setRawPredictionCol(f"_r{i}").setPredictionCol(f"_c{i}")
-            out = m.transform(out).drop(f"_r{i}", f"_c{i}")
-            cols.append(vector_to_array(f"_p{i}")[1])
-        total = cols[0]
-        for c in cols[1:]:
-            total = total + c
-        return out.withColumn("probability", total / len(cols)).drop(*[f"_p{i}" for i in range(len(self.parts))])
+            m.setFeaturesCol(features_col).setProbabilityCol("_p").setRawPredictionCol("_r").setPredictionCol("_c")
+            one = m.transform(df.select(row_col, features_col)).select(row_col, vector_to_array("_p")[1].alias("_p1"))
+            scored.append(materialize(one))
+        every = scored[0]
+        for one in scored[1:]:
+            every = every.unionByName(one)
+        mean = every.groupBy(row_col).agg(F.avg("_p1").alias("probability"))
+        return df.join(mean, row_col, "inner")
 
 
 def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: ForestParams) -> Forest:
@@ -196,7 +201,8 @@ def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: Fo
 
 def predict(forest: Forest, encoded: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """``keep`` columns plus P(fraud) and the prediction (1 when P > 0.5)."""
-    scored = forest.fraud_probability(encoded.withColumn("fv", array_to_vector("features")))
+    rows = materialize(encoded.withColumn("fv", array_to_vector("features")).withColumn("_row", F.monotonically_increasing_id()))
+    scored = forest.fraud_probability(rows)
     p = F.col("probability")
     return scored.select(*keep, p.alias("probability"), (p > 0.5).cast("int").alias("prediction"))
 
