@@ -132,3 +132,23 @@ def test_fitted_model_round_trip(spark, scratch_dir):
     a = sorted(map(tuple, fitted.scores().collect()))
     b = sorted(map(tuple, back.scores().collect()))
     assert a == b
+
+
+def test_parted_forest_probability_is_mean_of_parts(spark):
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    rows = sampling.stratified_split(model_rows(spark, 300, seed=5))
+    train = rows.where(~F.col("is_test"))
+    enc = model.FeatureEncoder.fit(train)
+    weights = {r["Fraud_Label"]: r["weight"] for r in sampling.class_weights(train).collect()}
+    forest = model.train_forest(model.one_hot_features(train, enc), weights, model.ForestParams(num_trees=6, max_depth=5, trees_per_fit=3))
+    assert len(forest.parts) == 2 and len(forest.trees) == 6
+    encoded = model.one_hot_features(rows, enc)
+    got = {r["Transaction_ID"]: r["probability"] for r in model.predict(forest, encoded, keep=("Transaction_ID",)).collect()}
+    vec = encoded.withColumn("fv", array_to_vector("features"))
+    per_part = []
+    for part in forest.parts:
+        scored = part.copy().setFeaturesCol("fv").transform(vec)
+        per_part.append({r["Transaction_ID"]: r["p"] for r in scored.select("Transaction_ID", vector_to_array("probability")[1].alias("p")).collect()})
+    for tx, p in got.items():
+        assert abs(p - (per_part[0][tx] + per_part[1][tx]) / 2) < 1e-12
