@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with skew handling.
 RECOMMENDED_CONF = {
@@ -53,6 +54,21 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "cardsleuth", *safe])
 
 
+def stored_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint root and read it back.
+
+    Cuts the lineage before a job that scans its input several times, so the upstream plan runs
+    once, later scans read only the columns they need, and a lost executor re-reads stored files.
+    The folder is deleted when the application ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/cardsleuth/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
 
