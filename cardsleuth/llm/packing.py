@@ -49,6 +49,10 @@ class WordTokens:
         self.words = BoundedCache(self.encode_word, limit=500_000)
 
     def encode_word(self, word: str) -> bytes:
+        if word[-1:] in (".", ",") and word[-2:-1].isascii() and word[-2:-1].isalpha():
+            return self.words[word[:-1]] + self.words[word[-1]]  # a letter never joins a mark
+        if word.isascii() and word != word.lower():
+            return self.words[word.lower()]  # the tokenizer lower-cases too
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
