@@ -61,6 +61,10 @@ class BoundedCache(dict):
 
 
 def parts_for(df: DataFrame, column: str, part_bytes: int) -> int:
-    """Number of parts that keep the texts of each near ``part_bytes``, and use the whole cluster."""
+    """Number of parts that hold about ``part_bytes`` of text each.
+
+    Small tables are cut into smaller parts, down to a megabyte, while that keeps more tasks busy.
+    """
     total = df.agg(F.sum(F.octet_length(column))).first()[0] or 0
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // part_bytes))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, -(-total // part_bytes), min(tasks, total >> 20))
