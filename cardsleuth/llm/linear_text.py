@@ -80,16 +80,18 @@ class Rows:
     """
 
     def __init__(self, features: list[np.ndarray], target: np.ndarray):
-        flat = np.concatenate([np.zeros(0, np.int64), *features]).astype(np.int64)
-        seen = np.bincount(flat, minlength=SIZE)
-        off = np.repeat(target - target.mean() if len(target) else target, [len(f) for f in features])
-        errors = np.abs(np.bincount(flat, off, SIZE)) / np.sqrt(np.maximum(seen, 1)) / max(1e-9, target.std() if len(target) else 1)
+        seen, off = np.zeros(SIZE, np.int32), np.zeros(SIZE)
+        mean, spread = (target.mean(), target.std()) if len(target) else (0.0, 1.0)
+        for own, value in zip(features, target):  # a row's buckets are distinct
+            seen[own] += 1
+            off[own] += value - mean
+        errors = np.abs(off) / np.sqrt(np.maximum(seen, 1)) / max(1e-9, spread)
         self.buckets = np.flatnonzero((seen >= MIN_DOCS) & ((errors >= MIN_ERRORS) | (seen == len(features))))
-        number = np.full(SIZE, -1)
+        number = np.full(SIZE, -1, np.int32)
         number[self.buckets] = np.arange(len(self.buckets))
-        flat = number[flat]
-        owner = np.repeat(np.arange(len(features)), [len(f) for f in features])[flat >= 0]
-        self.flat, self.sizes = flat[flat >= 0], np.bincount(owner, minlength=len(features))
+        rows = [own[own >= 0] for own in (number[f] for f in features)]
+        self.flat = np.concatenate([np.zeros(0, np.int32), *rows])
+        self.sizes = np.array([len(r) for r in rows], np.int64)
         self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
 
     def batches(self, members: np.ndarray, size: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -98,10 +100,6 @@ class Rows:
             buckets = np.concatenate([self.flat[self.starts[r] : self.starts[r + 1]] for r in rows])
             yield rows, buckets, np.repeat(np.arange(len(rows)), self.sizes[rows])
 
-    def scores(self, weights: np.ndarray) -> np.ndarray:
-        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        return np.bincount(owner, weights[self.buckets][self.flat], len(self.sizes))
-
 
 def fit_weights(data: Rows, members: np.ndarray, slope: Callable, extra: np.ndarray | None = None):
     """Weights of all buckets (and of dense ``extra`` columns) by mini-batch AdaGrad.
