@@ -1,29 +1 @@
 """Column-level building blocks shared by the operators."""
-
-from cardsleuth.functions.numbers import parse_decimal, parse_whole
-from cardsleuth.functions.text import (
-    WS_CLASS,
-    is_blank,
-    is_missing,
-    normalize,
-    null_if_missing,
-    string_columns,
-    strip_ws,
-    with_missing_as_null,
-)
-from cardsleuth.functions.timestamps import parse_iso_utc, utc_hour
-
-__all__ = [
-    "WS_CLASS",
-    "is_blank",
-    "is_missing",
-    "normalize",
-    "null_if_missing",
-    "parse_decimal",
-    "parse_iso_utc",
-    "parse_whole",
-    "string_columns",
-    "strip_ws",
-    "utc_hour",
-    "with_missing_as_null",
-]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date, a space or T, time, optional fraction, optional Z or +HH:MM / -HH:MM offset.
-ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+# Date, a space or T, time, optional fraction, optional Z or +HH:MM / -HH:MM offset; \z, as $ would
+# also match before a line break at the end.
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def parse_iso_utc(c: Column) -> Column:

@@ -107,18 +107,17 @@ def add_features(df: DataFrame, ts_col: str = "Timestamp") -> DataFrame:
     return out
 
 
-def reorder_columns(df: DataFrame, ts_col: str = "Timestamp", trailing: Sequence[str] = ()) -> DataFrame:
-    """Drop the time and place each derived column at its position, clamped to the width.
+def order_columns(df: DataFrame, ts_col: str = "Timestamp", trailing: Sequence[str] = ()) -> DataFrame:
+    """The clean table's columns: derived ones in their fixed places, the input's in the places between.
 
-    ``trailing`` columns (helpers) are kept at the end and do not count for the positions.
+    The time is left out, ``trailing`` helper columns come last, and a derived column whose place lies
+    beyond a narrow table ends it.
     """
-    cols = [c for c in df.columns if c != ts_col and c not in trailing]
-    derived = [name for name, _ in DERIVED_POSITIONS]
-    cols = [c for c in cols if c not in derived]
-    for name, pos in sorted(DERIVED_POSITIONS, key=lambda x: x[1]):
-        if name in df.columns:
-            cols.insert(min(pos, len(cols)), name)
-    return df.select(*cols, *trailing)
+    fixed = {place: name for name, place in DERIVED_POSITIONS if name in df.columns}
+    others = [c for c in df.columns if c not in (ts_col, *fixed.values(), *trailing)]
+    free = [place for place in range(len(others) + len(fixed)) if place not in fixed]
+    places = dict(zip(free, others)) | fixed
+    return df.select(*(places[place] for place in sorted(places)), *trailing)
 
 
 def prepare(raw: DataFrame, order_cols: Sequence[str] = LANDING_ORDER) -> DataFrame:
@@ -142,7 +141,7 @@ def finish_clean(accepted: DataFrame, raw_id_col: str | None = None) -> DataFram
         accepted = accepted.withColumn(raw_id_col, F.col("Transaction_ID"))
     normalized = normalize_text(accepted, keep=[raw_id_col] if raw_id_col else [])
     trailing = [raw_id_col] if raw_id_col else []
-    return reorder_columns(add_features(normalized), trailing=trailing)
+    return order_columns(add_features(normalized), trailing=trailing)
 
 
 def clean_transactions(

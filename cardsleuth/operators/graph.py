@@ -9,7 +9,7 @@ type or the hot user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsleuth.schema import ENTITY_RELATIONSHIPS, NODE_KEYS
@@ -54,11 +54,11 @@ def graph_transactions(export: DataFrame) -> DataFrame:
 
     Rows sharing a key (raw IDs that collide after normalisation) merge into one node whose
     properties come from the row with the greatest raw ID, taken from the ``_raw_Transaction_ID``
-    helper column when present (else from the greatest input position). ``max_by`` is a partial
-    aggregation, so duplicates collapse before the shuffle.
+    helper column when present (else from the greatest input position). Each task keeps one row per
+    key before the shuffle.
     """
     embedding = F.array(*[F.col(f"emb_{i}").cast("double") for i in range(EMBEDDING_SIZE)])
-    props = F.struct(
+    props = [
         _as_double(export, "Transaction_Amount").alias("Transaction_Amount"),
         _as_double(export, "Amount_to_Balance_Ratio").alias("Amount_to_Balance_Ratio"),
         _as_double(export, "Risk_Score").alias("Risk_Score"),
@@ -69,17 +69,11 @@ def graph_transactions(export: DataFrame) -> DataFrame:
         _as_long(export, "Is_Weekend").alias("Is_Weekend"),
         _as_long(export, "Fraud_Label").alias("Fraud_Label"),
         embedding.alias("embedding"),
-    )
-    if RAW_ID in export.columns:
-        order = F.struct(F.col(RAW_ID))
-    else:
-        order = F.struct(*[F.col(c) for c in ("source_file", "source_line") if c in export.columns])
-    return (
-        export.where(F.col("Transaction_ID").isNotNull())
-        .groupBy("Transaction_ID")
-        .agg(F.max_by(props, order).alias("p"))
-        .select("Transaction_ID", "p.*")
-    )
+    ]
+    order = [RAW_ID] if RAW_ID in export.columns else [c for c in ("source_file", "source_line") if c in export.columns]
+    last = Window.partitionBy("Transaction_ID").orderBy(*(F.desc(c) for c in order or ["Transaction_ID"]))
+    known = export.where(F.col("Transaction_ID").isNotNull())
+    return known.withColumn("_version", F.row_number().over(last)).where(F.col("_version") == 1).select("Transaction_ID", *props)
 
 
 def counts_by_label(vertices: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsleuth.operators.ranking import bucket_offsets, with_buckets
-from cardsleuth.session import materialize
+from cardsleuth.session import stored_table
 
 
 def roc_auc(df: DataFrame, score_col: str, label_col: str = "Fraud_Label") -> DataFrame:
@@ -21,7 +21,7 @@ def roc_auc(df: DataFrame, score_col: str, label_col: str = "Fraud_Label") -> Da
         F.count_if(F.col(label_col) == 1).alias("pos"), F.count_if(F.col(label_col) == 0).alias("neg")
     )
     # Distinct scores are read by several small jobs (sizes, bounds, totals, the final sum).
-    per_score = materialize(per_score)
+    per_score = stored_table(per_score)
     bucketed = with_buckets(per_score.withColumn("g", F.lit(0)).withColumn("c", F.col("neg")))
     offsets = bucket_offsets(bucketed)
     offset_expr = None

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardsleuth.operators.ranking import distinct_counts, values_at_ranks
 from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
-from cardsleuth.session import checkpoint_root, materialize
+from cardsleuth.session import checkpoint_root, stored_table
 from cardsleuth.sources.landed import spread
 
 # Total indicator slots allowed; more means a column is not categorical.
@@ -38,6 +38,9 @@ class ForestParams:
     impurity: str = "gini"
     max_bins: int = 32
     seed: int = 42
+    # Labelled rows that the trees are grown on, at most (about), drawn alike from each class. Trees
+    # grow with their rows, and the driver and every executor hold them while scoring.
+    max_training_rows: int = 200_000
     trees_per_fit: int = 100
 
 
@@ -155,7 +158,7 @@ class Forest:
             m = part.copy()
             m.setFeaturesCol(features_col).setProbabilityCol("_p").setRawPredictionCol("_r").setPredictionCol("_c")
             one = m.transform(df.select(row_col, features_col)).select(row_col, vector_to_array("_p")[1].alias("_p1"))
-            scored.append(materialize(one))
+            scored.append(stored_table(one))
         every = scored[0]
         for one in scored[1:]:
             every = every.unionByName(one)
@@ -171,6 +174,9 @@ def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: Fo
     level does not ship the growing trees to every task.
     """
     checkpoint_root(encoded_train.sparkSession)
+    share = params.max_training_rows / max(1, encoded_train.count())
+    if share < 1:
+        encoded_train = encoded_train.sampleBy(LABEL_COLUMN, dict.fromkeys(weights, share), params.seed)
     weight = None
     for c, w in weights.items():
         weight = F.when(F.col(LABEL_COLUMN) == c, F.lit(w)) if weight is None else weight.when(F.col(LABEL_COLUMN) == c, F.lit(w))
@@ -201,7 +207,7 @@ def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: Fo
 
 def predict(forest: Forest, encoded: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """``keep`` columns plus P(fraud) and the prediction (1 when P > 0.5)."""
-    rows = materialize(encoded.withColumn("fv", array_to_vector("features")).withColumn("_row", F.monotonically_increasing_id()))
+    rows = stored_table(encoded.withColumn("fv", array_to_vector("features")).withColumn("_row", F.monotonically_increasing_id()))
     scored = forest.fraud_probability(rows)
     p = F.col("probability")
     return scored.select(*keep, p.alias("probability"), (p > 0.5).cast("int").alias("prediction"))

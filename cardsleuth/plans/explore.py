@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardsleuth.operators import aggregates, distributions
 from cardsleuth.plans.etl import reloaded_clean
-from cardsleuth.session import materialize
+from cardsleuth.session import stored_table
 
 BOX_STATS = ["n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "mean", "n_outliers"]
 
@@ -113,4 +113,4 @@ def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explore_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All figures; the clean table is cleaned once and checkpointed, then read by each figure."""
-    return explore_report_from(materialize(reloaded_clean(spark, data_dir)))
+    return explore_report_from(stored_table(reloaded_clean(spark, data_dir)))

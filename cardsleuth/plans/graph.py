@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsleuth.operators import embeddings, graph, similarity
 from cardsleuth.plans.etl import reloaded_clean
-from cardsleuth.session import materialize, work_dir
+from cardsleuth.session import stored_table, work_dir
 from cardsleuth.sources import landed, store
 
 
@@ -40,7 +40,7 @@ def stored_graph(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 
 def graph_report_from(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
-    """Demonstration report as one long table (section, position, detail as JSON)."""
+    """Demonstration report as one long table (section, detail as JSON)."""
     tx = tables["transactions"]
     picked = graph.pick_transaction(tx).first()
     txid = picked["tx"] if picked else None
@@ -67,7 +67,7 @@ def graph_report_from(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
 def _clean(spark: SparkSession, data_dir: str, raw_id_col: str | None = None) -> DataFrame:
     """The reloaded clean table, cleaned once and checkpointed: the embedding statistics and
     the graph tables both read it, so the cleaning pipeline does not run twice."""
-    return materialize(reloaded_clean(spark, data_dir, raw_id_col=raw_id_col))
+    return stored_table(reloaded_clean(spark, data_dir, raw_id_col=raw_id_col))
 
 
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,8 +109,12 @@ def graph_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored transactions; the landed table is read and cleaned only if there are none yet."""
+    location = work_dir(spark, "graph_build", data_dir)
+    if store.stored_nonempty(spark, f"{location}/transactions"):
+        return stored_graph(spark, location)["transactions"]
     clean = _clean(spark, data_dir, raw_id_col=graph.RAW_ID)
-    return build_graph(clean, work_dir(spark, "graph_build", data_dir)).drop(graph.RAW_ID)
+    return build_graph(clean, location)
 
 
 def counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,19 +150,19 @@ def top_failed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_by_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = materialize(graph_transactions(spark, data_dir))
+    tx = stored_table(graph_transactions(spark, data_dir))
     picked = graph.pick_transaction(tx).first()
     return similarity.knn_by_transaction(tx, picked["tx"] if picked else None)
 
 
 def knn_for_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = spark.read.parquet(landed.table_path(data_dir, "txn_probe"))
-    return similarity.knn_for_probes(materialize(graph_transactions(spark, data_dir)), probes)
+    return similarity.knn_for_probes(stored_table(graph_transactions(spark, data_dir)), probes)
 
 
 def knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.knn_approximate(materialize(graph_transactions(spark, data_dir)))
+    return similarity.knn_approximate(stored_table(graph_transactions(spark, data_dir)))
 
 
 def graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph_report_from({name: materialize(df) for name, df in _tables(spark, data_dir).items()})
+    return graph_report_from({name: stored_table(df) for name, df in _tables(spark, data_dir).items()})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cardsleuth.operators import metrics, model, sampling
 from cardsleuth.plans.etl import reloaded_clean
 from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
-from cardsleuth.session import materialize, work_dir
+from cardsleuth.session import stored_table, work_dir
 from cardsleuth.sources import landed, store
 
 
@@ -30,11 +30,13 @@ class FraudModel:
     def encoded(self) -> DataFrame:
         return model.one_hot_features(self.rows, self.encoder)
 
-    def scores(self) -> DataFrame:
-        return model.predict(self.forest, self.encoded(), keep=("Transaction_ID", "is_test", LABEL_COLUMN))
+    def scores(self, condition: str = "true") -> DataFrame:
+        """Scores of the rows that meet ``condition``; no others are encoded or scored."""
+        rows = self.encoded().where(condition)
+        return model.predict(self.forest, rows, keep=("Transaction_ID", "is_test", LABEL_COLUMN))
 
     def test_predictions(self) -> DataFrame:
-        return self.scores().where(F.col("is_test")).select("Transaction_ID", LABEL_COLUMN, "probability", "prediction")
+        return self.scores("is_test").select("Transaction_ID", LABEL_COLUMN, "probability", "prediction")
 
     def importances(self) -> DataFrame:
         rows = model.slot_importances(self.forest, self.encoder)
@@ -49,7 +51,7 @@ def split_rows(clean: DataFrame, seed: int = 42) -> DataFrame:
 def fit_fraud_model(clean: DataFrame, params: model.ForestParams | None = None) -> FraudModel:
     """Split, encode (training rows only), weight and fit the forest over a reloaded clean table."""
     params = params or model.ForestParams()
-    rows = materialize(split_rows(clean, params.seed))
+    rows = stored_table(split_rows(clean, params.seed))
     train = rows.where(~F.col("is_test"))
     encoder = model.FeatureEncoder.fit(train)
     weights = {r[LABEL_COLUMN]: r["weight"] for r in sampling.class_weights(train).collect()}
@@ -59,7 +61,7 @@ def fit_fraud_model(clean: DataFrame, params: model.ForestParams | None = None)
 
 def evaluation(fitted: FraudModel) -> dict[str, DataFrame]:
     """Hold-out ROC area, confusion matrix, class report and importances of a fitted model."""
-    preds = materialize(fitted.test_predictions())
+    preds = stored_table(fitted.test_predictions())
     confusion = metrics.confusion_matrix(
         preds.select(F.col(LABEL_COLUMN).alias("actual"), F.col("prediction").alias("predicted"))
     )
@@ -73,6 +75,12 @@ def evaluation(fitted: FraudModel) -> dict[str, DataFrame]:
     }
 
 
+def write_evaluation(evaluated: dict[str, DataFrame], out_dir: str) -> None:
+    """Store every table of an evaluation under its name, for the run's report."""
+    for name, df in evaluated.items():
+        store.write_table(df.coalesce(1), f"{out_dir}/{name}")
+
+
 def top_importances(imp: DataFrame, n: int = 20) -> DataFrame:
     return imp.select("feature", "importance").orderBy(F.desc("importance"), F.asc("feature")).limit(n)
 
@@ -161,7 +169,7 @@ def fitted_model(spark: SparkSession, data_dir: str, params: model.ForestParams
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reloaded clean rows, checkpointed once: the split counts classes and buckets before
     it assigns rows, so its input is read several times."""
-    return materialize(reloaded_clean(spark, data_dir))
+    return stored_table(reloaded_clean(spark, data_dir))
 
 
 def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +186,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = materialize(split_rows(_clean(spark, data_dir)))
+    rows = stored_table(split_rows(_clean(spark, data_dir)))
     encoder = model.FeatureEncoder.fit(rows.where(~F.col("is_test")))
     return model.one_hot_features(rows, encoder)
 
@@ -228,4 +236,7 @@ def grouped_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def fraud_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metric_table(evaluation(fitted_model(spark, data_dir)))
+    """Hold-out metrics; the confusion matrix, class report and importances are stored beside them."""
+    out = work_dir(spark, "fraud_model_run", data_dir)
+    write_evaluation(evaluation(fitted_model(spark, data_dir)), out)
+    return metric_table({name: spark.read.parquet(f"{out}/{name}") for name in ("roc_auc", "classification_report")})

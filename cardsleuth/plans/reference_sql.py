@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from cardsleuth.functions.text import WS_CLASS
 from cardsleuth.functions.numbers import DECIMAL_PATTERN
-from cardsleuth.functions.timestamps import ISO_PATTERN
 from cardsleuth.schema import (
     DOUBLE_COLUMNS,
     FLAG_COLUMNS,
@@ -47,7 +46,7 @@ _raw_cols = ",\n    ".join(
     f"CASE WHEN {c} IN ({TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in TRANSACTION_COLUMNS + ["source_file"]
 )
 _ts = (
-    f"CASE WHEN regexp_full_match(Timestamp, '{ISO_PATTERN[1:-1]}') THEN timezone('UTC', TRY_CAST("
+    r"CASE WHEN regexp_full_match(Timestamp, '\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?') THEN timezone('UTC', TRY_CAST("
     "CASE WHEN regexp_matches(Timestamp, '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN Timestamp ELSE Timestamp || 'Z' END"
     " AS TIMESTAMPTZ)) END"
 )

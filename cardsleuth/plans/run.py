@@ -48,7 +48,8 @@ def run_all(
     parts.append(spark.read.parquet(f"{out_dir}/explore").groupBy("figure").count().select(
         F.lit("explore").alias("stage"), F.col("figure").alias("measure"), F.col("count").cast("double").alias("value")))
     fitted = fitted or model_plan.fit_fraud_model(clean, forest)
-    metrics = model_plan.metric_table(model_plan.evaluation(fitted))
+    model_plan.write_evaluation(model_plan.evaluation(fitted), f"{out_dir}/model")
+    metrics = model_plan.metric_table({name: spark.read.parquet(f"{out_dir}/model/{name}") for name in ("roc_auc", "classification_report")})
     parts.append(metrics.select(F.lit("model").alias("stage"), F.col("metric").alias("measure"), "value"))
     out = parts[0]
     for p in parts[1:]:

@@ -67,13 +67,3 @@ def stored_table(df: DataFrame) -> DataFrame:
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and return a DataFrame reading it back.
-
-    Cuts the lineage before a job that scans its input several times (counts, model fitting,
-    blocked joins), so the upstream plan runs once and a lost executor re-reads stored files.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

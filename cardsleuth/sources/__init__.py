@@ -1,23 +1 @@
 """Readers and writers: landed tables, CSV export lines and stored stage outputs."""
-
-from cardsleuth.sources.csv_export import read_csv_lines, read_transactions_csv
-from cardsleuth.sources.landed import read_landed, table_path
-from cardsleuth.sources.store import (
-    read_clean_table,
-    read_table,
-    reload_clean,
-    stored_nonempty,
-    write_table,
-)
-
-__all__ = [
-    "read_clean_table",
-    "read_table",
-    "read_csv_lines",
-    "read_landed",
-    "read_transactions_csv",
-    "reload_clean",
-    "stored_nonempty",
-    "table_path",
-    "write_table",
-]

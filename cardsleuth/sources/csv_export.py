@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import csv
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Distinct header layouts are collected to build the column mapping; more than this is an error.
-MAX_HEADER_LAYOUTS = 1000
-
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     from cardsleuth.sources.landed import spread
@@ -29,10 +24,6 @@ def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.parquet(path))
 
 
-def _header_names(header: str) -> list[str]:
-    return next(csv.reader([header], delimiter=",", quotechar='"', doublequote=True))
-
-
 def read_transactions_csv(
     lines: DataFrame,
     file_col: str = "file_name",
@@ -46,45 +37,19 @@ def read_transactions_csv(
     their columns differently: each file's fields are mapped by its own header. The output has
     the header columns (first layout's order, then new names) plus the file name and line number.
     """
-    headers = lines.where(F.col(line_no_col) == 1).select(F.col(file_col), F.col(line_col).alias("_header"))
-    layouts = [r["_header"] for r in headers.select("_header").distinct().limit(MAX_HEADER_LAYOUTS + 1).collect()]
-    if len(layouts) > MAX_HEADER_LAYOUTS:
-        raise ValueError(f"more than {MAX_HEADER_LAYOUTS} distinct header layouts")
-    layouts.sort()
-    names_per_layout = [_header_names(h) for h in layouts]
-    width = max((len(n) for n in names_per_layout), default=0)
-    columns: list[str] = []
-    for names in names_per_layout:
-        columns += [n for n in names if n not in columns]
-
-    records = lines.where(F.col(line_no_col) > 1)
-    if len(layouts) > 1:
-        records = records.join(headers, file_col, "inner")
-    schema = ", ".join(f"_c{i} STRING" for i in range(width))
-    parsed = records.select(
-        F.from_csv(F.col(line_col), schema, CSV_OPTIONS).alias("_f"),
-        *([F.col("_header")] if len(layouts) > 1 else []),
-        F.col(file_col),
-        F.col(line_no_col),
-    )
-
-    def field(name: str):
-        if len(layouts) == 1:
-            return F.col(f"_f._c{names_per_layout[0].index(name)}")
-        expr = None
-        for header, names in zip(layouts, names_per_layout):
-            if name in names:
-                value = F.col(f"_f._c{names.index(name)}")
-                expr = F.when(F.col("_header") == header, value) if expr is None else expr.when(
-                    F.col("_header") == header, value
-                )
-        return expr
-
-    return parsed.select(
-        *[null_if_missing(field(n)).alias(n) for n in columns],
-        F.col(file_col),
-        F.col(line_no_col),
-    )
+    commas = F.length(line_col) - F.length(F.replace(F.col(line_col), F.lit(","), F.lit("")))
+    headers = lines.where(F.col(line_no_col) == 1)
+    width = (headers.agg(F.max(commas)).first()[0] or 0) + 1
+
+    parsed = F.from_csv(F.col(line_col), ", ".join(f"_c{i} STRING" for i in range(width)), CSV_OPTIONS)
+    each = [F.col(f"_f._c{i}") for i in range(width)]
+    named = headers.select(file_col, line_col, parsed.alias("_f")).select(file_col, line_col, F.array(*each).alias("_names"))
+    places = named.select(line_col, F.posexplode("_names").alias("_at", "_name")).where(F.col("_name").isNotNull())
+    first = places.groupBy("_name").agg(F.min(F.struct(line_col, "_at")).alias("_first")).orderBy("_first").collect()
+    records = lines.where(F.col(line_no_col) > 1).join(named.select(file_col, "_names"), file_col)
+    values = records.select(file_col, line_no_col, "_names", parsed.alias("_f")).select(file_col, line_no_col, "_names", F.array(*each).alias("_values"))
+    value = lambda name: F.get("_values", F.array_position("_names", F.lit(name)).cast("int") - 1)
+    return values.select(*(null_if_missing(value(r["_name"])).alias(r["_name"]) for r in first), file_col, line_no_col)
 
 
 # Input order of records read from CSV files: file, block of the file, position in the split.

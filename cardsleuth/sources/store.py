@@ -30,6 +30,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder of part files, not a single file."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.getFileStatus(location).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system (local, HDFS or object store)."""
     return _fs_exists(spark, path)

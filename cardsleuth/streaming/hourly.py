@@ -1,12 +1,11 @@
 """Hourly event-time counts of landed transactions, on-time and late rows kept apart.
 
-Repeated deliveries (same landing file and line, identical rows, hence the same arrival time)
-are dropped with ``dropDuplicatesWithinWatermark`` on the arrival time, so the dedup state only
-spans the watermark delay. The landed files are expected in arrival order, as a landing zone
-delivers them; a file older than the watermark (``dedup_delay`` behind the newest arrival seen)
-would be treated as late by Spark, so the delay should cover the largest re-delivery lag. Each micro-batch adds its per-hour partial counts to ``partials/batch_id=N``
-(overwritten on replay); the result is the sum of partials per hour. A row is on time when it
-arrived at most ``grace`` after the end of its hour; late rows are counted, never merged.
+Files may arrive in any order and lines may be delivered twice, in the same or in later batches. Each
+micro-batch therefore adds its lines, reduced to what is counted, to ``lines/batch_id=N``, and counts
+the landing files that it touched anew from all their lines so far, each line once. The counts go to
+``counts/batch_id=N`` (both are overwritten on replay), and the result sums the latest counts of every
+landing file. Nothing depends on a watermark, so no row is ever dropped for being late. A row is on
+time when it arrived at most ``grace`` after the end of its hour; late rows are counted, never merged.
 """
 
 from __future__ import annotations
@@ -19,47 +18,46 @@ from cardsleuth.functions.text import with_missing_as_null
 from cardsleuth.functions.timestamps import parse_iso_utc
 from cardsleuth.sources import store
 
+LINE = ["source_file", "source_line"]
 
-def hourly_partials(rows: DataFrame, grace_hours: int = 24) -> DataFrame:
-    """Per UTC hour of the event: on-time and late counts and on-time frauds of ``rows``."""
+
+def counted_lines(landed: DataFrame, grace_hours: int = 24) -> DataFrame:
+    """Per line with a parsable time: its UTC hour, whether it was on time, and whether it was fraud."""
+    rows = with_missing_as_null(landed).withColumn("_ts", parse_iso_utc(F.col("Timestamp"))).where(F.col("_ts").isNotNull())
     start = F.timestamp_seconds(F.floor(F.unix_seconds(F.col("_ts")) / 3600) * 3600)
-    end = start + F.expr("INTERVAL 1 HOUR")
-    on_time = F.col("received_at") <= end + F.expr(f"INTERVAL {int(grace_hours)} HOURS")
-    return (
-        rows.withColumn("window_start", start)
-        .withColumn("_on_time", on_time)
-        .groupBy("window_start")
-        .agg(
-            F.count_if(F.col("_on_time")).alias("n_on_time"),
-            F.count_if(~F.col("_on_time")).alias("n_late"),
-            F.count_if(F.col("_on_time") & (parse_whole(F.col("Fraud_Label")) == 1)).alias("frauds_on_time"),
-        )
-    )
+    on_time = F.col("received_at") <= start + F.expr(f"INTERVAL {int(grace_hours) + 1} HOURS")
+    fraud = F.coalesce(parse_whole(F.col("Fraud_Label")) == 1, F.lit(False))
+    return rows.select(*LINE, start.alias("window_start"), on_time.alias("on_time"), fraud.alias("fraud"))
 
 
-def start_hourly_counts(stream: DataFrame, out_dir: str, dedup_delay: str = "2 days", grace_hours: int = 24, available_now: bool = True):
-    rows = (
-        with_missing_as_null(stream)
-        .withColumn("_ts", parse_iso_utc(F.col("Timestamp")))
-        .where(F.col("_ts").isNotNull())
-        .withWatermark("received_at", dedup_delay)
-        .dropDuplicatesWithinWatermark(["source_file", "source_line"])
+def count_files(lines: DataFrame) -> DataFrame:
+    """Per landing file and hour: on-time and late lines and on-time frauds, repeated lines once."""
+    return lines.dropDuplicates(LINE).groupBy("source_file", "window_start").agg(
+        F.count_if("on_time").alias("n_on_time"),
+        F.count_if(~F.col("on_time")).alias("n_late"),
+        F.count_if(F.col("on_time") & F.col("fraud")).alias("frauds_on_time"),
     )
 
-    def write_partials(batch: DataFrame, batch_id: int) -> None:
-        store.write_table(hourly_partials(batch, grace_hours), f"{out_dir}/partials/batch_id={batch_id}")
 
-    writer = rows.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(write_partials)
+def start_hourly_counts(stream: DataFrame, out_dir: str, grace_hours: int = 24, available_now: bool = True):
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        own = f"{out_dir}/lines/batch_id={batch_id}"
+        store.write_table(counted_lines(batch, grace_hours), own)
+        spark = batch.sparkSession
+        touched = spark.read.parquet(own).select("source_file").distinct()
+        lines = spark.read.parquet(f"{out_dir}/lines").drop("batch_id").join(touched, "source_file", "left_semi")
+        store.write_table(count_files(lines), f"{out_dir}/counts/batch_id={batch_id}")
+
+    writer = stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint").foreachBatch(count_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def current_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    partials = spark.read.parquet(f"{out_dir}/partials")
-    return partials.groupBy("window_start").agg(
-        F.sum("n_on_time").cast("long").alias("n_on_time"),
-        F.sum("n_late").cast("long").alias("n_late"),
-        F.sum("frauds_on_time").cast("long").alias("frauds_on_time"),
+    counts = spark.read.parquet(f"{out_dir}/counts")
+    latest = counts.groupBy("source_file").agg(F.max("batch_id").alias("batch_id"))
+    return counts.join(latest, ["source_file", "batch_id"]).groupBy("window_start").agg(
+        F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"), F.sum("frauds_on_time").alias("frauds_on_time"),
     ).select(
         "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "n_on_time", "n_late", "frauds_on_time"
     )

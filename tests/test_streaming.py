@@ -88,3 +88,26 @@ def test_probe_stream_equals_batch(spark, small_dir, scratch_dir):
     ingest.run_to_end(probes.start_probe_answers(ingest.landed_stream(spark, f"{scratch_dir}/probes", max_files=1), tx, out))
     batch = similarity.knn_for_probes(tx, spark.read.parquet(f"{small_dir}/txn_probe.parquet"))
     assert _sorted(probes.current_answers(spark, out).collect()) == _sorted(batch.collect())
+
+
+def test_hourly_counts_lose_no_row_that_arrives_late(spark, small_dir, scratch_dir):
+    """The newest file comes first, one file is delivered again later, and a restart lies between."""
+    landed = spark.read.parquet(f"{small_dir}/card_txn.parquet")
+    files = _land(pq.read_table(f"{small_dir}/card_txn.parquet"), f"{scratch_dir}/landing", 4)
+    staged, out = f"{scratch_dir}/staged", f"{scratch_dir}/hourly"
+    os.makedirs(staged)
+    for i, name in enumerate([*reversed(files), files[2]]):
+        os.link(name, f"{staged}/part-{i}.parquet")
+        if i in (1, 4):
+            ingest.run_to_end(hourly.start_hourly_counts(ingest.landed_stream(spark, staged, max_files=1), out))
+    counted = hourly.current_hourly_counts(spark, out).agg(F.sum(F.col("n_on_time") + F.col("n_late"))).first()[0]
+    parsed = cleaning.parse_timestamps(with_missing_as_null(landed))
+    assert counted == parsed.select("source_file", "source_line").distinct().count()
+
+
+def test_streams_read_tables_of_part_files(spark, small_dir, scratch_dir):
+    from cardsleuth.plans import streams
+
+    spark.read.parquet(f"{small_dir}/card_txn.parquet").repartition(3).write.parquet(f"{scratch_dir}/data/card_txn.parquet")
+    by_file, by_folder = (streams.stream_hourly_fraud_counts(spark, d) for d in (small_dir, f"{scratch_dir}/data"))
+    assert _sorted(by_file.collect()) == _sorted(by_folder.collect())
