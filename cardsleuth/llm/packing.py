@@ -18,6 +18,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -46,11 +47,12 @@ class WordTokens:
 
     def __init__(self, tokenizer_json: bytes):
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
-        self.words = BoundedCache(self.encode_word, limit=500_000)
+        self.words = BoundedCache(self.encode_word, limit=1_000_000)
 
     def encode_word(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[-2:-1].isascii() and word[-2:-1].isalpha():
-            return self.words[word[:-1]] + self.words[word[-1]]  # a letter never joins a mark
+        stem = word.rstrip(punctuation)
+        if len(stem) < len(word) and stem[-1:].lower().isalpha():
+            return self.words[stem] + self.words[word[len(stem) :]]  # a letter never joins the marks after it
         if word.isascii() and word != word.lower():
             return self.words[word.lower()]  # the tokenizer lower-cases too
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
