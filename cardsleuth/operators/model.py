@@ -44,14 +44,18 @@ class ForestParams:
     trees_per_fit: int = 100
 
 
-def model_features(clean: DataFrame) -> DataFrame:
-    """Rows with label 0 or 1: ID, 5 categorical (string) and 9 numeric (double) features, label."""
-    return clean.where(F.col(LABEL_COLUMN).isin(0, 1)).select(
-        "Transaction_ID",
+def feature_columns(clean: DataFrame) -> list[Column]:
+    """The 5 categorical (string) and 9 numeric (double) features; absent numbers are null."""
+    return [
         *[F.col(c).cast("string").alias(c) for c in MODEL_CATEGORICAL],
         *[(F.col(c) if c in clean.columns else F.lit(None)).cast("double").alias(c) for c in MODEL_NUMERIC],
-        F.col(LABEL_COLUMN).cast("int").alias(LABEL_COLUMN),
-    )
+    ]
+
+
+def model_features(clean: DataFrame, *more: str) -> DataFrame:
+    """Rows with label 0 or 1: ID, features, integer label, and the columns named in ``more``."""
+    labelled = clean.where(F.col(LABEL_COLUMN).isin(0, 1))
+    return labelled.select("Transaction_ID", *feature_columns(clean), F.col(LABEL_COLUMN).cast("int").alias(LABEL_COLUMN), *more)
 
 
 @dataclass

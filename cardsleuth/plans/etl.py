@@ -12,8 +12,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsleuth.operators import aggregates, cleaning, profiling
+from cardsleuth.operators.history import user_history, version_history
 from cardsleuth.schema import LANDING_ORDER
-from cardsleuth.session import work_dir
+from cardsleuth.session import stored_table, work_dir
 from cardsleuth.sources import landed, store
 from cardsleuth.sources.csv_export import read_csv_lines, read_transactions_csv
 
@@ -91,6 +92,18 @@ def user_aggregation(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.user_aggregation(normalize_text(spark, data_dir))
 
 
+def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of a transaction that was ever in force, with the time it was replaced."""
+    return version_history(parse_timestamps(spark, data_dir))
+
+
+def user_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily count and seven-day average from each user's own history, beside the stated ones."""
+    stated = ["Transaction_ID", "User_ID", "Timestamp", "Daily_Transaction_Count", "Avg_Transaction_Amount_7d"]
+    rows = stored_table(normalize_text(spark, data_dir).select(*stated, "Transaction_Amount"))
+    return user_history(rows).select(*stated, "daily_count", "avg_amount_7d")
+
+
 def legacy_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(landed_transactions(spark, data_dir, "card_txn_legacy"))
 

@@ -13,8 +13,8 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsleuth.operators import metrics, model, sampling
-from cardsleuth.plans.etl import reloaded_clean
+from cardsleuth.operators import cleaning, metrics, model, sampling
+from cardsleuth.plans.etl import normalize_text, reloaded_clean
 from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
 from cardsleuth.session import stored_table, work_dir
 from cardsleuth.sources import landed, store
@@ -75,6 +75,30 @@ def evaluation(fitted: FraudModel) -> dict[str, DataFrame]:
     }
 
 
+def monthly_backtest(rows: DataFrame, params: model.ForestParams) -> DataFrame:
+    """Judge a forest on every ``month`` of model rows but the first, fitted on all months before it.
+
+    ``auc`` is null when the training or the tested rows lack a class.
+    """
+    rows = stored_table(rows.withColumn("is_test", F.lit(False)))
+    label = F.col(LABEL_COLUMN)
+    sizes = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n"), F.count_if(label == 1).alias("frauds")).orderBy("month").collect()
+    tested, n_train, frauds_before = [], 0, 0
+    for month, n, frauds in sizes:
+        if n_train:
+            auc = None
+            if 0 < frauds < n and 0 < frauds_before < n_train:
+                train = rows.where(F.col("month") < F.lit(month))
+                encoder = model.FeatureEncoder.fit(train)
+                weights = {r[LABEL_COLUMN]: r["weight"] for r in sampling.class_weights(train).collect()}
+                forest = model.train_forest(model.one_hot_features(train, encoder), weights, params)
+                test = model.one_hot_features(rows.where(F.col("month") == F.lit(month)), encoder)
+                auc = metrics.roc_auc(model.predict(forest, test, (LABEL_COLUMN,)), "probability").first()["auc"]
+            tested.append((month, n_train, n, frauds, auc))
+        n_train, frauds_before = n_train + n, frauds_before + frauds
+    return rows.sparkSession.createDataFrame(tested, "month date, n_train long, n_test long, frauds long, auc double")
+
+
 def write_evaluation(evaluated: dict[str, DataFrame], out_dir: str) -> None:
     """Store every table of an evaluation under its name, for the run's report."""
     for name, df in evaluated.items():
@@ -240,3 +264,11 @@ def fraud_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "fraud_model_run", data_dir)
     write_evaluation(evaluation(fitted_model(spark, data_dir)), out)
     return metric_table({name: spark.read.parquet(f"{out}/{name}") for name in ("roc_auc", "classification_report")})
+
+
+def fraud_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking quality month by month, each judged by a forest of 50 trees grown on the months before."""
+    clean = store.reload_clean(cleaning.add_features(normalize_text(spark, data_dir)))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("Timestamp") / 86_400).cast("int"))
+    rows = model.model_features(clean.withColumn("month", F.trunc(day, "month").cast("date")), "month")
+    return monthly_backtest(rows, model.ForestParams(num_trees=50, trees_per_fit=50))
