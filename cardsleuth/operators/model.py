@@ -2,8 +2,9 @@
 
 Encoding is learned from training rows only: per categorical feature the sorted distinct values
 (null is a category, sorted last), and per numeric feature the exact training median used to
-fill nulls. Those are model metadata (vocabularies and nine numbers) and are collected; the
-encoding itself is a column expression. The forest is Spark ML's RandomForestClassifier.
+fill nulls. Those are model metadata (vocabularies and nine numbers) and are collected. Rows are
+encoded as sparse vectors with Spark ML's indexer, encoder and assembler, so a feature with very many
+values costs a row no more than one with few. The forest is Spark ML's RandomForestClassifier.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +24,6 @@ from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
 from cardsleuth.session import checkpoint_root, stored_table
 from cardsleuth.sources.landed import spread
 
-# Total indicator slots allowed; more means a column is not categorical.
-MAX_VOCABULARY = 100_000
 NULL_NAME = "nan"
 
 
@@ -72,11 +72,8 @@ class FeatureEncoder:
         pairs = train.select(
             F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in MODEL_CATEGORICAL])).alias("p")
         ).select("p.k", "p.v").distinct()
-        found = pairs.limit(MAX_VOCABULARY + 1).collect()
-        if len(found) > MAX_VOCABULARY:
-            raise ValueError("categorical vocabulary too large to one-hot encode")
         vocab = {c: [] for c in MODEL_CATEGORICAL}
-        for r in found:
+        for r in pairs.toLocalIterator():
             vocab[r["k"]].append(r["v"])
         for c in vocab:
             vocab[c] = sorted(v for v in vocab[c] if v is not None) + ([None] if None in vocab[c] else [])
@@ -89,19 +86,26 @@ class FeatureEncoder:
         enc.slot_sources += list(MODEL_NUMERIC)
         return enc
 
-    def _indicators(self, c: str) -> Column:
-        values = self.vocabularies[c]
-        known = [v for v in values if v is not None]
-        if not values:
-            return F.array().cast("array<double>")
-        index = F.create_map(*[x for i, v in enumerate(known) for x in (F.lit(v), F.lit(i))]) if known else None
-        slot = F.when(F.col(c).isNull(), F.lit(len(values) - 1) if None in values else F.lit(-1))
-        slot = slot.otherwise(F.coalesce(index[F.col(c)], F.lit(-1)) if index is not None else F.lit(-1))
-        return F.transform(F.sequence(F.lit(0), F.lit(len(values) - 1)), lambda i: F.when(i == slot, 1.0).otherwise(0.0))
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` plus the sparse vector ``features``.
 
-    def features(self) -> Column:
-        numeric = [F.coalesce(F.col(c), F.lit(self.medians[c])).cast("double") for c in MODEL_NUMERIC]
-        return F.concat(*[self._indicators(c) for c in MODEL_CATEGORICAL], F.array(*numeric))
+        A value unseen in training has no indicator. A null number without a training median is 0.
+        """
+        known = [c for c in MODEL_CATEGORICAL if self.vocabularies[c]]
+        index, slots = [f"_index_{c}" for c in known], [f"_slots_{c}" for c in known]
+        # A mark before each value keeps it apart from the word that stands for null.
+        marked = {f"_value_{c}": F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("null")) for c in known}
+        numbers = {f"_number_{c}": F.coalesce(F.col(c), F.lit(self.medians[c]), F.lit(0.0)) for c in MODEL_NUMERIC}
+        out = rows.withColumns(marked | numbers)
+        for c, i in zip(known, index):
+            labels = ["null" if v is None else f"={v}" for v in self.vocabularies[c]]
+            # Unseen values share one more index, the last, which the encoder drops.
+            out = StringIndexerModel.from_labels(labels, f"_value_{c}", i, handleInvalid="keep").transform(out)
+        if known:
+            out = OneHotEncoder(inputCols=index, outputCols=slots, dropLast=True).fit(out).transform(out)
+        out = VectorAssembler(inputCols=[*slots, *numbers], outputCol="_features").transform(out)
+        # Without the slots' names, which would be repeated in every stored file.
+        return out.select(*rows.columns, F.col("_features").alias("features", metadata={}))
 
 
 def training_medians(train: DataFrame) -> dict[str, float | None]:
@@ -122,8 +126,8 @@ def training_medians(train: DataFrame) -> dict[str, float | None]:
 
 
 def one_hot_features(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
-    """(Transaction_ID, is_test, features array, label) for model rows with an ``is_test`` column."""
-    return rows.select("Transaction_ID", "is_test", encoder.features().alias("features"), LABEL_COLUMN)
+    """(Transaction_ID, is_test, features vector, label) for model rows with an ``is_test`` column."""
+    return encoder.transform(rows).select("Transaction_ID", "is_test", "features", LABEL_COLUMN)
 
 
 @dataclass
@@ -187,7 +191,7 @@ def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: Fo
     # The forest aggregates split statistics per input partition; spread a small training set
     # over all cores (a large one already has many partitions).
     data = spread(encoded_train.select(
-        array_to_vector("features").alias("fv"), F.col(LABEL_COLUMN).cast("double").alias("label"), weight.alias("w")
+        F.col("features").alias("fv"), F.col(LABEL_COLUMN).cast("double").alias("label"), weight.alias("w")
     )).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         parts = []
@@ -211,7 +215,7 @@ def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: Fo
 
 def predict(forest: Forest, encoded: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """``keep`` columns plus P(fraud) and the prediction (1 when P > 0.5)."""
-    rows = stored_table(encoded.withColumn("fv", array_to_vector("features")).withColumn("_row", F.monotonically_increasing_id()))
+    rows = stored_table(encoded.withColumnRenamed("features", "fv").withColumn("_row", F.monotonically_increasing_id()))
     scored = forest.fraud_probability(rows)
     p = F.col("probability")
     return scored.select(*keep, p.alias("probability"), (p > 0.5).cast("int").alias("prediction"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsleuth.operators import aggregates, cleaning, profiling
 from cardsleuth.operators.history import user_history, version_history
 from cardsleuth.schema import LANDING_ORDER
-from cardsleuth.session import stored_table, work_dir
+from cardsleuth.session import new_folder, stored_table
 from cardsleuth.sources import landed, store
 from cardsleuth.sources.csv_export import read_csv_lines, read_transactions_csv
 
@@ -31,17 +31,19 @@ def run_etl(
     output_dir: str,
     order_cols: Sequence[str] = LANDING_ORDER,
     fmt: str = "parquet",
+    raw_id_col: str | None = None,
 ) -> DataFrame:
     """Clean ``raw`` and write the clean, reject and per-user tables under ``output_dir``.
 
     The typed, deduplicated table is persisted at the fork so that the two outputs share one
     shuffle; the per-user table is aggregated from the stored clean table. Each table is replaced
     as a whole, so a rerun (also after a stop part-way) leaves the outputs of one complete run.
-    Returns the stored clean table.
+    With ``raw_id_col`` the clean table ends with the raw Transaction_ID under that name, which the
+    graph needs. Returns the stored clean table.
     """
     spark = raw.sparkSession
     typed = cleaning.prepare(raw, order_cols).persist(StorageLevel.MEMORY_AND_DISK)
-    clean_plan = cleaning.finish_clean(cleaning.accepted_rows(typed))
+    clean_plan = cleaning.finish_clean(cleaning.accepted_rows(typed), raw_id_col=raw_id_col)
     typed_clean_schema = clean_plan.schema
     try:
         store.write_table(cleaning.reject_rows(typed), f"{output_dir}/rejects", fmt)
@@ -122,17 +124,18 @@ def reloaded_clean(spark: SparkSession, data_dir: str, raw_id_col: str | None =
 
 
 def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_etl(landed_transactions(spark, data_dir), work_dir(spark, "etl_run", data_dir))
+    """The clean table of one run; every run has a folder of its own, so earlier results stay readable."""
+    return run_etl(landed_transactions(spark, data_dir), new_folder(spark, "etl_run"))
 
 
 def etl_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_transactions(spark, data_dir)
-    return run_etl(raw, work_dir(spark, "etl_from_csv", data_dir), order_cols=CSV_ORDER)
+    return run_etl(raw, new_folder(spark, "etl_from_csv"), order_cols=CSV_ORDER)
 
 
 def read_clean_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ETL, then reload its stored clean table."""
-    out = work_dir(spark, "etl_run", data_dir)
+    out = new_folder(spark, "etl_run")
     run_etl(landed_transactions(spark, data_dir), out)
     return store.read_clean_table(spark, f"{out}/clean")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsleuth.operators import embeddings, graph, similarity
 from cardsleuth.plans.etl import reloaded_clean
-from cardsleuth.session import stored_table, work_dir
+from cardsleuth.session import new_folder, stored_table, work_dir
 from cardsleuth.sources import landed, store
 
 
@@ -75,13 +75,16 @@ def _export(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.with_embedding_columns(_clean(spark, data_dir, raw_id_col=graph.RAW_ID))
 
 
+def _location(spark: SparkSession, data_dir: str) -> str:
+    """Where the graph of the landed table, as it is now, is stored."""
+    version = landed.table_version(spark, landed.table_path(data_dir, "card_txn"))
+    return work_dir(spark, "graph_build", data_dir, version)
+
+
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    export = _export(spark, data_dir)
-    return {
-        "vertices": graph.graph_vertices(export),
-        "edges": graph.graph_edges(export),
-        "transactions": graph.graph_transactions(export),
-    }
+    """The stored graph, built by the first query that needs it."""
+    graph_build(spark, data_dir)
+    return stored_graph(spark, _location(spark, data_dir))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +96,7 @@ def transaction_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_embeddings_to(_clean(spark, data_dir), work_dir(spark, "export_embeddings", data_dir))
+    return export_embeddings_to(_clean(spark, data_dir), new_folder(spark, "export_embeddings"))
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +113,7 @@ def graph_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions; the landed table is read and cleaned only if there are none yet."""
-    location = work_dir(spark, "graph_build", data_dir)
+    location = _location(spark, data_dir)
     if store.stored_nonempty(spark, f"{location}/transactions"):
         return stored_graph(spark, location)["transactions"]
     clean = _clean(spark, data_dir, raw_id_col=graph.RAW_ID)
@@ -122,7 +125,7 @@ def counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pick_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.pick_transaction(graph_transactions(spark, data_dir))
+    return graph.pick_transaction(graph_build(spark, data_dir))
 
 
 def user_transaction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,23 +149,23 @@ def fraud_rate_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_failed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.top_failed_transactions(graph_transactions(spark, data_dir))
+    return graph.top_failed_transactions(graph_build(spark, data_dir))
 
 
 def knn_by_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = stored_table(graph_transactions(spark, data_dir))
+    tx = graph_build(spark, data_dir)
     picked = graph.pick_transaction(tx).first()
     return similarity.knn_by_transaction(tx, picked["tx"] if picked else None)
 
 
 def knn_for_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = spark.read.parquet(landed.table_path(data_dir, "txn_probe"))
-    return similarity.knn_for_probes(stored_table(graph_transactions(spark, data_dir)), probes)
+    return similarity.knn_for_probes(graph_build(spark, data_dir), probes)
 
 
 def knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.knn_approximate(stored_table(graph_transactions(spark, data_dir)))
+    return similarity.knn_approximate(graph_build(spark, data_dir))
 
 
 def graph_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph_report_from({name: stored_table(df) for name, df in _tables(spark, data_dir).items()})
+    return graph_report_from(_tables(spark, data_dir))

@@ -10,13 +10,14 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsleuth.operators import cleaning, metrics, model, sampling
 from cardsleuth.plans.etl import normalize_text, reloaded_clean
 from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
-from cardsleuth.session import stored_table, work_dir
+from cardsleuth.session import new_folder, stored_table, work_dir
 from cardsleuth.sources import landed, store
 
 
@@ -161,15 +162,6 @@ def load_fraud_model(spark: SparkSession, path: str) -> FraudModel | None:
 _FITTED: dict[tuple, FraudModel] = {}
 
 
-def _input_signature(spark: SparkSession, data_dir: str) -> str:
-    """Size and modification time of the landed table, so a changed input gets a new model."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(landed.table_path(data_dir, "card_txn"))
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(p)
-    return f"{summary.getLength()}-{fs.getFileStatus(p).getModificationTime()}"
-
-
 def fitted_model(spark: SparkSession, data_dir: str, params: model.ForestParams | None = None) -> FraudModel:
     """Fit once per data folder and settings; later calls (also from other processes) reuse it.
 
@@ -178,10 +170,10 @@ def fitted_model(spark: SparkSession, data_dir: str, params: model.ForestParams
     """
     params = params or model.ForestParams()
     settings = "-".join(f"{v}" for v in vars(params).values())
-    key = (data_dir, settings, _input_signature(spark, data_dir))
+    key = (spark.sparkContext.applicationId, data_dir, settings, landed.table_version(spark, landed.table_path(data_dir, "card_txn")))
     if key in _FITTED:
         return _FITTED[key]
-    path = work_dir(spark, "fraud_model", data_dir, settings, key[2])
+    path = work_dir(spark, "fraud_model", data_dir, settings, key[-1])
     fitted = load_fraud_model(spark, path)
     if fitted is None:
         save_fraud_model(fit_fraud_model(_clean(spark, data_dir), params), path)
@@ -212,7 +204,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = stored_table(split_rows(_clean(spark, data_dir)))
     encoder = model.FeatureEncoder.fit(rows.where(~F.col("is_test")))
-    return model.one_hot_features(rows, encoder)
+    return model.one_hot_features(rows, encoder).withColumn("features", vector_to_array("features"))
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +253,7 @@ def grouped_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame
 
 def fraud_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out metrics; the confusion matrix, class report and importances are stored beside them."""
-    out = work_dir(spark, "fraud_model_run", data_dir)
+    out = new_folder(spark, "fraud_model_run")
     write_evaluation(evaluation(fitted_model(spark, data_dir)), out)
     return metric_table({name: spark.read.parquet(f"{out}/{name}") for name in ("roc_auc", "classification_report")})
 

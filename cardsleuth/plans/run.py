@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsleuth.operators import model as model_ops
+from cardsleuth.operators.graph import RAW_ID
 from cardsleuth.plans import explore as explore_plan
 from cardsleuth.plans import graph as graph_plan
 from cardsleuth.plans import model as model_plan
 from cardsleuth.plans.etl import landed_transactions, run_etl
-from cardsleuth.session import work_dir
+from cardsleuth.session import new_folder
 from cardsleuth.sources import store
 
 
@@ -31,15 +32,16 @@ def run_all(
     ``fitted`` reuses a model already fitted on the same landed data instead of fitting again.
     """
     spark = raw.sparkSession
-    run_etl(raw, f"{out_dir}/etl")
-    clean = store.read_clean_table(spark, f"{out_dir}/etl/clean")
+    run_etl(raw, f"{out_dir}/etl", raw_id_col=RAW_ID)
+    with_raw_id = store.read_clean_table(spark, f"{out_dir}/etl/clean")
+    clean = with_raw_id.drop(RAW_ID)
     parts = [
         spark.read.parquet(f"{out_dir}/etl/{t}").agg(F.count(F.lit(1)).cast("double").alias("value"))
         .select(F.lit("etl").alias("stage"), F.lit(f"{t}_rows").alias("measure"), "value")
         for t in ("clean", "rejects", "users")
     ]
     if with_graph:
-        graph_plan.build_graph(clean, f"{out_dir}/graph")
+        graph_plan.build_graph(with_raw_id, f"{out_dir}/graph")
         for name, df in graph_plan.stored_graph(spark, f"{out_dir}/graph").items():
             parts.append(df.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
                 F.lit("graph").alias("stage"), F.lit(f"{name}_rows").alias("measure"), "value"))
@@ -60,4 +62,4 @@ def run_all(
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the landed table; the forest is the stored fit for this input, if any."""
     fitted = model_plan.fitted_model(spark, data_dir)
-    return run_all(landed_transactions(spark, data_dir), work_dir(spark, "full_run", data_dir), fitted=fitted)
+    return run_all(landed_transactions(spark, data_dir), new_folder(spark, "full_run"), fitted=fitted)

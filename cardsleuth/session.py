@@ -54,6 +54,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "cardsleuth", *safe])
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of this run alone under the shared checkpoint root, deleted when the application ends."""
+    path = f"{checkpoint_root(spark)}/cardsleuth/{name}-{uuid.uuid4().hex}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
+
+
 def stored_table(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared checkpoint root and read it back.
 
@@ -62,8 +72,6 @@ def stored_table(df: DataFrame) -> DataFrame:
     The folder is deleted when the application ends.
     """
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/cardsleuth/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    path = new_folder(spark, "table")
+    df.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

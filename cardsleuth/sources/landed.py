@@ -12,6 +12,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_version(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a stored table, which name what was derived from it."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{files.getContentSummary(location).getLength()}-{files.getFileStatus(location).getModificationTime()}"
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer input splits than the cluster has cores.
 

@@ -2,6 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cardsleuth.operators import metrics, model, sampling
+from cardsleuth.schema import MODEL_CATEGORICAL, MODEL_NUMERIC
 
 
 def test_quota_example():
@@ -99,6 +100,24 @@ def test_encoder_vocabulary_and_unseen(spark):
     assert abs(med - float(np.median(vals))) < 1e-12
 
 
+def test_encoder_keeps_every_value_apart(spark):
+    """Null, no text and unseen values differ, and a vocabulary may be larger than 100,000 values."""
+    wide = spark.range(100_003).select(
+        F.col("id").cast("string").alias("Transaction_ID"), F.lit(False).alias("is_test"),
+        F.when(F.col("id") == 0, F.lit("")).when(F.col("id") > 1, F.col("id").cast("string")).alias("Location"),
+        *(F.lit("a").alias(c) for c in MODEL_CATEGORICAL if c != "Location"),
+        *((F.col("id") % 5).cast("double").alias(c) for c in MODEL_NUMERIC), (F.col("id") % 5 == 4).cast("int").alias("Fraud_Label"),
+    )
+    enc = model.FeatureEncoder.fit(wide)
+    assert len(enc.vocabularies["Location"]) == 100_003 and enc.vocabularies["Location"][-1] is None
+    few = wide.where("Transaction_ID in ('0', '1', '2', '77')").withColumn("Location", F.when(F.col("Location") == "77", "new").otherwise(F.col("Location")))
+    got = {r.Transaction_ID: {enc.slot_names[i] for i in r.features.indices if enc.slot_sources[i] == "Location"} for r in model.one_hot_features(few, enc).collect()}
+    assert got == {"0": {"Location_"}, "1": {"Location_nan"}, "2": {"Location_2"}, "77": set()}
+    small = model.ForestParams(num_trees=2, trees_per_fit=2, max_depth=3, max_training_rows=200)
+    forest = model.train_forest(model.one_hot_features(wide, enc), {0: 1.0, 1: 1.0}, small)
+    assert len(forest.feature_importances()) == len(enc.slot_names)
+
+
 def test_forest_importances_recover_planted_signal(spark):
     from cardsleuth.plans.model import grouped_importances
 
@@ -135,7 +154,7 @@ def test_fitted_model_round_trip(spark, scratch_dir):
 
 
 def test_parted_forest_probability_is_mean_of_parts(spark):
-    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.functions import vector_to_array
 
     rows = sampling.stratified_split(model_rows(spark, 300, seed=5))
     train = rows.where(~F.col("is_test"))
@@ -145,7 +164,7 @@ def test_parted_forest_probability_is_mean_of_parts(spark):
     assert len(forest.parts) == 2 and len(forest.trees) == 6
     encoded = model.one_hot_features(rows, enc)
     got = {r["Transaction_ID"]: r["probability"] for r in model.predict(forest, encoded, keep=("Transaction_ID",)).collect()}
-    vec = encoded.withColumn("fv", array_to_vector("features"))
+    vec = encoded.withColumnRenamed("features", "fv")
     per_part = []
     for part in forest.parts:
         scored = part.copy().setFeaturesCol("fv").transform(vec)

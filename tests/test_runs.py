@@ -8,7 +8,8 @@ from cardsleuth.functions.timestamps import parse_iso_utc
 from cardsleuth.operators.cleaning import order_columns
 from cardsleuth.operators.graph import RAW_ID, graph_transactions
 from cardsleuth.operators.model import ForestParams
-from cardsleuth.plans import graph, model
+from cardsleuth.plans import graph, model, run
+from cardsleuth.plans.etl import etl_run, landed_transactions
 from cardsleuth.session import work_dir
 
 
@@ -45,6 +46,19 @@ def test_the_greatest_raw_id_gives_the_properties(spark):
     assert [(r.Transaction_ID, r.Transaction_Amount) for r in graph_transactions(export).collect()] == [("tx1", 2.0)]
 
 
+def test_the_whole_run_stores_the_same_graph(spark, small_dir, scratch_dir):
+    """IDs that collide once case is ignored take their properties from the same row in both."""
+    run.run_all(landed_transactions(spark, small_dir), scratch_dir, forest=ForestParams(num_trees=2, trees_per_fit=2, max_depth=3))
+    stored = spark.read.parquet(f"{scratch_dir}/graph/transactions").drop("embedding")
+    expected = graph.graph_transactions(spark, small_dir).drop("embedding")
+    assert stored.exceptAll(expected).isEmpty() and stored.count() == expected.count() > 0
+
+
+def test_earlier_results_stay_readable(spark, small_dir):
+    first = etl_run(spark, small_dir)
+    assert etl_run(spark, small_dir).count() == first.count() > 0
+
+
 def test_evaluation_is_stored_and_training_rows_are_bounded(spark, small_dir, scratch_dir):
     small = dict(num_trees=10, trees_per_fit=5, max_depth=6)
     clean = model.reloaded_clean(spark, small_dir)
