@@ -42,12 +42,13 @@ def read_transactions_csv(
     width = (headers.agg(F.max(commas)).first()[0] or 0) + 1
 
     parsed = F.from_csv(F.col(line_col), ", ".join(f"_c{i} STRING" for i in range(width)), CSV_OPTIONS)
-    each = [F.col(f"_f._c{i}") for i in range(width)]
-    named = headers.select(file_col, line_col, parsed.alias("_f")).select(file_col, line_col, F.array(*each).alias("_names"))
+    # Inside a function of its one result, so that a line is parsed once and not once per field.
+    fields = F.get(F.transform(F.array(parsed), lambda f: F.array(*(f[f"_c{i}"] for i in range(width)))), F.lit(0))
+    named = headers.select(file_col, line_col, fields.alias("_names"))
     places = named.select(line_col, F.posexplode("_names").alias("_at", "_name")).where(F.col("_name").isNotNull())
     first = places.groupBy("_name").agg(F.min(F.struct(line_col, "_at")).alias("_first")).orderBy("_first").collect()
     records = lines.where(F.col(line_no_col) > 1).join(named.select(file_col, "_names"), file_col)
-    values = records.select(file_col, line_no_col, "_names", parsed.alias("_f")).select(file_col, line_no_col, "_names", F.array(*each).alias("_values"))
+    values = records.select(file_col, line_no_col, "_names", fields.alias("_values"))
     value = lambda name: F.get("_values", F.array_position("_names", F.lit(name)).cast("int") - 1)
     return values.select(*(null_if_missing(value(r["_name"])).alias(r["_name"]) for r in first), file_col, line_no_col)
 
