@@ -3,9 +3,9 @@
 Every text is measured (words, symbols, repeated lines and word windows). The measures of the texts
 that pass the fixed base rules are summarised in mergeable quantile sketches (KLL), one for each
 language and source. Sketches of one language merge into a sketch of the language, which stands in
-where a source has too few texts. A text is kept if none of its shares lies far beyond the upper
-quartile of its group, in multiples of the group's own spread, or beyond a floor below which a
-share is normal anywhere. All work is DataFrame expressions.
+where a source has too few texts. A text is kept if none of its shares lies far beyond a high
+quantile of its group. Most texts have no symbols or repeats at all, so quartiles would say nothing
+of a group; its limits come from the tail. All work is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -21,9 +21,11 @@ NO_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Share of each measure -> floor under which a text is never rejected for it.
-FLOORS = {"symbol_share": 0.05, "dup_line_share": 0.5, "repeat_share": 0.2}
-SPREADS = 6.0  # how many interquartile ranges above the upper quartile a share may lie
+# Measure -> quantile up to which a group's shares count as normal. Texts full of symbols come in
+# numbers (spam, broken markup), so they may be a tenth of a group without setting its limit.
+NORMAL = {"symbol_share": 0.85, "dup_line_share": 0.99, "repeat_share": 0.99}
+LEAST_LIMIT = 0.01  # so that a single symbol or repeat is no fault where most texts have none
+SKETCH_SIZE = 1000  # ranks are right to about 0.3 %, which a quantile of 0.99 needs
 MIN_TEXTS = 100  # texts that a source needs in a language to have thresholds of its own
 
 
@@ -80,16 +82,16 @@ def with_shares(measured: DataFrame) -> DataFrame:
 def adaptive_limits(shares: DataFrame) -> DataFrame:
     """Upper limit of each share per language and source, from merged quantile sketches."""
     good = shares.filter(~F.col("base_failed"))
-    sketches = good.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(c).alias(c) for c in FLOORS))
-    per_lang = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(c).alias(f"{c}_lang") for c in FLOORS))
+    sketches = good.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(c, SKETCH_SIZE).alias(c) for c in NORMAL))
+    per_lang = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(c, SKETCH_SIZE).alias(f"{c}_lang") for c in NORMAL))
     both = sketches.alias("s").join(per_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
 
-    def limit(name: str, floor: float) -> Column:
+    def limit(name: str, normal: float) -> Column:
         own = F.when(F.kll_sketch_get_n_double(name) >= MIN_TEXTS, F.col(name)).otherwise(F.col(f"{name}_lang"))
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
-        return F.greatest(F.lit(floor), high + SPREADS * (high - low)).alias(f"max_{name}")
+        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, normal))
+        return F.greatest(F.lit(LEAST_LIMIT), high + (high - low)).alias(f"max_{name}")
 
-    return both.select("s.lang", "s.source", *(limit(c, floor) for c, floor in FLOORS.items()))
+    return both.select("s.lang", "s.source", *(limit(c, normal) for c, normal in NORMAL.items()))
 
 
 def judge_texts(docs: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     limits = adaptive_limits(shares)
     same = shares["lang"].eqNullSafe(limits["lang"]) & shares["source"].eqNullSafe(limits["source"])
     within = ~F.col("base_failed")
-    for c in FLOORS:
+    for c in NORMAL:
         within &= F.col(c) <= F.col(f"max_{c}")
     return shares.join(limits, same, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

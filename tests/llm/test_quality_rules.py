@@ -1,7 +1,9 @@
 import random
 import re
 
-from cardsleuth.llm.quality_rules import judge_texts, measure_texts
+from cardsleuth.llm.common import table
+from cardsleuth.llm.quality_rules import adaptive_limits, judge_texts, measure_texts, with_shares
+from cardsleuth.session import stored_table
 
 
 def brute_force(text):
@@ -34,3 +36,11 @@ def test_limits_follow_the_group(spark):
     assert not out[300].kept and not out[300].base_failed and out[301].kept
     assert out[302].base_failed and not out[302].kept and not out[303].kept
     assert judge_texts(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
+
+
+def test_limits_of_stored_documents_differ(spark, data_root):
+    shares = stored_table(with_shares(measure_texts(table(spark, f"{data_root}/sf0.01", "documents"))))
+    limits = adaptive_limits(shares).collect()
+    for name in ("dup_line_share", "repeat_share"):
+        found = {r[f"max_{name}"] for r in limits}
+        assert len(found) >= 3 and max(found) < max(r[name] for r in shares.select(name).collect())
