@@ -4,14 +4,18 @@ A fingerprint has a bit set if over half of a text's shingle hashes have it. Doc
 their fingerprints differ in few bits. To find every such pair without comparing all with all:
 
 1. equal fingerprints are reduced to one row, whatever the size of the group;
-2. a vantage-point tree, fitted on a bounded sample, deals the fingerprints to shards by Hamming
-   distance: inside a ball around a pivot, or outside. By the triangle inequality only fingerprints
-   near the ball's surface can have a partner on the other side, so these go to both sides;
-3. each shard is searched by a tree of its own, down to small sets that are compared directly. It
+2. a fingerprint is cut into one field more than bits may differ, so two linked ones agree in a field at
+   least. Every fingerprint is dealt once for each field, to the shard of the field's leading bits;
+3. a shard that is still too large is split by a vantage-point tree: inside a ball around a pivot, or
+   outside. By the triangle inequality only fingerprints near the ball's surface can have a partner on
+   the other side, so these go to both sides;
+4. each shard is searched by a tree of its own, down to small sets that are compared directly. It
    returns every found group as links to one member, never as all pairs;
-4. connected components join the groups of all shards.
+5. connected components join the groups of all shards.
 
-The sample decides only how even the shards are, never which pairs are found.
+Trees alone would copy a third of random fingerprints to both sides at every level, more with every
+doubling of the input; with fields, the copies stay the same. A bounded sample decides only how even the
+shards are, never which pairs are found.
 """
 
 from __future__ import annotations
@@ -149,20 +153,40 @@ def link_shard(prints: np.ndarray, max_bits: int = MAX_BITS, rows: np.ndarray |
         yield from link_shard(prints, max_bits, rows[side])
 
 
+def fields(prints: np.ndarray, max_bits: int, leading: int) -> Iterator[np.ndarray]:
+    """The leading bits of each of ``max_bits`` + 1 fields that a fingerprint is cut into."""
+    width = 64 // (max_bits + 1)
+    for i in range(max_bits + 1):
+        yield (prints << np.uint64(i * width)) >> np.uint64(64 - min(leading, width))
+
+
 def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """(a, b) links between the ``doc_id`` of distinct ``bits`` that join all groups of near ones."""
     total = distinct.count()
     share = min(1.0, 1.2 * SAMPLE / max(1, total))
     picked = distinct.select("bits").sample(share, seed=SEED).limit(SAMPLE).toPandas()["bits"]
     sample = np.random.default_rng(SEED).permutation(np.sort(picked.to_numpy(np.int64))).view(np.uint64)
-    tree = grow_tree(sample, total / max(1, len(sample)), SHARD, max_bits)
+    weight = total / max(1, len(sample))
+    leading = max(1, (total // SHARD).bit_length())
+    trees = {}
+    for i, values in enumerate(fields(sample, max_bits, leading)):
+        for value in np.flatnonzero(np.bincount(values.astype(np.int64)) * weight > 2 * SHARD).tolist():
+            if tree := grow_tree(sample[values == value], weight, SHARD, max_bits):
+                trees[i, value] = tree
 
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = batch["bits"].to_numpy().view(np.uint64)
-            for shard, rows in deal(tree, prints, max_bits):
-                own = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), shard)), own["doc_id"], own["bits"]], ["shard", "doc_id", "bits"])
+            for i, values in enumerate(fields(prints, max_bits, leading)):
+                values = values.astype(np.int64)
+                large = [v for field, v in trees if field == i]
+                dealt = [(1, np.flatnonzero(~np.isin(values, large)))]
+                for v in large:
+                    dealt += deal(trees[i, v], prints, max_bits, np.flatnonzero(values == v))
+                for shard, rows in dealt:
+                    own = batch.take(pa.array(rows))
+                    columns = [pa.array(np.full(len(rows), i)), pa.array(values[rows]), pa.array(np.full(len(rows), shard)), own["doc_id"], own["bits"]]
+                    yield pa.RecordBatch.from_arrays(columns, ["field", "value", "shard", "doc_id", "bits"])
 
     def search(group: pa.Table) -> pa.Table:
         ids = group["doc_id"].to_numpy()
@@ -170,8 +194,8 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         a, b = (np.concatenate([x[i] for x in found]) if found else np.zeros(0, np.int64) for i in (0, 1))
         return pa.table({"a": pa.array(ids[a], pa.int64()), "b": pa.array(ids[b], pa.int64())})
 
-    shards = distinct.select("doc_id", "bits").mapInArrow(to_shards, "shard long, doc_id long, bits long")
-    return shards.groupBy("shard").applyInArrow(search, "a long, b long")
+    shards = distinct.select("doc_id", "bits").mapInArrow(to_shards, "field long, value long, shard long, doc_id long, bits long")
+    return shards.groupBy("field", "value", "shard").applyInArrow(search, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

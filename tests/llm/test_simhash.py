@@ -57,6 +57,19 @@ def test_shards_and_trees_lose_no_link(monkeypatch):
     assert all(find(x) == find(y) for x, y in zip(a.tolist(), b.tolist()))
 
 
+def test_fields_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SHARD", 60)
+    rng = np.random.default_rng(7)
+    seeds = rng.integers(0, 2**64, 300, dtype=np.uint64)
+    one, two, three = np.uint64(1) << rng.integers(0, 64, (3, 900), dtype=np.uint64)
+    dense = np.uint64(9) ^ one ^ two  # too many to share a shard
+    prints = np.unique(np.concatenate([seeds, seeds ^ one[:300] ^ two[:300] ^ three[:300], dense])).tolist()
+    rows = [(i, int(np.uint64(p).view(np.int64))) for i, p in enumerate(prints)]
+    distinct = spark.createDataFrame(rows, "doc_id long, bits long")
+    roots = {r.node: r.root for r in connected_components(simhash.near_links(distinct)).collect()}
+    assert {i: roots.get(i, i) for i in range(len(prints))} == components(range(len(prints)), prints)
+
+
 def test_components_of_documents(spark):
     base = " ".join(f"w{i}" for i in range(400))
     # Texts made up for the test: copies, near copies, unrelated, empty, null and very short ones.
