@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsleuth.operators import embeddings, graph, similarity
+from cardsleuth.operators import cells, embeddings, graph, similarity
 from cardsleuth.plans.etl import reloaded_clean
 from cardsleuth.session import new_folder, stored_table, work_dir
 from cardsleuth.sources import landed, store
@@ -158,13 +158,19 @@ def knn_by_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.knn_by_transaction(tx, picked["tx"] if picked else None)
 
 
+def searchable_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, cells.CellIndex]:
+    """The stored transactions and their cell index, which is stored beside them."""
+    transactions = graph_build(spark, data_dir)
+    return transactions, cells.neighbour_index(transactions, f"{_location(spark, data_dir)}/cells")
+
+
 def knn_for_probes(spark: SparkSession, data_dir: str) -> DataFrame:
     probes = spark.read.parquet(landed.table_path(data_dir, "txn_probe"))
-    return similarity.knn_for_probes(graph_build(spark, data_dir), probes)
+    return cells.knn_for_probes(*searchable_graph(spark, data_dir), probes)
 
 
 def knn_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return similarity.knn_approximate(graph_build(spark, data_dir))
+    return cells.knn_approximate(*searchable_graph(spark, data_dir))
 
 
 def graph_report(spark: SparkSession, data_dir: str) -> DataFrame:

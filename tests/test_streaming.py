@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsleuth.functions.text import with_missing_as_null
 from cardsleuth.functions.numbers import parse_whole
-from cardsleuth.operators import cleaning, similarity
+from cardsleuth.operators import cleaning, cells
 from cardsleuth.plans import etl
 from cardsleuth.streaming import hourly, ingest, probes
 
@@ -84,9 +84,10 @@ def test_probe_stream_equals_batch(spark, small_dir, scratch_dir):
     pq.write_table(table.slice(0, half), f"{scratch_dir}/probes/a.parquet")
     pq.write_table(table.slice(half), f"{scratch_dir}/probes/b.parquet")
     out = f"{scratch_dir}/answers"
-    ingest.run_to_end(probes.start_probe_answers(ingest.landed_stream(spark, f"{scratch_dir}/probes", max_files=1), tx, out))
-    ingest.run_to_end(probes.start_probe_answers(ingest.landed_stream(spark, f"{scratch_dir}/probes", max_files=1), tx, out))
-    batch = similarity.knn_for_probes(tx, spark.read.parquet(f"{small_dir}/txn_probe.parquet"))
+    index = cells.neighbour_index(tx, f"{scratch_dir}/cells")
+    for _ in range(2):
+        ingest.run_to_end(probes.start_probe_answers(ingest.landed_stream(spark, f"{scratch_dir}/probes", max_files=1), tx, index, out))
+    batch = cells.knn_for_probes(tx, index, spark.read.parquet(f"{small_dir}/txn_probe.parquet"))
     assert _sorted(probes.current_answers(spark, out).collect()) == _sorted(batch.collect())
 
 
