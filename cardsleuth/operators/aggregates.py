@@ -26,30 +26,49 @@ def label_name(label: Column | None = None) -> Column:
     return name_values(F.col(LABEL_COLUMN) if label is None else label, LABEL_NAMES)
 
 
-def user_aggregation(clean: DataFrame, user_col: str = "User_ID", location_col: str = "Location") -> DataFrame:
-    """Per user: row count, mean amount, most frequent location and mean label.
+def user_locations(clean: DataFrame, sign: Column | None = None) -> DataFrame:
+    """Counts and sums per (User_ID, Location), which the map side reduces to one row per pair and task.
 
-    Two-level aggregation: first per (user, location), which the map side reduces to at most
-    one row per pair and task, then per user over those small partials. The most frequent
-    location ignores nulls, counts '' as a value, breaks ties by the smallest value and is null
-    when the user has no location.
+    With ``sign`` (1 or -1) rows are added or taken back. Amounts are then summed as decimals with eight
+    places, so what is taken back leaves no rounding error behind.
     """
-    pairs = clean.where(F.col(user_col).isNotNull()).groupBy(user_col, location_col).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("Transaction_Amount").alias("_amount_sum"),
-        F.count("Transaction_Amount").alias("_amount_n"),
-        F.sum(LABEL_COLUMN).alias("_label_sum"),
-        F.count(LABEL_COLUMN).alias("_label_n"),
+    amount = F.col("Transaction_Amount") if sign is None else F.col("Transaction_Amount").cast("decimal(30,8)")
+    one = F.lit(1) if sign is None else sign
+    return clean.where(F.col("User_ID").isNotNull()).groupBy("User_ID", "Location").agg(
+        F.sum(one).alias("rows"),
+        F.sum(amount * one).alias("amount_sum"),
+        F.coalesce(F.sum(F.when(F.col("Transaction_Amount").isNotNull(), one)), F.lit(0)).alias("amount_n"),
+        F.coalesce(F.sum(F.col(LABEL_COLUMN) * one), F.lit(0)).alias("label_sum"),
+        F.coalesce(F.sum(F.when(F.col(LABEL_COLUMN).isNotNull(), one)), F.lit(0)).alias("label_n"),
     )
-    rank_key = F.when(F.col(location_col).isNotNull(), F.struct((-F.col("_rows")).alias("r"), F.col(location_col)))
-    return pairs.groupBy(user_col).agg(
-        F.sum("_rows").alias("Total_Transactions"),
-        (F.sum("_amount_sum") / F.sum("_amount_n")).alias("Avg_Transaction_Amount"),
-        F.min_by(F.col(location_col), rank_key).alias("Most_Frequent_Location"),
-        (F.sum("_label_sum") / F.sum("_label_n")).cast("double").alias("Fraud_Rate"),
+
+
+def add_user_locations(parts: DataFrame) -> DataFrame:
+    """Sum ``user_locations`` of several parts; pairs without rows vanish."""
+    sums = [F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in parts.columns if c not in ("User_ID", "Location")]
+    return parts.groupBy("User_ID", "Location").agg(*sums).where("rows > 0")
+
+
+def summarize_users(pairs: DataFrame) -> DataFrame:
+    """Per user: row count, mean amount, most frequent location and mean label, from ``user_locations``.
+
+    The most frequent location ignores nulls, counts '' as a value, breaks ties by the smallest value and
+    is null when the user has no location.
+    """
+    rank_key = F.when(F.col("Location").isNotNull(), F.struct((-F.col("rows")).alias("r"), F.col("Location")))
+    return pairs.groupBy("User_ID").agg(
+        F.sum("rows").alias("Total_Transactions"),
+        F.try_divide(F.sum("amount_sum").cast("double"), F.sum("amount_n")).alias("Avg_Transaction_Amount"),
+        F.min_by(F.col("Location"), rank_key).alias("Most_Frequent_Location"),
+        F.try_divide(F.sum("label_sum"), F.sum("label_n")).cast("double").alias("Fraud_Rate"),
     )
 
 
+def user_aggregation(clean: DataFrame) -> DataFrame:
+    """Summary per user of the clean rows (see ``summarize_users``), by way of small sums per location."""
+    return summarize_users(user_locations(clean))
+
+
 def class_balance(clean: DataFrame) -> DataFrame:
     """Rows per fraud class name, null name included when it occurs."""
     return clean.groupBy(label_name().alias("label_name")).agg(F.count(F.lit(1)).alias("n"))

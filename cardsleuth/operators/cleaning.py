@@ -44,19 +44,12 @@ def dedup_latest(
     IDs are compared exactly as written and all null IDs form one group. Rows equal in time and
     input position are copies, so the result does not depend on which copy wins.
 
-    Batch: ``row_number() == 1`` over (ID ordered by time, position descending). Spark plans it
-    with a partial ``WindowGroupLimit`` before the shuffle, so a hot key (a flood of null IDs, a
-    re-sent file) reaches the reducer as at most one row per map task, and unused columns are
-    pruned from the scan. Streaming: ``max(struct(time, position, rest))`` per ID, which the state
-    store keeps across micro-batches and which does not depend on arrival order.
+    This is ``row_number() == 1`` over (ID ordered by time, position descending). Spark plans it with a
+    partial ``WindowGroupLimit`` before the shuffle, so a hot key (a flood of null IDs, a re-sent file)
+    reaches the reducer as at most one row per map task, and unused columns are pruned from the scan.
     """
-    key_fields = [ts_col, *order_cols]
-    if not df.isStreaming:
-        w = Window.partitionBy(id_col).orderBy(*[F.col(c).desc() for c in key_fields])
-        return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
-    rest = [c for c in df.columns if c not in key_fields and c != id_col]
-    latest = df.groupBy(id_col).agg(F.max(F.struct(*key_fields, *rest)).alias("_latest"))
-    return latest.select(*[F.col(id_col) if c == id_col else F.col(f"_latest.{c}").alias(c) for c in df.columns])
+    w = Window.partitionBy(id_col).orderBy(*[F.col(c).desc() for c in (ts_col, *order_cols)])
+    return df.withColumn("_version", F.row_number().over(w)).where(F.col("_version") == 1).drop("_version")
 
 
 def coerce_numeric(df: DataFrame) -> DataFrame:

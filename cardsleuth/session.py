@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,11 +56,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "cardsleuth", *safe])
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and its Path object."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder of this run alone under the shared checkpoint root, deleted when the application ends."""
     path = f"{checkpoint_root(spark)}/cardsleuth/{name}-{uuid.uuid4().hex}"
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files, folder = file_system(spark, path)
     files.mkdirs(folder)
     files.deleteOnExit(folder)
     return path
@@ -75,3 +82,20 @@ def stored_table(df: DataFrame) -> DataFrame:
     path = new_folder(spark, "table")
     df.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``stored_table`` whose tables are deleted when the block ends, for jobs that never end."""
+    root = new_folder(spark, "passing")
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{root}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        files, folder = file_system(spark, root)
+        files.delete(folder, True)

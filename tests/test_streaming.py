@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from cardsleuth.functions.text import with_missing_as_null
 from cardsleuth.functions.numbers import parse_whole
-from cardsleuth.operators import cleaning, cells
-from cardsleuth.plans import etl
+from cardsleuth.operators import aggregates, cells, cleaning
 from cardsleuth.streaming import hourly, ingest, probes
 
 
@@ -36,24 +35,41 @@ def _sorted(rows):
     return sorted((tuple(r) for r in rows), key=repr)
 
 
-def test_ingest_equals_batch_across_restarts(spark, small_dir, scratch_dir):
+def assert_same_tables(spark, out, landed):
+    """The stored tables equal those of the batch jobs over the same rows."""
+    raw = with_missing_as_null(landed)
+    typed = cleaning.prepare(raw)
+    assert _sorted(ingest.current_table(spark, out, "clean").collect()) == _sorted(cleaning.clean_transactions(raw).collect())
+    assert _sorted(ingest.current_table(spark, out, "rejects").collect()) == _sorted(cleaning.reject_rows(typed).collect())
+    users = aggregates.user_aggregation(cleaning.normalize_text(cleaning.accepted_rows(typed)))
+    rounded = lambda df: _sorted((r.User_ID, r.Total_Transactions, round(r.Avg_Transaction_Amount, 9), r.Most_Frequent_Location, r.Fraud_Rate) for r in df.collect())
+    assert rounded(ingest.current_table(spark, out, "users")) == rounded(users)
+
+
+def test_stored_tables_equal_batch_after_every_batch(spark, small_dir, scratch_dir):
     table = pq.read_table(f"{small_dir}/card_txn.parquet")
     # Reverse-order files: later arrivals land first, re-sent versions arrive before originals.
     files = _land(table, f"{scratch_dir}/landing", 4, interleave=True)
-    staged = f"{scratch_dir}/staged"
+    staged, out = f"{scratch_dir}/staged", f"{scratch_dir}/out"
     os.makedirs(staged)
-    out = f"{scratch_dir}/out"
-    for name in reversed(files[2:]):
-        os.link(name, f"{staged}/{os.path.basename(name)}")
-    stream = ingest.landed_stream(spark, staged, max_files=1)
-    ingest.run_to_end(ingest.start_clean_ingest(stream, out))
-    for name in reversed(files[:2]):
-        os.link(name, f"{staged}/{os.path.basename(name)}")
+    for i, name in enumerate([*reversed(files), files[1]]):  # one file is delivered again
+        os.link(name, f"{staged}/drop-{i}.parquet")
+        ingest.run_to_end(ingest.start_clean_ingest(ingest.landed_stream(spark, staged, max_files=1), out, buckets=5))
+        if i != 1:
+            assert_same_tables(spark, out, spark.read.parquet(staged))
+
+
+def test_batch_that_was_merged_before_a_stop_counts_once(spark, small_dir, scratch_dir):
+    staged, out = f"{scratch_dir}/landing", f"{scratch_dir}/out"
+    _land(pq.read_table(f"{small_dir}/card_txn.parquet"), staged, 3)
+    ingest.run_to_end(ingest.start_clean_ingest(ingest.landed_stream(spark, staged, max_files=1), out, buckets=3))
+    # As after a stop between the tables' update and the stream's own record of the last batch.
+    os.remove(f"{out}/checkpoint/commits/2")
+    os.remove(f"{out}/checkpoint/commits/.2.crc")
     ingest.run_to_end(ingest.start_clean_ingest(ingest.landed_stream(spark, staged, max_files=1), out))
-    tables = ingest.current_tables(spark, out)
-    assert _sorted(tables["clean"].collect()) == _sorted(etl.clean_transactions(spark, small_dir).collect())
-    assert _sorted(tables["rejects"].collect()) == _sorted(etl.reject_rows(spark, small_dir).collect())
-    assert _sorted(ingest.current_user_aggregation(spark, out).collect()) == _sorted(etl.user_aggregation(spark, small_dir).collect())
+    assert_same_tables(spark, out, spark.read.parquet(staged))
+    folders = {os.path.dirname(os.path.dirname(p)) for t in ("clean", "users") for p in ingest.BucketedTables(spark, out).tables[t].values()}
+    assert all(os.path.isdir(f) for f in folders)
 
 
 def test_hourly_counts_match_brute_force(spark, small_dir, scratch_dir):
