@@ -10,15 +10,16 @@ values costs a row no more than one with few. The forest is Spark ML's RandomFor
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsleuth.operators.forest import Forest, node_table, score
 from cardsleuth.operators.ranking import distinct_counts, values_at_ranks
 from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
 from cardsleuth.session import checkpoint_root, stored_table
@@ -130,54 +131,11 @@ def one_hot_features(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
     return encoder.transform(rows).select("Transaction_ID", "is_test", "features", LABEL_COLUMN)
 
 
-@dataclass
-class Forest:
-    """A random forest fitted as several Spark ML forests of equal size.
-
-    A forest's probability is the mean of its trees' leaf class distributions, so the mean of the
-    parts' probabilities equals that of one forest holding all their trees; importances are
-    averaged the same way. Fitting in parts bounds the memory of the tree-growing state.
-    """
-
-    parts: list[RandomForestClassificationModel]
-
-    @property
-    def trees(self):
-        return [t for p in self.parts for t in p.trees]
-
-    @property
-    def tree_weights(self):
-        return [w for p in self.parts for w in p.treeWeights]
-
-    def feature_importances(self) -> np.ndarray:
-        imp = np.mean([p.featureImportances.toArray() for p in self.parts], axis=0)
-        total = imp.sum()
-        return imp / total if total > 0 else imp
-
-    def fraud_probability(self, df: DataFrame, features_col: str = "fv", row_col: str = "_row") -> DataFrame:
-        """``df`` plus ``probability``: the mean P(fraud) over all parts.
-
-        ``row_col`` must identify rows of ``df`` uniquely. Parts are scored one job at a time and
-        their probabilities written to the shared checkpoint folder, so only one part's trees are
-        deployed to the executors at once; the mean per row is then one aggregation.
-        """
-        scored = []
-        for i, part in enumerate(self.parts):
-            m = part.copy()
-            m.setFeaturesCol(features_col).setProbabilityCol("_p").setRawPredictionCol("_r").setPredictionCol("_c")
-            one = m.transform(df.select(row_col, features_col)).select(row_col, vector_to_array("_p")[1].alias("_p1"))
-            scored.append(stored_table(one))
-        every = scored[0]
-        for one in scored[1:]:
-            every = every.unionByName(one)
-        mean = every.groupBy(row_col).agg(F.avg("_p1").alias("probability"))
-        return df.join(mean, row_col, "inner")
-
-
 def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: ForestParams) -> Forest:
     """Fit the class-weighted forest on encoded training rows.
 
-    The trees are grown ``params.trees_per_fit`` at a time (seeds ``seed``, ``seed + 1``, ...).
+    The trees are grown ``params.trees_per_fit`` at a time (seeds ``seed``, ``seed + 1``, ...), which bounds
+    the memory of growing them. All parts weigh the same, so together they are one forest.
     Node ids are cached per row (and checkpointed to the shared folder every 10 levels), so each
     level does not ship the growing trees to every task.
     """
@@ -193,8 +151,8 @@ def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: Fo
     data = spread(encoded_train.select(
         F.col("features").alias("fv"), F.col(LABEL_COLUMN).cast("double").alias("label"), weight.alias("w")
     )).persist(StorageLevel.MEMORY_AND_DISK)
+    spark, nodes, importances = encoded_train.sparkSession, [], []
     try:
-        parts = []
         sizes = [params.trees_per_fit] * (params.num_trees // params.trees_per_fit)
         if params.num_trees % params.trees_per_fit:
             sizes.append(params.num_trees % params.trees_per_fit)
@@ -207,21 +165,21 @@ def train_forest(encoded_train: DataFrame, weights: dict[int, float], params: Fo
                 impurity=params.impurity, maxBins=params.max_bins, seed=params.seed + i,
                 cacheNodeIds=True, checkpointInterval=10,
             )
-            parts.append(forest.fit(data))
-        return Forest(parts)
+            part = forest.fit(data)
+            nodes.append(node_table(part, spark, i * params.trees_per_fit))
+            importances.append(part.featureImportances.toArray())
+        mean = np.mean(importances, axis=0)
+        return Forest(stored_table(reduce(DataFrame.unionByName, nodes)), mean / (mean.sum() or 1))
     finally:
         data.unpersist()
 
 
-def predict(forest: Forest, encoded: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+def predict(forest: Forest, encoder: FeatureEncoder, rows: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """``keep`` columns plus P(fraud) and the prediction (1 when P > 0.5)."""
-    rows = stored_table(encoded.withColumnRenamed("features", "fv").withColumn("_row", F.monotonically_increasing_id()))
-    scored = forest.fraud_probability(rows)
-    p = F.col("probability")
-    return scored.select(*keep, p.alias("probability"), (p > 0.5).cast("int").alias("prediction"))
+    return score(forest, encoder, rows, keep).withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
 def slot_importances(forest: Forest, encoder: FeatureEncoder) -> list[tuple[str, str, float]]:
     """(slot name, source column, importance) for every encoded slot."""
-    imp = forest.feature_importances()
+    imp = forest.importances
     return [(n, s, float(imp[i]) if i < len(imp) else 0.0) for i, (n, s) in enumerate(zip(encoder.slot_names, encoder.slot_sources))]

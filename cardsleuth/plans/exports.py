@@ -24,7 +24,7 @@ def score_exports(fitted: FraudModel, clean: DataFrame) -> DataFrame:
     """Fraud probability and prediction of every clean export row, whatever its label."""
     keep = (*etl.CSV_ORDER, "Transaction_ID")
     features = clean.select(*keep, *model.feature_columns(clean))
-    return model.predict(fitted.forest, fitted.encoder.transform(features).select(*keep, "features"), keep)
+    return model.predict(fitted.forest, fitted.encoder, features, keep)
 
 
 def score_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

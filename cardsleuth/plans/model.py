@@ -9,12 +9,13 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel
+import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsleuth.operators import cleaning, metrics, model, sampling
+from cardsleuth.operators import forest as forests
 from cardsleuth.plans.etl import normalize_text, reloaded_clean
 from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
 from cardsleuth.session import new_folder, stored_table, work_dir
@@ -26,15 +27,11 @@ class FraudModel:
     rows: DataFrame  # model_features plus is_test, materialised
     encoder: model.FeatureEncoder
     weights: dict[int, float]
-    forest: model.Forest
-
-    def encoded(self) -> DataFrame:
-        return model.one_hot_features(self.rows, self.encoder)
+    forest: forests.Forest
 
     def scores(self, condition: str = "true") -> DataFrame:
-        """Scores of the rows that meet ``condition``; no others are encoded or scored."""
-        rows = self.encoded().where(condition)
-        return model.predict(self.forest, rows, keep=("Transaction_ID", "is_test", LABEL_COLUMN))
+        """Scores of the rows that meet ``condition``, in one pass over them."""
+        return model.predict(self.forest, self.encoder, self.rows.where(condition), keep=("Transaction_ID", "is_test", LABEL_COLUMN))
 
     def test_predictions(self) -> DataFrame:
         return self.scores("is_test").select("Transaction_ID", LABEL_COLUMN, "probability", "prediction")
@@ -93,8 +90,8 @@ def monthly_backtest(rows: DataFrame, params: model.ForestParams) -> DataFrame:
                 encoder = model.FeatureEncoder.fit(train)
                 weights = {r[LABEL_COLUMN]: r["weight"] for r in sampling.class_weights(train).collect()}
                 forest = model.train_forest(model.one_hot_features(train, encoder), weights, params)
-                test = model.one_hot_features(rows.where(F.col("month") == F.lit(month)), encoder)
-                auc = metrics.roc_auc(model.predict(forest, test, (LABEL_COLUMN,)), "probability").first()["auc"]
+                scored = stored_table(model.predict(forest, encoder, rows.where(F.col("month") == F.lit(month)), (LABEL_COLUMN,)))
+                auc = metrics.roc_auc(scored, "probability").first()["auc"]
             tested.append((month, n_train, n, frauds, auc))
         n_train, frauds_before = n_train + n, frauds_before + frauds
     return rows.sparkSession.createDataFrame(tested, "month date, n_train long, n_test long, frauds long, auc double")
@@ -133,15 +130,14 @@ def save_fraud_model(fitted: FraudModel, path: str) -> None:
     """Store rows, forest and encoder metadata; the metadata is written last and marks completion."""
     spark = fitted.rows.sparkSession
     store.write_table(fitted.rows, f"{path}/rows")
-    for i, part in enumerate(fitted.forest.parts):
-        part.write().overwrite().save(f"{path}/forest/part-{i:03d}")
+    store.write_table(fitted.forest.nodes, f"{path}/nodes")
     meta = {
         "vocabularies": fitted.encoder.vocabularies,
         "medians": fitted.encoder.medians,
         "slot_names": fitted.encoder.slot_names,
         "slot_sources": fitted.encoder.slot_sources,
         "weights": {str(k): v for k, v in fitted.weights.items()},
-        "parts": len(fitted.forest.parts),
+        "importances": fitted.forest.importances.tolist(),
     }
     store.write_table(spark.createDataFrame([(json.dumps(meta),)], "value string").coalesce(1), f"{path}/meta", fmt="text")
 
@@ -152,7 +148,7 @@ def load_fraud_model(spark: SparkSession, path: str) -> FraudModel | None:
         return None
     meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
     encoder = model.FeatureEncoder(meta["vocabularies"], meta["medians"], meta["slot_names"], meta["slot_sources"])
-    forest = model.Forest([RandomForestClassificationModel.load(f"{path}/forest/part-{i:03d}") for i in range(meta["parts"])])
+    forest = forests.Forest(spark.read.parquet(f"{path}/nodes"), np.array(meta["importances"]))
     weights = {int(k): v for k, v in meta["weights"].items()}
     return FraudModel(spark.read.parquet(f"{path}/rows"), encoder, weights, forest)
 
@@ -210,7 +206,7 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of the fitted forest: one row per tree (nodes, depth, weight)."""
     forest = fitted_model(spark, data_dir).forest
-    rows = [(i, t.numNodes, t.depth, float(w)) for i, (t, w) in enumerate(zip(forest.trees, forest.tree_weights))]
+    rows = [(i, nodes, depth, 1.0) for i, (nodes, depth) in enumerate(forest.tree_sizes())]
     return spark.createDataFrame(rows, "tree int, num_nodes int, depth int, weight double")
 
 
@@ -222,6 +218,23 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted_model(spark, data_dir).scores().select("Transaction_ID", "is_test", "probability", "prediction")
 
 
+def fraud_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature raised or lowered the fraud probability of every scored transaction.
+
+    ``base`` is the share of fraud that the trees start from; with all contributions it adds up to the
+    probability. ``main_reason`` is the feature that raised it most, null if none did.
+    """
+    fitted = fitted_model(spark, data_dir)
+    arrays = fitted.forest.arrays()
+    scored = forests.score(fitted.forest, fitted.encoder, fitted.rows, ("Transaction_ID",), reasons=True)
+    most = F.array_max("contributions")
+    names = F.array(*(F.lit(c) for c in forests.COLUMNS))
+    return scored.select(
+        "Transaction_ID", "probability", F.lit(float(arrays["share"][arrays["roots"]].mean())).alias("base"), "contributions",
+        F.when(most > 0, F.get(names, (F.array_position("contributions", most) - 1).cast("int"))).alias("main_reason"),
+    )
+
+
 def _risk_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = reloaded_clean(spark, data_dir)
     return clean.where(F.col(LABEL_COLUMN).isin(0, 1) & F.col("Risk_Score").isNotNull())

@@ -1,7 +1,9 @@
 import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cardsleuth.operators import metrics, model, sampling
+from cardsleuth.operators import forest, metrics, model, sampling
 from cardsleuth.schema import MODEL_CATEGORICAL, MODEL_NUMERIC
 
 
@@ -114,8 +116,8 @@ def test_encoder_keeps_every_value_apart(spark):
     got = {r.Transaction_ID: {enc.slot_names[i] for i in r.features.indices if enc.slot_sources[i] == "Location"} for r in model.one_hot_features(few, enc).collect()}
     assert got == {"0": {"Location_"}, "1": {"Location_nan"}, "2": {"Location_2"}, "77": set()}
     small = model.ForestParams(num_trees=2, trees_per_fit=2, max_depth=3, max_training_rows=200)
-    forest = model.train_forest(model.one_hot_features(wide, enc), {0: 1.0, 1: 1.0}, small)
-    assert len(forest.feature_importances()) == len(enc.slot_names)
+    grown = model.train_forest(model.one_hot_features(wide, enc), {0: 1.0, 1: 1.0}, small)
+    assert len(grown.importances) == len(enc.slot_names)
 
 
 def test_forest_importances_recover_planted_signal(spark):
@@ -125,12 +127,12 @@ def test_forest_importances_recover_planted_signal(spark):
     train = rows.where(~F.col("is_test"))
     enc = model.FeatureEncoder.fit(train)
     weights = {r["Fraud_Label"]: r["weight"] for r in sampling.class_weights(train).collect()}
-    forest = model.train_forest(model.one_hot_features(train, enc), weights, model.ForestParams(num_trees=20, max_depth=6, trees_per_fit=10))
-    imp = spark.createDataFrame(model.slot_importances(forest, enc), "feature string, source_column string, importance double")
+    grown = model.train_forest(model.one_hot_features(train, enc), weights, model.ForestParams(num_trees=20, max_depth=6, trees_per_fit=10))
+    imp = spark.createDataFrame(model.slot_importances(grown, enc), "feature string, source_column string, importance double")
     grouped = {r["source_column"]: r["importance"] for r in grouped_importances(imp).collect()}
     assert len(grouped) == 14 and abs(sum(grouped.values()) - 1) < 1e-6
     assert max(grouped, key=grouped.get) == "Failed_Transaction_Count_7d"
-    preds = model.predict(forest, model.one_hot_features(rows.where("is_test"), enc), keep=("Fraud_Label",))
+    preds = model.predict(grown, enc, rows.where("is_test"), keep=("Fraud_Label",))
     (auc,) = metrics.roc_auc(preds, "probability").collect()
     assert auc["auc"] > 0.8
 
@@ -142,8 +144,8 @@ def test_fitted_model_round_trip(spark, scratch_dir):
     train = rows.where(~F.col("is_test"))
     enc = model.FeatureEncoder.fit(train)
     weights = {r["Fraud_Label"]: r["weight"] for r in sampling.class_weights(train).collect()}
-    forest = model.train_forest(model.one_hot_features(train, enc), weights, model.ForestParams(num_trees=6, max_depth=4, trees_per_fit=3))
-    fitted = FraudModel(rows, enc, weights, forest)
+    grown = model.train_forest(model.one_hot_features(train, enc), weights, model.ForestParams(num_trees=6, max_depth=4, trees_per_fit=3))
+    fitted = FraudModel(rows, enc, weights, grown)
     assert load_fraud_model(spark, f"{scratch_dir}/m") is None
     save_fraud_model(fitted, f"{scratch_dir}/m")
     back = load_fraud_model(spark, f"{scratch_dir}/m")
@@ -153,21 +155,23 @@ def test_fitted_model_round_trip(spark, scratch_dir):
     assert a == b
 
 
-def test_parted_forest_probability_is_mean_of_parts(spark):
-    from pyspark.ml.functions import vector_to_array
-
-    rows = sampling.stratified_split(model_rows(spark, 300, seed=5))
-    train = rows.where(~F.col("is_test"))
-    enc = model.FeatureEncoder.fit(train)
-    weights = {r["Fraud_Label"]: r["weight"] for r in sampling.class_weights(train).collect()}
-    forest = model.train_forest(model.one_hot_features(train, enc), weights, model.ForestParams(num_trees=6, max_depth=5, trees_per_fit=3))
-    assert len(forest.parts) == 2 and len(forest.trees) == 6
-    encoded = model.one_hot_features(rows, enc)
-    got = {r["Transaction_ID"]: r["probability"] for r in model.predict(forest, encoded, keep=("Transaction_ID",)).collect()}
-    vec = encoded.withColumnRenamed("features", "fv")
-    per_part = []
-    for part in forest.parts:
-        scored = part.copy().setFeaturesCol("fv").transform(vec)
-        per_part.append({r["Transaction_ID"]: r["p"] for r in scored.select("Transaction_ID", vector_to_array("probability")[1].alias("p")).collect()})
-    for tx, p in got.items():
-        assert abs(p - (per_part[0][tx] + per_part[1][tx]) / 2) < 1e-12
+def test_flat_forest_scores_like_spark(spark):
+    """Same probabilities as the fitted Spark ML forest, and contributions that add up to them."""
+    rows = model_rows(spark, 500, seed=5).withColumn("is_test", F.lit(False))
+    enc = model.FeatureEncoder.fit(rows)
+    encoded = model.one_hot_features(rows, enc).withColumn("label", F.col("Fraud_Label").cast("double"))
+    fitted = [RandomForestClassifier(numTrees=5, maxDepth=7, seed=s).fit(encoded) for s in (1, 2)]
+    nodes = forest.node_table(fitted[0], spark, 0).unionByName(forest.node_table(fitted[1], spark, 5))
+    flat = forest.Forest(nodes, np.zeros(len(enc.slot_names)))
+    assert flat.tree_sizes() == [(t.numNodes, t.depth) for part in fitted for t in part.trees]
+    odd = rows.limit(3).withColumns({"Transaction_ID": F.concat(F.lit("new"), "Transaction_ID"), "Location": F.lit("unseen"), "Device_Type": F.lit(None).cast("string")})
+    every = rows.unionByName(odd)
+    got = {r.Transaction_ID: r for r in forest.score(flat, enc, every, ("Transaction_ID",), reasons=True).collect()}
+    vectors = model.one_hot_features(every, enc)
+    expected = [{r[0]: r[1] for r in part.transform(vectors).select("Transaction_ID", vector_to_array("probability")[1]).collect()} for part in fitted]
+    shares = flat.arrays()["share"][flat.arrays()["roots"]]
+    for tx, row in got.items():
+        assert abs(row.probability - (expected[0][tx] + expected[1][tx]) / 2) < 1e-12
+        assert abs(shares.mean() + sum(row.contributions) - row.probability) < 1e-9
+    assert len(got) == 503 and any(abs(r.contributions[forest.COLUMNS.index("Failed_Transaction_Count_7d")]) > 0.1 for r in got.values())
+    assert all(r.contributions[forest.COLUMNS.index("Amount_to_Balance_Ratio")] == 0 for r in got.values())  # constant, never split on

@@ -64,7 +64,7 @@ def test_evaluation_is_stored_and_training_rows_are_bounded(spark, small_dir, sc
     clean = model.reloaded_clean(spark, small_dir)
     whole = model.fit_fraud_model(clean, ForestParams(**small))
     bounded = model.fit_fraud_model(clean, ForestParams(**small, max_training_rows=200))
-    assert sum(t.numNodes for t in bounded.forest.trees) < 0.5 * sum(t.numNodes for t in whole.forest.trees)
+    assert bounded.forest.nodes.count() < 0.5 * whole.forest.nodes.count()
     model.write_evaluation(model.evaluation(whole), scratch_dir)
     read = {name: spark.read.parquet(f"{scratch_dir}/{name}") for name in os.listdir(scratch_dir)}
     assert set(read) == {"roc_auc", "confusion_matrix", "classification_report", "top_feature_importances", "grouped_feature_importances"}
