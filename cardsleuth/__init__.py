@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"
 
 # Pandas UDF kernels defined in this package travel with the task by value, so executors
 # need no separate installation of the package.

@@ -1,24 +1,26 @@
 """Batch ETL over landed tables: cleaning steps, profiles and the stored clean/reject/user tables.
 
 Every function here takes a session and the folder holding the landed Parquet tables, and
-returns a DataFrame; ``run_etl`` is the reusable core that writes the three outputs.
+returns a DataFrame; ``run_etl`` is the reusable core that stores the outputs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from cardsleuth.functions.timestamps import parse_iso_utc
 from cardsleuth.operators import aggregates, cleaning, profiling
 from cardsleuth.operators.history import user_history, version_history
 from cardsleuth.schema import LANDING_ORDER
-from cardsleuth.session import new_folder, stored_table
-from cardsleuth.sources import landed, store
+from cardsleuth.session import new_folder, stored_table, work_dir
+from cardsleuth.sources import landed, store, versions
 from cardsleuth.sources.csv_export import read_csv_lines, read_transactions_csv
 
 CSV_ORDER = ["file_name", "line_no"]
+ETL_TABLES = ("clean_transactions", "rejects", "user_aggregation", "stage_counts")
 
 
 def landed_transactions(spark: SparkSession, data_dir: str, table: str = "card_txn") -> DataFrame:
@@ -26,6 +28,26 @@ def landed_transactions(spark: SparkSession, data_dir: str, table: str = "card_t
     return landed.read_landed(spark, landed.table_path(data_dir, table))
 
 
+def landed_version(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Names the state of a landed table, for results that are built from it once."""
+    return landed.table_version(spark, landed.table_path(data_dir, table))
+
+
+def observed_versions(raw: DataFrame, order_cols: Sequence[str]) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """The stored typed table (latest versions), and the row counts of each cleaning stage gathered meanwhile."""
+    arrived, kept = Observation(), Observation()
+    time = F.col("Timestamp")
+    timed = raw.withColumn("Timestamp", parse_iso_utc(time)).observe(
+        arrived, F.count(F.lit(1)).alias("raw"), F.count_if(time.isNull()).alias("bad_timestamp")
+    )
+    typed = cleaning.dedup_latest(cleaning.coerce_numeric(timed.where(time.isNotNull())), order_cols=order_cols)
+    rejected = cleaning.reject_condition(typed)
+    stored = stored_table(typed.observe(
+        kept, F.count(F.lit(1)).alias("after_dedup"), F.count_if(rejected).alias("rejects"), F.count_if(~rejected).alias("clean")
+    ))
+    return stored, lambda: arrived.get | kept.get
+
+
 def run_etl(
     raw: DataFrame,
     output_dir: str,
@@ -33,28 +55,33 @@ def run_etl(
     fmt: str = "parquet",
     raw_id_col: str | None = None,
 ) -> DataFrame:
-    """Clean ``raw`` and write the clean, reject and per-user tables under ``output_dir``.
+    """Clean ``raw`` and store the tables ``ETL_TABLES`` under ``output_dir``. Returns the stored clean table.
 
-    The typed, deduplicated table is persisted at the fork so that the two outputs share one
-    shuffle; the per-user table is aggregated from the stored clean table. Each table is replaced
-    as a whole, so a rerun (also after a stop part-way) leaves the outputs of one complete run.
-    With ``raw_id_col`` the clean table ends with the raw Transaction_ID under that name, which the
-    graph needs. Returns the stored clean table.
+    The typed, deduplicated table is stored first, so that the outputs share one shuffle and the rows of each
+    cleaning stage are counted on the way (``stage_counts``). Every run writes a folder of its own, and all its
+    tables become current in one step: ``read_output`` never sees two runs mixed or a run that stopped
+    part-way. With ``raw_id_col`` the clean table ends with the raw Transaction_ID under that name, which the
+    graph needs.
     """
     spark = raw.sparkSession
-    typed = cleaning.prepare(raw, order_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    typed, counts = observed_versions(raw, order_cols)
     clean_plan = cleaning.finish_clean(cleaning.accepted_rows(typed), raw_id_col=raw_id_col)
-    typed_clean_schema = clean_plan.schema
-    try:
-        store.write_table(cleaning.reject_rows(typed), f"{output_dir}/rejects", fmt)
-        store.write_table(clean_plan, f"{output_dir}/clean", fmt)
-    finally:
-        typed.unpersist()
-    clean = store.read_table(spark, f"{output_dir}/clean", fmt, schema=typed_clean_schema)
-    store.write_table(aggregates.user_aggregation(clean), f"{output_dir}/users", fmt)
+    run = versions.new_run(output_dir)
+    paths = {name: f"{run}/{name}" for name in ETL_TABLES}
+    store.write_table(cleaning.reject_rows(typed), paths["rejects"], fmt)
+    store.write_table(clean_plan, paths["clean_transactions"], fmt)
+    clean = store.read_table(spark, paths["clean_transactions"], fmt, schema=clean_plan.schema)
+    store.write_table(aggregates.user_aggregation(clean), paths["user_aggregation"], fmt)
+    store.write_table(spark.createDataFrame(list(counts().items()), "stage string, n long").coalesce(1), paths["stage_counts"], fmt)
+    versions.publish_tables(spark, output_dir, paths, fmt)
     return clean
 
 
+def read_output(spark: SparkSession, output_dir: str, table: str, schema=None) -> DataFrame:
+    """One of the ``ETL_TABLES`` of the last complete run under ``output_dir``."""
+    return versions.read_current(spark, output_dir, table, schema)
+
+
 # Query functions over the landed tables ---------------------------------------------------
 
 
@@ -124,20 +151,20 @@ def reloaded_clean(spark: SparkSession, data_dir: str, raw_id_col: str | None =
 
 
 def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table of one run; every run has a folder of its own, so earlier results stay readable."""
-    return run_etl(landed_transactions(spark, data_dir), new_folder(spark, "etl_run"))
+    """Run the ETL over the landed table; its outputs last under the shared folder, one current run for each data folder."""
+    return run_etl(landed_transactions(spark, data_dir), work_dir(spark, "etl_run", data_dir))
 
 
 def etl_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_transactions(spark, data_dir)
-    return run_etl(raw, new_folder(spark, "etl_from_csv"), order_cols=CSV_ORDER)
+    return run_etl(raw, work_dir(spark, "etl_from_csv", data_dir), order_cols=CSV_ORDER)
 
 
 def read_clean_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ETL, then reload its stored clean table."""
     out = new_folder(spark, "etl_run")
     run_etl(landed_transactions(spark, data_dir), out)
-    return store.read_clean_table(spark, f"{out}/clean")
+    return store.reload_clean(read_output(spark, out, "clean_transactions"))
 
 
 # Profiles -----------------------------------------------------------------------------------

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cardsleuth.operators import cells, embeddings, graph, similarity
 from cardsleuth.plans.etl import reloaded_clean
-from cardsleuth.session import new_folder, stored_table, work_dir
-from cardsleuth.sources import landed, store
+from cardsleuth.session import stored_table, work_dir
+from cardsleuth.sources import landed, store, versions
 
 
 def export_embeddings_to(clean: DataFrame, path: str) -> DataFrame:
@@ -96,7 +96,11 @@ def transaction_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_embeddings_to(_clean(spark, data_dir), new_folder(spark, "export_embeddings"))
+    location = work_dir(spark, "export_embeddings", data_dir)
+    path = versions.new_run(location)
+    export = export_embeddings_to(_clean(spark, data_dir), path)
+    versions.publish_tables(spark, location, {"export": path})
+    return export
 
 
 def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsleuth import __version__
 from cardsleuth.operators import cleaning, metrics, model, sampling
 from cardsleuth.operators import forest as forests
 from cardsleuth.plans.etl import normalize_text, reloaded_clean
 from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
-from cardsleuth.session import new_folder, stored_table, work_dir
-from cardsleuth.sources import landed, store
+from cardsleuth.session import stored_table, work_dir
+from cardsleuth.sources import landed, store, versions
 
 
 @dataclass
@@ -98,9 +99,17 @@ def monthly_backtest(rows: DataFrame, params: model.ForestParams) -> DataFrame:
 
 
 def write_evaluation(evaluated: dict[str, DataFrame], out_dir: str) -> None:
-    """Store every table of an evaluation under its name, for the run's report."""
+    """Store every table of an evaluation under its name and make them the current report of ``out_dir``."""
+    run = versions.new_run(out_dir)
     for name, df in evaluated.items():
-        store.write_table(df.coalesce(1), f"{out_dir}/{name}")
+        store.write_table(df.coalesce(1), f"{run}/{name}")
+    spark = next(iter(evaluated.values())).sparkSession
+    versions.publish_tables(spark, out_dir, {name: f"{run}/{name}" for name in evaluated})
+
+
+def read_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The metrics of the current report."""
+    return metric_table({name: versions.read_current(spark, out_dir, name) for name in ("roc_auc", "classification_report")})
 
 
 def top_importances(imp: DataFrame, n: int = 20) -> DataFrame:
@@ -161,11 +170,11 @@ _FITTED: dict[tuple, FraudModel] = {}
 def fitted_model(spark: SparkSession, data_dir: str, params: model.ForestParams | None = None) -> FraudModel:
     """Fit once per data folder and settings; later calls (also from other processes) reuse it.
 
-    The fitted model is stored under the shared folder, keyed by the settings and the input's
-    size and modification time.
+    The fitted model is stored under the shared folder, keyed by the settings, the library's version and the
+    input's size and modification time.
     """
     params = params or model.ForestParams()
-    settings = "-".join(f"{v}" for v in vars(params).values())
+    settings = "-".join(f"{v}" for v in (__version__, *vars(params).values()))
     key = (spark.sparkContext.applicationId, data_dir, settings, landed.table_version(spark, landed.table_path(data_dir, "card_txn")))
     if key in _FITTED:
         return _FITTED[key]
@@ -265,10 +274,15 @@ def grouped_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def fraud_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out metrics; the confusion matrix, class report and importances are stored beside them."""
-    out = new_folder(spark, "fraud_model_run")
+    """Hold-out metrics; the confusion matrix, class report and importances last beside them (``model_report``)."""
+    out = work_dir(spark, "fraud_model_run", data_dir)
     write_evaluation(evaluation(fitted_model(spark, data_dir)), out)
-    return metric_table({name: spark.read.parquet(f"{out}/{name}") for name in ("roc_auc", "classification_report")})
+    return read_metrics(spark, out)
+
+
+def model_report(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of the last ``fraud_model_run`` over the data folder, such as ``confusion_matrix``."""
+    return versions.read_current(spark, work_dir(spark, "fraud_model_run", data_dir), table)
 
 
 def fraud_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,9 @@ def read_transactions_csv(
     missing-value token become null; other values are kept exactly as written. Files may order
     their columns differently: each file's fields are mapped by its own header. The output has
     the header columns (first layout's order, then new names) plus the file name and line number.
+
+    Most files share one header, so records are joined only with the files that have another one: mostly none
+    or few, which Spark broadcasts. A file without a line 1 is read by the header that most files have.
     """
     commas = F.length(line_col) - F.length(F.replace(F.col(line_col), F.lit(","), F.lit("")))
     headers = lines.where(F.col(line_no_col) == 1)
@@ -47,7 +50,16 @@ def read_transactions_csv(
     named = headers.select(file_col, line_col, fields.alias("_names"))
     places = named.select(line_col, F.posexplode("_names").alias("_at", "_name")).where(F.col("_name").isNotNull())
     first = places.groupBy("_name").agg(F.min(F.struct(line_col, "_at")).alias("_first")).orderBy("_first").collect()
-    records = lines.where(F.col(line_no_col) > 1).join(named.select(file_col, "_names"), file_col)
+    usual = named.groupBy("_names").count().orderBy(F.desc("count"), "_names").first()
+    records = lines.where(F.col(line_no_col) > 1)
+    if usual is None:
+        return records.select(file_col, line_no_col).limit(0)
+    usual_names = F.array(*(F.lit(name) for name in usual["_names"]))
+    unusual = named.where(~F.col("_names").eqNullSafe(usual_names)).select(file_col, F.col("_names").alias("_own"))
+    if not unusual.isEmpty():
+        records = records.join(unusual, file_col, "left").withColumn("_names", F.coalesce("_own", usual_names))
+    else:
+        records = records.withColumn("_names", usual_names)
     values = records.select(file_col, line_no_col, "_names", fields.alias("_values"))
     value = lambda name: F.get("_values", F.array_position("_names", F.lit(name)).cast("int") - 1)
     return values.select(*(null_if_missing(value(r["_name"])).alias(r["_name"]) for r in first), file_col, line_no_col)

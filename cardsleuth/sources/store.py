@@ -15,6 +15,8 @@ CSV_WRITE_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "multiLine": "true",  # a quoted value may hold line breaks
 }
 
 

@@ -2,15 +2,18 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from cardsleuth.functions.timestamps import parse_iso_utc
+from cardsleuth.operators import cleaning
 from cardsleuth.operators.cleaning import order_columns
 from cardsleuth.operators.graph import RAW_ID, graph_transactions
 from cardsleuth.operators.model import ForestParams
-from cardsleuth.plans import graph, model, run
+from cardsleuth.plans import etl, graph, model, run
 from cardsleuth.plans.etl import etl_run, landed_transactions
 from cardsleuth.session import work_dir
+from cardsleuth.sources import versions
 
 
 def _stored(folder: str) -> set[str]:
@@ -54,6 +57,46 @@ def test_the_whole_run_stores_the_same_graph(spark, small_dir, scratch_dir):
     assert stored.exceptAll(expected).isEmpty() and stored.count() == expected.count() > 0
 
 
+def test_csv_files_through_every_stage(spark, small_dir, scratch_dir):
+    """The tables written as CSV read back as they were, and the reports of every stage are stored."""
+    raw = etl.read_transactions(spark, small_dir)
+    odd = raw.withColumn("Merchant_Category", F.when(F.col("line_no") % 2 == 0, F.lit(' a,"b"\nÉ\t ')).otherwise(F.col("Merchant_Category")))  # made up
+    few = ForestParams(num_trees=2, trees_per_fit=2, max_depth=3)
+    rows = run.run_all(odd, scratch_dir, forest=few, order_cols=etl.CSV_ORDER, fmt="csv").collect()
+    n = {(r.stage, r.measure): r.n for r in rows}
+    assert n["etl", "raw"] == raw.count() and n["etl", "after_dedup"] == n["etl", "rejects"] + n["etl", "clean"] > 0
+    assert n["graph", "report"] > 5 and {r.stage for r in rows} == {"etl", "graph", "explore", "model"}
+    rejects = cleaning.reject_rows(cleaning.prepare(odd, etl.CSV_ORDER))
+    stored = etl.read_output(spark, f"{scratch_dir}/etl", "rejects", rejects.schema)
+    blank_as_null = lambda df: df.withColumns({c: F.nullif(c, F.lit("")) for c, t in df.dtypes if t == "string"})
+    assert blank_as_null(stored).exceptAll(blank_as_null(rejects)).isEmpty() and stored.count() == n["etl", "rejects"]
+
+
+def test_other_stages_run_without_the_graph(spark, small_dir, scratch_dir, monkeypatch):
+    def fail(*_):
+        raise OSError("no space for the graph")
+
+    monkeypatch.setattr(run, "graph_stage", fail)
+    few = ForestParams(num_trees=2, trees_per_fit=2, max_depth=3)
+    assert {r.stage for r in run.run_all(landed_transactions(spark, small_dir), scratch_dir, forest=few).collect()} == {"etl", "explore", "model"}
+
+
+def test_a_run_that_stops_changes_nothing(spark, small_dir, scratch_dir, monkeypatch):
+    raw = landed_transactions(spark, small_dir)
+    etl.run_etl(raw, scratch_dir)
+    before = {t: etl.read_output(spark, scratch_dir, t).count() for t in etl.ETL_TABLES}
+
+    def fail(*_):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(etl.aggregates, "user_aggregation", fail)
+    with pytest.raises(OSError):
+        etl.run_etl(raw.limit(10), scratch_dir)
+    assert {t: etl.read_output(spark, scratch_dir, t).count() for t in etl.ETL_TABLES} == before
+    stages = {r.stage: r.n for r in etl.read_output(spark, scratch_dir, "stage_counts").collect()}
+    assert stages == {r.stage: r.n for r in etl.stage_row_counts(spark, small_dir).collect()}
+
+
 def test_earlier_results_stay_readable(spark, small_dir):
     first = etl_run(spark, small_dir)
     assert etl_run(spark, small_dir).count() == first.count() > 0
@@ -65,8 +108,11 @@ def test_evaluation_is_stored_and_training_rows_are_bounded(spark, small_dir, sc
     whole = model.fit_fraud_model(clean, ForestParams(**small))
     bounded = model.fit_fraud_model(clean, ForestParams(**small, max_training_rows=200))
     assert bounded.forest.nodes.count() < 0.5 * whole.forest.nodes.count()
-    model.write_evaluation(model.evaluation(whole), scratch_dir)
-    read = {name: spark.read.parquet(f"{scratch_dir}/{name}") for name in os.listdir(scratch_dir)}
+    for _ in range(2):  # the second report replaces the first
+        model.write_evaluation(model.evaluation(whole), scratch_dir)
+    number, content = versions.current(spark, scratch_dir)
+    assert number == 1
+    read = {name: versions.read_current(spark, scratch_dir, name) for name in content["tables"]}
     assert set(read) == {"roc_auc", "confusion_matrix", "classification_report", "top_feature_importances", "grouped_feature_importances"}
     tested = whole.rows.where("is_test").count()
     assert read["confusion_matrix"].agg(F.sum(read["confusion_matrix"].columns[-1])).first()[0] == tested

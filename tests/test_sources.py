@@ -1,6 +1,6 @@
 from cardsleuth.plans import etl
 from cardsleuth.sources.csv_export import read_transactions_csv
-from cardsleuth.sources.store import stored_nonempty, write_table
+from cardsleuth.sources.store import write_table
 from tests.helpers import landed
 
 
@@ -39,11 +39,11 @@ def test_etl_run_outputs_and_rerun(spark, small_dir, scratch_dir):
     n = first.count()
     again = etl.run_etl(raw, scratch_dir)
     assert again.count() == n == etl.clean_transactions(spark, small_dir).count()
-    rejects = spark.read.parquet(f"{scratch_dir}/rejects").count()
+    rejects = etl.read_output(spark, scratch_dir, "rejects").count()
     assert rejects == etl.reject_rows(spark, small_dir).count()
-    users = spark.read.parquet(f"{scratch_dir}/users")
+    users = etl.read_output(spark, scratch_dir, "user_aggregation")
     assert users.groupBy().sum("Total_Transactions").first()[0] == n
-    assert stored_nonempty(spark, f"{scratch_dir}/clean")
+    assert etl.read_output(spark, scratch_dir, "clean_transactions").count() == n
 
 
 def test_csv_output_keeps_text(spark, scratch_dir):
