@@ -72,19 +72,23 @@ class Forest:
         return list(zip(sizes.tolist(), depths.tolist()))
 
 
-def compact(forest: Forest, slot_sources: list[str], vocabularies: dict[str, list]) -> tuple[dict, dict]:
+def compact(forest: Forest, encoder) -> tuple[dict, dict]:
     """Nodes that test a column instead of a slot, and the values of each text column that some node asks for."""
     a = dict(forest.arrays())
-    slot = a.pop("slot")
-    place = np.array([COLUMNS.index(c) for c in slot_sources])
-    first = {c: slot_sources.index(c) for c in MODEL_CATEGORICAL if c in slot_sources}
-    column = np.where(slot >= 0, place[slot], -1).astype(np.int8)
-    threshold, asked = a["threshold"].copy(), {}
-    for i, c in enumerate(MODEL_CATEGORICAL):
-        own = column == i
-        used, codes = np.unique(slot[own], return_inverse=True)
-        threshold[own] = codes
-        asked[c] = pa.array([vocabularies[c][s - first[c]] for s in used.tolist()], pa.string())
+    slot, starts = a.pop("slot"), np.array(list(encoder.starts().values()))
+    # The last column that starts at or before a slot holds it; columns without values hold none.
+    column = np.where(slot >= 0, np.searchsorted(starts[: len(COLUMNS)], slot, side="right") - 1, -1).astype(np.int8)
+    is_text = (column >= 0) & (column < len(MODEL_CATEGORICAL))
+    used, codes = np.unique(slot[is_text], return_inverse=True)
+    threshold = a["threshold"].copy()
+    threshold[is_text] = codes
+    spark = encoder.slots.sparkSession
+    wanted = spark.createDataFrame([(int(s), i) for i, s in enumerate(used)], "slot long, code long")
+    asked = {c: ([], []) for c in MODEL_CATEGORICAL}
+    for r in encoder.slots.join(wanted, "slot").collect():
+        asked[r["source_column"]][0].append(r["value"])
+        asked[r["source_column"]][1].append(r["code"])
+    asked = {c: (pa.array(values, pa.string()), np.array([*codes, -1])) for c, (values, codes) in asked.items()}
     return a | {"column": column, "threshold": threshold}, asked
 
 
@@ -111,7 +115,7 @@ def score(forest: Forest, encoder, rows: DataFrame, keep: tuple[str, ...], reaso
     ``rows`` has the 14 feature columns. Text that no training row had counts as no value of its column,
     and a missing number as the training median.
     """
-    trees, asked = compact(forest, encoder.slot_sources, encoder.vocabularies)
+    trees, asked = compact(forest, encoder)
     shared = rows.sparkSession.sparkContext.broadcast((trees, asked))
     medians = {c: encoder.medians[c] or 0.0 for c in MODEL_NUMERIC}
 
@@ -119,7 +123,7 @@ def score(forest: Forest, encoder, rows: DataFrame, keep: tuple[str, ...], reaso
         trees, asked = shared.value
         step = max(1, STATES // len(trees["roots"]))
         for batch in batches:
-            coded = [pc.index_in(batch[f"_{c}"], asked[c]).fill_null(-1).to_numpy(zero_copy_only=False) for c in MODEL_CATEGORICAL]
+            coded = [codes[pc.index_in(batch[f"_{c}"], values).fill_null(-1).to_numpy(zero_copy_only=False)] for c, (values, codes) in asked.items()]
             numbers = [batch[f"_{c}"].fill_null(medians[c]).to_numpy(zero_copy_only=False) for c in MODEL_NUMERIC]
             values = np.stack([*coded, *numbers], axis=1).astype(float)
             found = [follow(trees, values[i : i + step], reasons) for i in range(0, len(values), step)]

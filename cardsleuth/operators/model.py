@@ -2,25 +2,25 @@
 
 Encoding is learned from training rows only: per categorical feature the sorted distinct values
 (null is a category, sorted last), and per numeric feature the exact training median used to
-fill nulls. Those are model metadata (vocabularies and nine numbers) and are collected. Rows are
-encoded as sparse vectors with Spark ML's indexer, encoder and assembler, so a feature with very many
-values costs a row no more than one with few. The forest is Spark ML's RandomForestClassifier.
+fill nulls. The values are numbered in Spark and stay a table. Rows are encoded as sparse vectors with
+Spark ML's encoder and assembler, so a feature with very many values costs a row no more than one with
+few. The forest is Spark ML's RandomForestClassifier.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsleuth.operators.forest import Forest, node_table, score
-from cardsleuth.operators.ranking import distinct_counts, values_at_ranks
+from cardsleuth.operators.ranking import distinct_counts, values_at_ranks, with_places
 from cardsleuth.schema import LABEL_COLUMN, MODEL_CATEGORICAL, MODEL_NUMERIC
 from cardsleuth.session import checkpoint_root, stored_table
 from cardsleuth.sources.landed import spread
@@ -61,51 +61,54 @@ def model_features(clean: DataFrame, *more: str) -> DataFrame:
 
 @dataclass
 class FeatureEncoder:
-    """Indicator slots per categorical vocabulary, then the numeric features with nulls filled."""
+    """One indicator slot per value of the text columns, then the numeric features with nulls filled.
 
-    vocabularies: dict[str, list]
+    ``slots`` (source_column, value, slot) numbers the values of each column in order, null last. It is a stored
+    table that rows are joined with, so a column may have any number of values; Spark broadcasts it while it
+    is small. ``sizes`` counts the values of each column.
+    """
+
+    slots: DataFrame
+    sizes: dict[str, int]
     medians: dict[str, float | None]
-    slot_names: list[str] = field(default_factory=list)
-    slot_sources: list[str] = field(default_factory=list)
 
     @classmethod
     def fit(cls, train: DataFrame) -> "FeatureEncoder":
-        pairs = train.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in MODEL_CATEGORICAL])).alias("p")
-        ).select("p.k", "p.v").distinct()
-        vocab = {c: [] for c in MODEL_CATEGORICAL}
-        for r in pairs.toLocalIterator():
-            vocab[r["k"]].append(r["v"])
-        for c in vocab:
-            vocab[c] = sorted(v for v in vocab[c] if v is not None) + ([None] if None in vocab[c] else [])
-        medians = training_medians(train)
-        enc = cls(vocab, medians)
-        for c in MODEL_CATEGORICAL:
-            enc.slot_names += [f"{c}_{NULL_NAME if v is None else v}" for v in vocab[c]]
-            enc.slot_sources += [c] * len(vocab[c])
-        enc.slot_names += list(MODEL_NUMERIC)
-        enc.slot_sources += list(MODEL_NUMERIC)
-        return enc
+        values = train.select(
+            F.explode(F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).alias("value")) for i, c in enumerate(MODEL_CATEGORICAL)])).alias("p")
+        ).select("p.*").distinct()
+        placed = with_places(values, [F.asc("column"), F.asc_nulls_last("value")], "slot")
+        names = F.array(*(F.lit(c) for c in MODEL_CATEGORICAL))
+        slots = placed.select(F.get(names, F.col("column")).alias("source_column"), "value", "slot")
+        found = {r["source_column"]: r["count"] for r in slots.groupBy("source_column").count().collect()}
+        return cls(slots, {c: found.get(c, 0) for c in MODEL_CATEGORICAL}, training_medians(train))
+
+    def starts(self) -> dict[str, int]:
+        """The first slot of every feature column."""
+        widths = [*self.sizes.values(), *[1] * len(MODEL_NUMERIC)]
+        return dict(zip([*self.sizes, *MODEL_NUMERIC], [0, *np.cumsum(widths).tolist()]))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """``rows`` plus the sparse vector ``features``.
 
         A value unseen in training has no indicator. A null number without a training median is 0.
         """
-        known = [c for c in MODEL_CATEGORICAL if self.vocabularies[c]]
+        known, starts = [c for c in MODEL_CATEGORICAL if self.sizes[c]], self.starts()
         index, slots = [f"_index_{c}" for c in known], [f"_slots_{c}" for c in known]
         # A mark before each value keeps it apart from the word that stands for null.
-        marked = {f"_value_{c}": F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("null")) for c in known}
+        marked = lambda value: F.coalesce(F.concat(F.lit("="), value), F.lit("null"))
         numbers = {f"_number_{c}": F.coalesce(F.col(c), F.lit(self.medians[c]), F.lit(0.0)) for c in MODEL_NUMERIC}
-        out = rows.withColumns(marked | numbers)
+        out = rows.withColumns({f"_value_{c}": marked(F.col(c)) for c in known} | numbers)
         for c, i in zip(known, index):
-            labels = ["null" if v is None else f"={v}" for v in self.vocabularies[c]]
+            own = self.slots.where(F.col("source_column") == c).select(marked(F.col("value")).alias(f"_value_{c}"), (F.col("slot") - starts[c]).alias("_at"))
             # Unseen values share one more index, the last, which the encoder drops.
-            out = StringIndexerModel.from_labels(labels, f"_value_{c}", i, handleInvalid="keep").transform(out)
+            size = {"ml_attr": {"type": "nominal", "num_vals": self.sizes[c] + 1}}
+            place = F.coalesce("_at", F.lit(self.sizes[c])).cast("double")
+            out = out.join(own, f"_value_{c}", "left").withColumn(i, place.alias(i, metadata=size)).drop("_at")
         if known:
             out = OneHotEncoder(inputCols=index, outputCols=slots, dropLast=True).fit(out).transform(out)
         out = VectorAssembler(inputCols=[*slots, *numbers], outputCol="_features").transform(out)
-        # Without the slots' names, which would be repeated in every stored file.
+        # Without the slots' attributes, which would be repeated in every stored file.
         return out.select(*rows.columns, F.col("_features").alias("features", metadata={}))
 
 
@@ -179,7 +182,13 @@ def predict(forest: Forest, encoder: FeatureEncoder, rows: DataFrame, keep: tupl
     return score(forest, encoder, rows, keep).withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
-def slot_importances(forest: Forest, encoder: FeatureEncoder) -> list[tuple[str, str, float]]:
-    """(slot name, source column, importance) for every encoded slot."""
-    imp = forest.importances
-    return [(n, s, float(imp[i]) if i < len(imp) else 0.0) for i, (n, s) in enumerate(zip(encoder.slot_names, encoder.slot_sources))]
+def slot_importances(forest: Forest, encoder: FeatureEncoder) -> DataFrame:
+    """(feature, source_column, importance) for every encoded slot."""
+    spark = encoder.slots.sparkSession
+    starts = encoder.starts()
+    numbers = spark.createDataFrame([(c, starts[c]) for c in MODEL_NUMERIC], "feature string, slot long")
+    named = encoder.slots.select(F.concat_ws("_", "source_column", F.coalesce("value", F.lit(NULL_NAME))).alias("feature"), "source_column", "slot")
+    named = named.unionByName(numbers.withColumn("source_column", F.col("feature")))
+    used = np.flatnonzero(forest.importances)
+    known = spark.createDataFrame([(int(i), float(forest.importances[i])) for i in used], "slot long, importance double")
+    return named.join(known, "slot", "left").select("feature", "source_column", F.coalesce("importance", F.lit(0.0)).alias("importance"))

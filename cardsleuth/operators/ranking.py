@@ -14,9 +14,11 @@ import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsleuth.session import stored_table
+
 # Target number of distinct values per bucket; a bucket is ranked by one task.
 ROWS_PER_BUCKET = 2_000_000
 
@@ -107,3 +109,19 @@ def values_at_ranks(counts: DataFrame, ranks: Mapping[object, Sequence[int]]) ->
             if row["cum"] - row["c"] <= r - start < row["cum"]:
                 result[row["g"]][r] = row["v"]
     return result
+
+
+def with_places(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """``df`` plus each row's place in the given order, from 0, without bringing the rows together.
+
+    Rows are dealt to ranges and sorted there; only the size of each range is collected.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = stored_table(ranged.withColumn("_at", F.monotonically_increasing_id()))
+    part, at = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    sizes = stored.groupBy(part.alias("part")).count().orderBy("part").collect()
+    starts, total = {}, 0
+    for r in sizes:
+        starts[r["part"]], total = total, total + r["count"]
+    start = F.create_map(*(F.lit(x) for pair in starts.items() for x in pair))[part] if starts else F.lit(0)
+    return stored.withColumn(name, (start + at).cast("long")).drop("_at")

@@ -38,8 +38,7 @@ class FraudModel:
         return self.scores("is_test").select("Transaction_ID", LABEL_COLUMN, "probability", "prediction")
 
     def importances(self) -> DataFrame:
-        rows = model.slot_importances(self.forest, self.encoder)
-        return self.rows.sparkSession.createDataFrame(rows, "feature string, source_column string, importance double")
+        return model.slot_importances(self.forest, self.encoder)
 
 
 def split_rows(clean: DataFrame, seed: int = 42) -> DataFrame:
@@ -140,11 +139,10 @@ def save_fraud_model(fitted: FraudModel, path: str) -> None:
     spark = fitted.rows.sparkSession
     store.write_table(fitted.rows, f"{path}/rows")
     store.write_table(fitted.forest.nodes, f"{path}/nodes")
+    store.write_table(fitted.encoder.slots, f"{path}/slots")
     meta = {
-        "vocabularies": fitted.encoder.vocabularies,
+        "sizes": fitted.encoder.sizes,
         "medians": fitted.encoder.medians,
-        "slot_names": fitted.encoder.slot_names,
-        "slot_sources": fitted.encoder.slot_sources,
         "weights": {str(k): v for k, v in fitted.weights.items()},
         "importances": fitted.forest.importances.tolist(),
     }
@@ -156,7 +154,7 @@ def load_fraud_model(spark: SparkSession, path: str) -> FraudModel | None:
     if not store.path_exists(spark, f"{path}/meta/_SUCCESS"):
         return None
     meta = json.loads(spark.read.text(f"{path}/meta").first()["value"])
-    encoder = model.FeatureEncoder(meta["vocabularies"], meta["medians"], meta["slot_names"], meta["slot_sources"])
+    encoder = model.FeatureEncoder(spark.read.parquet(f"{path}/slots"), meta["sizes"], meta["medians"])
     forest = forests.Forest(spark.read.parquet(f"{path}/nodes"), np.array(meta["importances"]))
     weights = {int(k): v for k, v in meta["weights"].items()}
     return FraudModel(spark.read.parquet(f"{path}/rows"), encoder, weights, forest)

@@ -87,16 +87,23 @@ def model_rows(spark, n=400, seed=0):
     return spark.createDataFrame(rows, schema)
 
 
+def slots_of(enc):
+    """(source column, value) of every text slot, in the order of the slots."""
+    found = sorted((r.slot, r.source_column, r.value) for r in enc.slots.collect())
+    assert [slot for slot, _, _ in found] == list(range(len(found)))
+    return [(c, value) for _, c, value in found]
+
+
 def test_encoder_vocabulary_and_unseen(spark):
     rows = model_rows(spark)
     train = rows.where(F.col("Location") != "y")
     enc = model.FeatureEncoder.fit(train.withColumn("is_test", F.lit(False)))
-    assert enc.vocabularies["Location"] == ["x"]
+    assert [v for c, v in slots_of(enc) if c == "Location"] == ["x"]
     test = rows.where(F.col("Location").isNull() | (F.col("Location") == "y")).withColumn("is_test", F.lit(True))
     feats = [r["features"] for r in model.one_hot_features(test, enc).collect()]
-    idx = enc.slot_names.index("Location_x")
+    idx = slots_of(enc).index(("Location", "x"))
     assert all(f[idx] == 0.0 for f in feats)
-    assert len({len(f) for f in feats}) == 1 and len(feats[0]) == len(enc.slot_names)
+    assert len({len(f) for f in feats}) == 1 and len(feats[0]) == len(slots_of(enc)) + len(MODEL_NUMERIC)
     med = enc.medians["Transaction_Distance"]
     vals = sorted(r["Transaction_Distance"] for r in train.collect() if r["Transaction_Distance"] is not None)
     assert abs(med - float(np.median(vals))) < 1e-12
@@ -111,13 +118,15 @@ def test_encoder_keeps_every_value_apart(spark):
         *((F.col("id") % 5).cast("double").alias(c) for c in MODEL_NUMERIC), (F.col("id") % 5 == 4).cast("int").alias("Fraud_Label"),
     )
     enc = model.FeatureEncoder.fit(wide)
-    assert len(enc.vocabularies["Location"]) == 100_003 and enc.vocabularies["Location"][-1] is None
+    slots = slots_of(enc)
+    locations = [v for c, v in slots if c == "Location"]
+    assert len(locations) == 100_003 and locations[-1] is None and locations[:-1] == sorted(locations[:-1])
     few = wide.where("Transaction_ID in ('0', '1', '2', '77')").withColumn("Location", F.when(F.col("Location") == "77", "new").otherwise(F.col("Location")))
-    got = {r.Transaction_ID: {enc.slot_names[i] for i in r.features.indices if enc.slot_sources[i] == "Location"} for r in model.one_hot_features(few, enc).collect()}
-    assert got == {"0": {"Location_"}, "1": {"Location_nan"}, "2": {"Location_2"}, "77": set()}
+    got = {r.Transaction_ID: {slots[i][1] for i in r.features.indices if i < len(slots) and slots[i][0] == "Location"} for r in model.one_hot_features(few, enc).collect()}
+    assert got == {"0": {""}, "1": {None}, "2": {"2"}, "77": set()}
     small = model.ForestParams(num_trees=2, trees_per_fit=2, max_depth=3, max_training_rows=200)
     grown = model.train_forest(model.one_hot_features(wide, enc), {0: 1.0, 1: 1.0}, small)
-    assert len(grown.importances) == len(enc.slot_names)
+    assert len(grown.importances) == len(slots) + len(MODEL_NUMERIC)
 
 
 def test_forest_importances_recover_planted_signal(spark):
@@ -128,7 +137,7 @@ def test_forest_importances_recover_planted_signal(spark):
     enc = model.FeatureEncoder.fit(train)
     weights = {r["Fraud_Label"]: r["weight"] for r in sampling.class_weights(train).collect()}
     grown = model.train_forest(model.one_hot_features(train, enc), weights, model.ForestParams(num_trees=20, max_depth=6, trees_per_fit=10))
-    imp = spark.createDataFrame(model.slot_importances(grown, enc), "feature string, source_column string, importance double")
+    imp = model.slot_importances(grown, enc)
     grouped = {r["source_column"]: r["importance"] for r in grouped_importances(imp).collect()}
     assert len(grouped) == 14 and abs(sum(grouped.values()) - 1) < 1e-6
     assert max(grouped, key=grouped.get) == "Failed_Transaction_Count_7d"
@@ -149,7 +158,7 @@ def test_fitted_model_round_trip(spark, scratch_dir):
     assert load_fraud_model(spark, f"{scratch_dir}/m") is None
     save_fraud_model(fitted, f"{scratch_dir}/m")
     back = load_fraud_model(spark, f"{scratch_dir}/m")
-    assert back.encoder.slot_names == enc.slot_names and back.weights == weights
+    assert slots_of(back.encoder) == slots_of(enc) and back.weights == weights
     a = sorted(map(tuple, fitted.scores().collect()))
     b = sorted(map(tuple, back.scores().collect()))
     assert a == b
@@ -162,7 +171,7 @@ def test_flat_forest_scores_like_spark(spark):
     encoded = model.one_hot_features(rows, enc).withColumn("label", F.col("Fraud_Label").cast("double"))
     fitted = [RandomForestClassifier(numTrees=5, maxDepth=7, seed=s).fit(encoded) for s in (1, 2)]
     nodes = forest.node_table(fitted[0], spark, 0).unionByName(forest.node_table(fitted[1], spark, 5))
-    flat = forest.Forest(nodes, np.zeros(len(enc.slot_names)))
+    flat = forest.Forest(nodes, np.zeros(1))
     assert flat.tree_sizes() == [(t.numNodes, t.depth) for part in fitted for t in part.trees]
     odd = rows.limit(3).withColumns({"Transaction_ID": F.concat(F.lit("new"), "Transaction_ID"), "Location": F.lit("unseen"), "Device_Type": F.lit(None).cast("string")})
     every = rows.unionByName(odd)
