@@ -5,7 +5,8 @@ that pass the fixed base rules are summarised in mergeable quantile sketches (KL
 language and source. Sketches of one language merge into a sketch of the language, which stands in
 where a source has too few texts. A text is kept if none of its shares lies far beyond a high
 quantile of its group. Most texts have no symbols or repeats at all, so quartiles would say nothing
-of a group; its limits come from the tail. All work is DataFrame expressions.
+of a group; its limits come from the tail. Where the tail is empty too, the limit is what a few
+occurrences make up in a text of the group's median length. All work is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -21,10 +22,14 @@ NO_SPACE = r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Measure -> quantile up to which a group's shares count as normal. Texts full of symbols come in
-# numbers (spam, broken markup), so they may be a tenth of a group without setting its limit.
-NORMAL = {"symbol_share": 0.85, "dup_line_share": 0.99, "repeat_share": 0.99}
-LEAST_LIMIT = 0.01  # so that a single symbol or repeat is no fault where most texts have none
+# Share -> quantile up to which a group's shares count as normal, count and length that make up the share,
+# and the occurrences that are no fault in any text. Texts full of symbols come in numbers (spam, broken
+# markup), so they may be a tenth of a group without setting its limit.
+RULES = {
+    "symbol_share": (0.85, "n_symbols", "word_chars", 5),
+    "dup_line_share": (0.99, "n_dup_lines", "n_lines", 1),
+    "repeat_share": (0.99, "n_repeat_words", "n_words", 6),
+}
 SKETCH_SIZE = 1000  # ranks are right to about 0.3 %, which a quantile of 0.99 needs
 MIN_TEXTS = 100  # texts that a source needs in a language to have thresholds of its own
 
@@ -73,39 +78,42 @@ def with_shares(measured: DataFrame) -> DataFrame:
     """Add the base verdict and the shares that the adaptive rules judge."""
     return measured.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
-        "symbol_share": F.coalesce(F.try_divide("n_symbols", "word_chars"), F.lit(0.0)),
-        "dup_line_share": F.coalesce(F.try_divide("n_dup_lines", "n_lines"), F.lit(0.0)),
-        "repeat_share": F.coalesce(F.try_divide("n_repeat_words", "n_words"), F.lit(0.0)),
+        **{share: F.coalesce(F.try_divide(count, length), F.lit(0.0)) for share, (_, count, length, _) in RULES.items()},
     })
 
 
 def adaptive_limits(shares: DataFrame) -> DataFrame:
     """Upper limit of each share per language and source, from merged quantile sketches."""
     good = shares.filter(~F.col("base_failed"))
-    sketches = good.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(c, SKETCH_SIZE).alias(c) for c in NORMAL))
-    per_lang = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(c, SKETCH_SIZE).alias(f"{c}_lang") for c in NORMAL))
+    measures = [*RULES, *(length for _, _, length, _ in RULES.values())]
+    sketches = good.groupBy("lang", "source").agg(*(F.kll_sketch_agg_double(F.col(c).cast("double"), SKETCH_SIZE).alias(c) for c in measures))
+    per_lang = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(c, SKETCH_SIZE).alias(f"{c}_lang") for c in measures))
     both = sketches.alias("s").join(per_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
 
-    def limit(name: str, normal: float) -> Column:
+    def quantile(name: str, q: float) -> Column:
         own = F.when(F.kll_sketch_get_n_double(name) >= MIN_TEXTS, F.col(name)).otherwise(F.col(f"{name}_lang"))
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, normal))
-        return F.greatest(F.lit(LEAST_LIMIT), high + (high - low)).alias(f"max_{name}")
+        return F.kll_sketch_get_quantile_double(own, F.lit(q))
 
-    return both.select("s.lang", "s.source", *(limit(c, normal) for c, normal in NORMAL.items()))
+    def limit(share: str, normal: float, length: str, harmless: int) -> Column:
+        tail = 2 * quantile(share, normal) - quantile(share, 0.25)
+        return F.greatest(harmless / quantile(length, 0.5), tail).alias(f"max_{share}")
+
+    return both.select("s.lang", "s.source", *(limit(share, q, length, n) for share, (q, _, length, n) in RULES.items()))
 
 
 def judge_texts(docs: DataFrame) -> DataFrame:
     """Measures, base verdict and final verdict of every document.
 
     A text with fewer than 50 words, or with over half of them in repeated windows, fails the base
-    rules. Null languages and sources form groups of their own; repeated rows are judged alike.
+    rules. Any other is kept if each share is within its group's limit or stems from a few occurrences.
+    Null languages and sources form groups of their own; repeated rows are judged alike.
     """
     shares = stored_table(with_shares(measure_texts(docs)))
     limits = adaptive_limits(shares)
     same = shares["lang"].eqNullSafe(limits["lang"]) & shares["source"].eqNullSafe(limits["source"])
     within = ~F.col("base_failed")
-    for c in NORMAL:
-        within &= F.col(c) <= F.col(f"max_{c}")
+    for share, (_, count, _, harmless) in RULES.items():
+        within &= (F.col(share) <= F.col(f"max_{share}")) | (F.col(count) <= harmless)
     return shares.join(limits, same, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.coalesce(within, F.lit(False)).alias("kept"),

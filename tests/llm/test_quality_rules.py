@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
+
 from cardsleuth.llm.common import table
-from cardsleuth.llm.quality_rules import adaptive_limits, judge_texts, measure_texts, with_shares
+from cardsleuth.llm.quality_rules import RULES, adaptive_limits, judge_texts, measure_texts, with_shares
 from cardsleuth.session import stored_table
 
 
@@ -38,9 +40,27 @@ def test_limits_follow_the_group(spark):
     assert judge_texts(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
 
 
-def test_limits_of_stored_documents_differ(spark, data_root):
-    shares = stored_table(with_shares(measure_texts(table(spark, f"{data_root}/sf0.01", "documents"))))
-    limits = adaptive_limits(shares).collect()
-    for name in ("dup_line_share", "repeat_share"):
-        found = {r[f"max_{name}"] for r in limits}
-        assert len(found) >= 3 and max(found) < max(r[name] for r in shares.select(name).collect())
+def test_limits_and_verdicts_follow_exact_quantiles(spark, data_root):
+    docs = table(spark, f"{data_root}/sf0.01", "documents")
+    shares = stored_table(with_shares(measure_texts(docs)))
+    limits = {(r.lang, r.source): r for r in adaptive_limits(shares).collect()}
+    rows = shares.toPandas()
+    good = rows[~rows.base_failed]
+    kept = {r.doc_id: r.kept for r in judge_texts(docs).collect()}
+    expected = dict.fromkeys(rows.doc_id, False)
+    for (lang, source), own in good.groupby(["lang", "source"]):
+        base = own if len(own) >= 100 else good[good.lang == lang]
+        within = np.ones(len(own), bool)
+        for share, (normal, count, length, harmless) in RULES.items():
+            # The ranks of a sketch are nearly right: its limit lies between those of slightly lower and higher ranks.
+            floor = [harmless / base[length].quantile(q, interpolation=i) for q, i in ((0.48, "lower"), (0.52, "higher"))]
+            low = base[share].quantile(0.25)
+            tail = [2 * base[share].quantile(q, interpolation=i) - low for q, i in ((normal - 0.01, "lower"), (min(1, normal + 0.01), "higher"))]
+            found = limits[lang, source][f"max_{share}"]
+            assert max(floor[1], tail[0]) - 1e-9 <= found <= max(floor[0], tail[1]) + 1e-9, (lang, source, share)
+            within &= ((own[share] <= found) | (own[count] <= harmless)).to_numpy()
+        expected |= dict(zip(own.doc_id, within.tolist()))
+    assert kept == expected
+    for share in RULES:
+        assert len({r[f"max_{share}"] for r in limits.values()}) >= 3
+    assert 0 < sum(not kept[i] for i in good.doc_id) < 0.15 * len(good)
