@@ -5,10 +5,10 @@ How pieces are combined depends on nothing but the histogram of their lengths, w
 one bin per length however large the corpus is. So the plan is made where the job starts and the
 pieces stay distributed:
 
-1. patterns of up to three lengths that fill a sequence exactly are enumerated, and non-negative
-   least squares fits how often each is repeated to reproduce the histogram;
-2. the repeats are rounded down, and what is left of the histogram is packed by best fit, longest
-   first, again with counts instead of single pieces;
+1. patterns of up to three lengths that the histogram holds and that fill a sequence exactly are
+   enumerated, and non-negative least squares fits how often each is repeated to reproduce the histogram;
+2. the repeats are rounded, the most repeated patterns first and each as far as pieces are left. What
+   remains of the histogram is packed by best fit, longest first, again with counts instead of pieces;
 3. every piece finds its place from its rank among the pieces of its length.
 """
 
@@ -19,6 +19,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 from string import punctuation
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,11 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part
 RUNS = ["length", "first_rank", "pieces", "each", "sequence_id", "offset"]
 
 
+# Byte-level vocabularies write visible Latin-1 characters as they are, the other bytes as characters from 256 on.
+HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
+
+
 class WordTokens:
     """Token ids of whole texts as little-endian bytes, kept by word.
 
@@ -55,7 +61,12 @@ class WordTokens:
             return self.words[stem] + self.words[word[len(stem) :]]  # a letter never joins the marks after it
         if word.isascii() and word != word.lower():
             return self.words[word.lower()]  # the tokenizer lower-cases too
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+            # Letters alone stay one piece, so the merges can be applied to their bytes at once.
+            found = [t.id for t in self.tokenizer.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return np.array(found, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
@@ -89,14 +100,16 @@ def cut_pieces(docs: DataFrame, tokenizer_json: bytes, max_tokens: int = MAX_TOK
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, PIECES)
 
 
-def length_patterns(max_tokens: int, step: int = 64) -> np.ndarray:
-    """Up to three lengths (zero: none) that fill a sequence: all pairs, and triples on a grid."""
-    one = np.arange(1, max_tokens // 2 + 1)
-    pairs = np.stack([one, max_tokens - one, np.zeros_like(one)], axis=1)
-    a, b = np.meshgrid(np.arange(1, max_tokens), np.arange(step, max_tokens, step))
-    triples = np.stack([a.ravel(), b.ravel(), max_tokens - a.ravel() - b.ravel()], axis=1)
-    triples = np.unique(np.sort(triples[triples[:, 2] > 0], axis=1), axis=0)
-    return np.concatenate([[[max_tokens, 0, 0]], pairs, triples])
+def length_patterns(counts: np.ndarray, frequent: int = 64) -> np.ndarray:
+    """Up to three lengths (zero: none) with pieces that fill a sequence: all pairs, and triples with a frequent length."""
+    full = len(counts) - 1
+    held = np.flatnonzero(counts)
+    often = held[np.argsort(-counts[held], kind="stable")][:frequent]
+    a, b = (x.ravel() for x in np.meshgrid(held, often))
+    triples = np.stack([a, b, full - a - b], axis=1)
+    pairs = np.stack([held, full - held, np.zeros_like(held)], axis=1)
+    found = np.concatenate([pairs, triples[triples[:, 2] > 0]])
+    return np.unique(np.sort(found[((found == 0) | (counts[found] > 0)).all(axis=1)], axis=1), axis=0)
 
 
 def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, sweeps: int = 300) -> np.ndarray:
@@ -154,15 +167,19 @@ def plan_runs(histogram: dict[int, int], max_tokens: int = MAX_TOKENS) -> tuple[
     counts = np.zeros(max_tokens + 1)
     for length, n in histogram.items():
         counts[length] = n
-    patterns = length_patterns(max_tokens)
-    patterns = patterns[(counts[patterns] > 0).sum(axis=1) == (patterns > 0).sum(axis=1)]
+    patterns = length_patterns(counts)
     left = {length: int(n) for length, n in histogram.items()}
     groups = []
     if len(patterns):
-        repeats = np.floor(fit_repeats(patterns, counts)).astype(int)
-        for i in np.argsort(-repeats, kind="stable"):
+        fitted = fit_repeats(patterns, counts)
+        whole = np.floor(fitted).astype(int)
+        # Rounded down first, then up as far as pieces are left, where that leaves no long piece without a
+        # partner: pairs before triples, the longest pieces first.
+        pair, longest = patterns[:, 0] == 0, patterns.max(axis=1)
+        up = [i for i in np.lexsort((-fitted, -longest, ~pair)) if pair[i] or (fitted[i] > whole[i] and 2 * longest[i] > max_tokens)]
+        for i, repeats in [*((i, whole[i]) for i in np.flatnonzero(whole)), *((i, max(left.values()) if pair[i] else 1) for i in up)]:
             lengths = [int(x) for x in patterns[i] if x]
-            n = min([int(repeats[i]), *(left[x] // lengths.count(x) for x in lengths)])
+            n = min([int(repeats), *(left[x] // lengths.count(x) for x in lengths)])
             if n > 0:
                 groups.append(([(x, 1) for x in lengths], n))
                 for x in lengths:
