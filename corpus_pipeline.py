@@ -27,15 +27,18 @@ def drop_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
+    """Keep the document with the smallest id of every group of near duplicates.
+
+    Rows that repeat an id are the same document, so they stay or go together. Documents without an id stay.
+    """
     others = simhash.near_duplicates(docs).filter("component_id <> doc_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that repeat earlier documents, and count the characters anew."""
+    """Cut passages that repeat earlier documents, and count the characters anew where a column has them."""
     left = suffix_dedup.drop_repeats(docs)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
