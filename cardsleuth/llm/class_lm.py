@@ -1,41 +1,41 @@
 """Score texts with a class-based n-gram language model (Brown et al.) learned from the corpus.
 
 Every word belongs to a class. A word's probability is that of its class after the class of the word
-before it, times that of the word within its class. Learning takes these passes over the texts:
+before it, times that of the word within its class. The number of classes grows with the corpus.
 
-1. exchange clustering deals the corpus' most frequent words, whose pair counts form a small table,
-   to classes: each word moves to the class that explains the pairs best, until none moves;
-2. every other word joins the class whose members have the neighbours most like its own. For this,
-   all words are counted together with the classes of the frequent words beside them;
-3. texts are dealt to groups of bounded size. Each group asks once for the words it holds, and gets
-   their counts and classes back by a join, so the vocabulary is never held in one place. What a text
-   is left with is one byte per word, its class; class transitions are counted from these.
+1. Texts are read once and cut into parts of bounded size. A part numbers its words, and its texts become
+   arrays of these numbers. The words are dealt to buckets, which count each word over all parts.
+2. Exchange clustering of the most frequent words, on the table of their pairs, gives the first classes.
+3. In each sweep over all texts, parts count the classes beside every word, and buckets move every word of
+   the vocabulary to the class under which its neighbours are most likely.
+4. Class transitions are counted, and every text is scored.
 
+Parts and buckets exchange one row for all words that they share, so no vocabulary is held in one place.
 Unseen words get the probability that each class reserves for them, by absolute discounting.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import repeat
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsleuth.llm.common import parts_for, slices, table
 from cardsleuth.session import stored_table
 
-FREQUENT = 256  # words whose pairs are clustered by exchange
-CLASSES = 16
 DISCOUNT = 0.5  # taken from every word's count in favour of unseen words
-GROUP_BYTES = 24 << 20  # text held by one task while it is scored
-TASK_TOKENS = 4_000_000  # tokens whose counts a task gathers before it passes them on
+PART_BYTES = 16 << 20  # text numbered together, and text whose words share a bucket
+SWEEPS = 2  # exchanges of the whole vocabulary
+FIRST_WORDS = 16  # words a class that are clustered before the others
+TOTALS = -1  # part of the rows that describe a whole bucket, and bucket of those that describe a whole part
 
-END, UNSEEN = CLASSES, CLASSES + 1  # class of the end of a text, and mark of an unseen word
-STATES = CLASSES + 2
-NEIGHBOURS = [f"beside_{i}" for i in range(CLASSES)]
+# Rows that parts and buckets pass to each other: arrays of integers, in the order of the part's words.
+SHARED = "part long, bucket int, ids binary, n binary"
 
 
 def tokens_of(text: str | None) -> list[bytes]:
@@ -54,176 +54,295 @@ class Numbering(dict):
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
-def frequent_words(texts: DataFrame, count: int = FREQUENT) -> list[bytes]:
-    """The most frequent words; each task passes on its own ``16 * count`` most frequent ones."""
+def ints(values: pa.ChunkedArray | pa.Array, kind: type = np.int32) -> np.ndarray:
+    """The integers of all arrays in a binary column, one after the other."""
+    return np.frombuffer(b"".join(values.to_pylist()), kind)
+
+
+def shared(rows: list[tuple]) -> pa.Table:
+    columns = list(zip(*rows)) or [[]] * 4
+    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "bucket", "ids", "n"])
+
+
+def class_count(text_bytes: int) -> int:
+    """Classes for a corpus of this size: 10 for a megabyte, 31 for a gigabyte, 100 for a terabyte."""
+    return max(4, round(text_bytes ** (1 / 6)))
+
+
+def number_texts(texts: DataFrame, buckets: int) -> DataFrame:
+    """Per text its words as numbers of its part, and per part and bucket the words with their counts.
+
+    Number 0 is the end of a text. The other words of a part are numbered bucket by bucket.
+    """
+    schema = pa.schema([("part", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("codes", pa.binary()), ("bucket", pa.int32()), ("words", pa.binary()), ("n", pa.binary())])
+
+    def numbered(part: int, rows: list[tuple], numbers: Numbering) -> Iterator[pa.RecordBatch]:
+        words = list(numbers)
+        bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int32, len(words))
+        bucket[0] = -1
+        order = np.argsort(bucket, kind="stable")
+        rank = np.empty(len(words), np.int32)
+        rank[order] = np.arange(len(words), dtype=np.int32)
+        n = np.zeros(len(words), np.int64)
+        for _, held_out, codes in rows:
+            if not held_out:
+                np.add.at(n, rank[codes], 1)
+        ids, held, codes = zip(*rows)
+        blank = [None] * len(rows)
+        yield pa.RecordBatch.from_pydict({"part": [part] * len(rows), "doc_id": ids, "held_out": held, "codes": [rank[c].tobytes() for c in codes], "bucket": blank, "words": blank, "n": blank}, schema)
+        own, starts = np.unique(bucket[order][1:], return_index=True)
+        ends = np.append(starts[1:], len(words) - 1)
+        blocks = [(b" ".join([words[i] for i in order[s + 1 : e + 1].tolist()]), n[s + 1 : e + 1].tobytes()) for s, e in zip(starts.tolist(), ends.tolist())]
+        blank = [None] * len(blocks)
+        yield pa.RecordBatch.from_pydict({"part": [part] * len(blocks), "doc_id": blank, "held_out": blank, "codes": blank, "bucket": own, "words": [w for w, _ in blocks], "n": [c for _, c in blocks]}, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[bytes, int] = {}
+        part = TaskContext.get().partitionId() << 32
+        rows, numbers, size = [], Numbering({b"": 0}), 0
         for batch in slices(batches):
-            numbers = Numbering()
-            seen = np.bincount(np.concatenate([numbers.of(tokens_of(t)[:-1]) for t in batch["text"].to_pylist()]), minlength=1)
-            words = list(numbers)
-            for i in np.argsort(-seen[: len(words)], kind="stable")[: 16 * count].tolist():
-                total[words[i]] = total.get(words[i], 0) + int(seen[i])
-        top = sorted(total.items(), key=lambda x: (-x[1], x[0]))[: 16 * count]
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.binary()), pa.array([n for _, n in top], pa.int64())], ["word", "n"])
+            if size and size + batch["text"].nbytes > PART_BYTES:
+                yield from numbered(part, rows, numbers)
+                part, rows, numbers, size = part + 1, [], Numbering({b"": 0}), 0
+            size += batch["text"].nbytes
+            for doc_id, text, held_out in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "held_out"))):
+                rows.append((doc_id, held_out, numbers.of(tokens_of(text))))
+        if rows:
+            yield from numbered(part, rows, numbers)
+
+    return texts.mapInArrow(run, "part long, doc_id long, held_out boolean, codes binary, bucket int, words binary, n binary")
+
+
+def count_words(blocks: DataFrame, first: int) -> DataFrame:
+    """Number each bucket's words over all parts, with their counts; its ``first`` most frequent in a row of their own."""
+
+    def count(own: pa.Table) -> pa.Table:
+        numbers, bucket = Numbering(), own["bucket"][0].as_py()
+        ids = [numbers.of(w.split(b" ")) for w in own["words"].to_pylist()]
+        n = np.zeros(len(numbers), np.int64)
+        for at, counts in zip(ids, own["n"].to_pylist()):
+            n[at] += np.frombuffer(counts, np.int64)
+        top = np.argsort(-n, kind="stable")[:first].astype(np.int32)
+        totals = np.concatenate([[n.sum(), (n > 0).sum()], n[top]])
+        return shared([(p, bucket, at.tobytes(), n[at].tobytes()) for p, at in zip(own["part"].to_pylist(), ids)] + [(TOTALS, bucket, top.tobytes(), totals.tobytes())])
 
-    found = texts.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(r.word) for r in found.orderBy(F.desc("n"), "word").limit(count).collect()]
+    return blocks.groupBy("bucket").applyInArrow(count, SHARED)
 
 
-def pair_counts(texts: DataFrame, words: list[bytes]) -> np.ndarray:
-    """How often each of ``words`` follows each other one."""
-    size = len(words) + 1
-    number = {w: i for i, w in enumerate(words)}
+def frequent_words(totals: DataFrame, count: int) -> list[tuple[int, int]]:
+    """(bucket, id) of the most frequent words, found among the most frequent of each bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(size * size, np.int64)
-        for batch in slices(batches):
-            for text in batch["text"].to_pylist():
-                own = tokens_of(text)
-                at = np.fromiter(map(number.get, own, repeat(size - 1)), np.int32, len(own))
-                np.add.at(pairs, at[:-1] * size + at[1:], 1)
-        found = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(pairs[found])], ["pair", "n"])
+        for batch in batches:
+            for bucket, ids, n in zip(*(batch[c].to_pylist() for c in ("bucket", "ids", "n"))):
+                ids, n = np.frombuffer(ids, np.int32), np.frombuffer(n, np.int64)[2:]
+                yield pa.RecordBatch.from_arrays([pa.array([bucket] * len(ids), pa.int32()), pa.array(ids), pa.array(n)], ["bucket", "id", "n"])
+
+    found = totals.mapInArrow(run, "bucket int, id int, n long").filter("n > 0")
+    return [(r["bucket"], r["id"]) for r in found.orderBy(F.desc("n"), "bucket", "id").limit(count).collect()]
+
+
+def marked(words: DataFrame, marks: dict[tuple[int, int], int], other: int) -> DataFrame:
+    """The words' rows with a mark in place of each id: that of ``marks``, or ``other``."""
+    by_bucket: dict[int, list[tuple[int, int]]] = {}
+    for (bucket, i), mark in marks.items():
+        by_bucket.setdefault(bucket, []).append((i, mark))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for part, bucket, ids, n in zip(*(c.to_pylist() for c in batch.columns)):
+                ids = np.frombuffer(ids, np.int32)
+                own = np.full(len(ids), other, np.int32)
+                for i, mark in by_bucket.get(bucket, []):
+                    own[ids == i] = mark
+                rows.append((part, bucket, own.tobytes(), n))
+            yield from shared(rows).to_batches()
+
+    return words.select("part", "bucket", "ids", "n").mapInArrow(run, SHARED)
+
+
+def with_words(texts: DataFrame, words: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Run ``work`` on the texts of each part and what is known of its words, in the order of their numbers."""
+    run = lambda own, known: work(own, known.sort_by("bucket"))
+    return texts.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(run, schema)
+
+
+def summed(rows: DataFrame, size: int) -> np.ndarray:
+    """Add up counts of pairs of ``size`` states; the square table of sums."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(ints(batch["ids"], np.int64)), pa.array(ints(batch["n"], np.int64))], ["pair", "n"])
 
     counts = np.zeros(size * size)
-    for r in texts.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
+    for r in rows.select("ids", "n").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
         counts[r.pair] = r.n
-    return counts.reshape(size, size)[:-1, :-1]
+    return counts.reshape(size, size)
+
+
+def steps_of(states: np.ndarray, size: int) -> tuple[bytes, bytes]:
+    """How often each state follows each other one. The last text's end precedes the first text."""
+    steps = np.bincount(np.roll(states, 1).astype(np.int64) * size + states, minlength=1)
+    found = np.flatnonzero(steps)
+    return found.tobytes(), steps[found].tobytes()
+
+
+def pair_counts(learned: DataFrame, marks: DataFrame, size: int) -> np.ndarray:
+    """How often each marked word follows each other one; the end has the last mark but one."""
+
+    def count(own: pa.Table, known: pa.Table) -> pa.Table:
+        states = np.append(np.int32(size - 2), ints(known["ids"]))[ints(own["codes"])]
+        return shared([(own["part"][0].as_py(), TOTALS, *steps_of(states, size))] if len(own) else [])
 
+    return summed(with_words(learned, marks, count, SHARED), size)
 
-def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 10) -> np.ndarray:
+
+def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
     """A class for each word, moved one at a time to where the pairs of classes say most of each other."""
     words = len(pairs)
     own = np.arange(words) % classes
-
-    def information(joint: np.ndarray) -> np.ndarray:
-        part = lambda x: np.where(x > 0, x * np.log(np.maximum(x, 1e-12)), 0)
-        return part(joint).sum(axis=(-2, -1)) - part(joint.sum(axis=-1)).sum(axis=-1) - part(joint.sum(axis=-2)).sum(axis=-1)
-
+    part = lambda x: x * np.log(np.maximum(x, 1e-12))
     member = np.eye(classes)
     joint = member[own].T @ pairs @ member[own]
+    diagonal = np.arange(classes)
     for _ in range(sweeps):
         moved = False
         for w in range(words):
-            after = np.bincount(own, pairs[w], classes) - member[own[w]] * pairs[w, w]
-            before = np.bincount(own, pairs[:, w], classes) - member[own[w]] * pairs[w, w]
-            cross = lambda c: member[c][..., :, None] * after + before[:, None] * member[c][..., None, :] + pairs[w, w] * member[c][..., :, None] * member[c][..., None, :]
-            without = joint - cross(own[w])
-            options = without + cross(np.arange(classes))
-            gains = information(np.maximum(options, 0))
+            old, same = own[w], pairs[w, w]
+            after = np.bincount(own, pairs[w], classes)
+            before = np.bincount(own, pairs[:, w], classes)
+            after[old] -= same
+            before[old] -= same
+            joint[old] -= after
+            joint[:, old] -= before
+            joint[old, old] -= same
+            joint = np.maximum(joint, 0)
+            # What each class' row, column and totals gain by the word.
+            rows, columns = part(joint + after) - part(joint), part(joint.T + before) - part(joint.T)
+            both = part(joint[diagonal, diagonal] + after + before + same) - part(joint[diagonal, diagonal])
+            gains = rows.sum(axis=1) - rows[diagonal, diagonal] + columns.sum(axis=1) - columns[diagonal, diagonal] + both
+            left, right = joint.sum(axis=1), joint.sum(axis=0)
+            gains -= part(left + after.sum() + same) - part(left) + part(right + before.sum() + same) - part(right)
             best = int(np.argmax(gains))
-            if gains[best] > gains[own[w]] + 1e-9:
-                own[w], joint, moved = best, options[best], True
+            if gains[best] > gains[old] + 1e-9:
+                own[w], moved = best, True
+            new = own[w]
+            joint[new] += after
+            joint[:, new] += before
+            joint[new, new] += same
         if not moved:
             break
     return own
 
 
-def count_words(texts: DataFrame, classes: dict[bytes, int]) -> DataFrame:
-    """Every word with its count and how often it stands beside frequent words of each class."""
-
-    def counted(numbers: Numbering, runs: list[np.ndarray]) -> pa.RecordBatch:
-        ids = np.concatenate(runs)
-        words = list(numbers)
-        beside = np.fromiter(map(classes.get, words, repeat(-1)), np.int64, len(words))[ids]
-        pairs = [ids[1:][beside[:-1] >= 0] * np.int64(CLASSES) + beside[:-1][beside[:-1] >= 0], ids[:-1][beside[1:] >= 0] * np.int64(CLASSES) + beside[1:][beside[1:] >= 0]]
-        near = np.bincount(np.concatenate(pairs), minlength=len(words) * CLASSES).reshape(-1, CLASSES)
-        n = np.bincount(ids, minlength=len(words))
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n), *(pa.array(c) for c in near.T)], ["word", "n", *NEIGHBOURS])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, runs = Numbering(), []
-        for batch in slices(batches):
-            runs += [numbers.of(tokens_of(t)) for t in batch["text"].to_pylist()]
-            if sum(map(len, runs)) > TASK_TOKENS:
-                yield counted(numbers, runs)
-                numbers, runs = Numbering(), []
-        if runs:
-            yield counted(numbers, runs)
-
-    found = texts.select("text").mapInArrow(run, "word binary, n long, " + ", ".join(f"{c} long" for c in NEIGHBOURS))
-    return found.groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", *NEIGHBOURS)))
-
-
-def assign_classes(words: DataFrame, neighbours: np.ndarray) -> DataFrame:
-    """(word, n, class): the class under which the word's neighbours are most likely."""
-    likely = np.log((neighbours + 0.5) / (neighbours + 0.5).sum(axis=1, keepdims=True))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = np.column_stack([batch[c].to_numpy() for c in NEIGHBOURS])
-            own = (near @ likely.T).argmax(axis=1)
-            own[[w == b"" for w in batch["word"].to_pylist()]] = END
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["n"], pa.array(own.astype(np.int32))], ["word", "n", "class"])
-
-    return words.mapInArrow(run, "word binary, n long, class int")
-
+def count_neighbours(learned: DataFrame, words: DataFrame, classes: int) -> DataFrame:
+    """Per part and bucket, the states before and after each word; per part, those of all words together.
 
-def text_classes(texts: DataFrame, words: DataFrame, base: np.ndarray, sizes: np.ndarray) -> DataFrame:
-    """Per text: token counts, plain unigram score, score of the words in their classes, and classes.
-
-    ``base``: log10 of 1 over the smoothed number of tokens; ``sizes``: tokens of each class.
+    States are the classes, the end of a text, and words without a class. A word's key is its place among
+    the words shared with the bucket, times twice the number of states; the states after it come first.
+    """
+    states = classes + 2
+
+    def count(own: pa.Table, known: pa.Table) -> pa.Table:
+        if not len(own):
+            return shared([])
+        part, codes = own["part"][0].as_py(), ints(own["codes"]).astype(np.int64)
+        state = np.append(np.int32(classes), ints(known["ids"]))[codes]
+        keys = np.concatenate([codes * 2 * states + np.roll(state, -1), codes * 2 * states + states + np.roll(state, 1)])
+        keys, n = np.unique(keys, return_counts=True)
+        starts = np.cumsum([1, *(len(x) // 4 for x in known["ids"].to_pylist())])
+        cuts = np.searchsorted(keys, starts * 2 * states)
+        rows = [(part, TOTALS, *steps_of(state, states))]
+        for bucket, start, a, b in zip(known["bucket"].to_pylist(), starts.tolist(), cuts, cuts[1:]):
+            rows.append((part, bucket, (keys[a:b] - start * 2 * states).tobytes(), n[a:b].astype(np.int32).tobytes()))
+        return shared(rows)
+
+    return with_words(learned, words, count, SHARED)
+
+
+def move_words(words: DataFrame, beside: DataFrame, joint: np.ndarray, classes: int) -> DataFrame:
+    """Move every word to the class under which its neighbours are most likely; the words' rows with classes.
+
+    A word that no text to learn from has gets the state of words without a class. Each bucket adds a row
+    with the number of its words in each class.
+    """
+    states = classes + 2
+
+    def likely(counts: np.ndarray) -> np.ndarray:
+        share = (counts.sum(axis=0) + 0.5) / (counts.sum(axis=0) + 0.5).sum()
+        return np.log((counts[:classes] + share) / (counts[:classes].sum(axis=1, keepdims=True) + 1))
+
+    fit = np.hstack([likely(joint), likely(joint.T)]).T
+
+    def move(own: pa.Table, near: pa.Table) -> pa.Table:
+        ids = {p: np.frombuffer(i, np.int32) for p, i in zip(own["part"].to_pylist(), own["ids"].to_pylist())}
+        n = np.zeros(1 + max(int(i.max()) for i in ids.values()), bool)
+        for part, counts in zip(own["part"].to_pylist(), own["n"].to_pylist()):
+            n[ids[part]] = np.frombuffer(counts, np.int64) > 0
+        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for part, key, count in zip(*(near[c].to_pylist() for c in ("part", "ids", "n"))):
+            key = np.frombuffer(key, np.int64)
+            keys.append(ids[part][key // (2 * states)].astype(np.int64) * 2 * states + key % (2 * states))
+            counts.append(np.frombuffer(count, np.int32))
+        keys, counts = np.concatenate(keys), np.concatenate(counts)
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        found = np.full(len(n), classes + 1, np.int32)
+        for low in range(0, len(n), 1 << 15):
+            high = min(low + (1 << 15), len(n))
+            a, b = np.searchsorted(keys, [low * 2 * states, high * 2 * states])
+            table_of = np.bincount(keys[a:b] - low * 2 * states, counts[a:b], (high - low) * 2 * states)
+            found[low:high] = (table_of.reshape(high - low, -1) @ fit).argmax(axis=1)
+        found[~n] = classes + 1
+        bucket, kinds = own["bucket"][0].as_py(), np.bincount(found, minlength=states)
+        rows = [(p, bucket, found[ids[p]].tobytes(), c) for p, c in zip(own["part"].to_pylist(), own["n"].to_pylist())]
+        return shared([*rows, (TOTALS, bucket, np.arange(states).tobytes(), kinds.tobytes())])
+
+    return words.groupBy("bucket").cogroup(beside.groupBy("bucket")).applyInArrow(move, SHARED)
+
+
+def text_classes(texts: DataFrame, words: DataFrame, classes: int, ends: int, base: float) -> DataFrame:
+    """Per text: token counts, plain unigram score, score of the words' own counts, and classes.
+
+    ``ends``: texts learned from; ``base``: log10 of 1 over the smoothed number of tokens.
     """
-    groups = parts_for(texts, "text", GROUP_BYTES)
-    dealt = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
-
-    def ask(part: pa.Table) -> pa.Table:
-        asked = set()
-        for batch in slices(part.to_batches()):
-            for text in batch["text"].to_pylist():
-                asked.update(tokens_of(text))
-        return pa.table({"part": pa.array([part["part"][0].as_py()] * len(asked), pa.int32()), "word": pa.array(asked, pa.binary())})
-
-    answers = dealt.groupBy("part").applyInArrow(ask, "part int, word binary").join(words, "word").select("part", "word", "n", "class")
-
-    def score(part: pa.Table, known: pa.Table) -> pa.Table:
-        number = dict(zip(known["word"].to_pylist(), range(len(known))))
-        n = np.append(known["n"].to_numpy(), 0)
-        own = np.append(known["class"].to_numpy(), UNSEEN)
-        plain = np.log10(n + 1.0) + base
-        within = np.append(np.log10(np.where(own[:-1] == END, n[:-1], n[:-1] - DISCOUNT) / sizes[own[:-1]]), 0.0)
-        rows = []
-        for batch in slices(part.to_batches()):
-            for text in batch["text"].to_pylist():
-                tokens = tokens_of(text)
-                at = np.fromiter(map(number.get, tokens, repeat(len(known))), np.int32, len(tokens))
-                rows.append((len(at), int((n[at] > 0).sum()), float(plain[at].sum()), float(within[at].sum()), own[at].astype(np.uint8).tobytes()))
-        columns = list(zip(*rows)) or [[]] * 5
-        kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary()]
-        return pa.table([part["doc_id"], part["held_out"], *map(pa.array, columns, kinds)], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "words_score", "classes"])
-
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, words_score double, classes binary"
-    return dealt.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(score, schema)
 
+    def score(own: pa.Table, known: pa.Table) -> pa.Table:
+        codes = ints(own["codes"])
+        n = np.append(np.int64(ends), ints(known["n"], np.int64))[codes]
+        state = np.append(np.int32(classes), ints(known["ids"]))[codes]
+        stops = np.flatnonzero(codes == 0) + 1
+        starts = np.append(0, stops[:-1])
+        words_only = np.where((n > 0) & (codes > 0), np.log10(np.maximum(n - DISCOUNT, DISCOUNT)), 0.0)
+        total = lambda x: pa.array(np.add.reduceat(x, starts))
+        state = state.astype(np.uint16)
+        columns = [
+            own["doc_id"], own["held_out"], pa.array(stops - starts), total((n > 0).astype(np.int64)), total(np.log10(n + 1.0) + base), total(words_only),
+            pa.array([state[a:b].tobytes() for a, b in zip(starts.tolist(), stops.tolist())], pa.binary()),
+        ]
+        return pa.table(columns, [c.split()[0] for c in schema.split(", ")])
 
-def class_steps(classes: bytes) -> np.ndarray:
-    """Each class after the one before it, as one number; a text starts as after an end."""
-    own = np.frombuffer(classes, np.uint8).astype(np.int64)
-    return np.append(END, own[:-1]) * STATES + own
+    return with_words(texts, words, score, schema)
 
 
-def transition_scores(scored: DataFrame, sizes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
-    """log10 probability of each class after each other one, unseen words included."""
+def transition_scores(scored: DataFrame, classes: int, kinds: np.ndarray) -> np.ndarray:
+    """log10 probability of each class after each other one and, but for the count, of a word in it."""
+    states = classes + 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        steps = np.zeros(STATES * STATES, np.int64)
         for batch in batches:
-            for classes in batch["classes"].to_pylist():
-                steps += np.bincount(class_steps(classes), minlength=STATES * STATES)
-        found = np.flatnonzero(steps)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(steps[found])], ["step", "n"])
-
-    counts = np.zeros(STATES * STATES)
-    learned = scored.filter("not held_out").select("classes").mapInArrow(run, "step long, n long")
-    for r in learned.groupBy("step").agg(F.sum("n").alias("n")).collect():
-        counts[r.step] = r.n
-    counts = counts.reshape(STATES, STATES)[:, :UNSEEN]
+            if len(batch):
+                yield from shared([(TOTALS, TOTALS, *steps_of(ints(batch["classes"], np.uint16), states))]).to_batches()
+
+    counts = summed(scored.filter("not held_out").select("classes").mapInArrow(run, SHARED), states)[:, : classes + 1]
+    sizes = counts.sum(axis=0)
     share = (sizes + 1) / (sizes + 1).sum()
     likely = (counts + share) / (counts.sum(axis=1, keepdims=True) + 1)  # without counts: the overall share
-    reserved = np.append(DISCOUNT * kinds[:END] / np.maximum(sizes[:END], 1), 0.0)
-    return np.log10(np.column_stack([likely, np.maximum(likely @ reserved, 1e-12)]))
+    within = np.append(np.maximum(sizes[:classes], 1), 1.0)
+    reserved = np.append(DISCOUNT * kinds[:classes], 0.0) / within
+    return np.log10(np.column_stack([likely / within, np.maximum(likely @ reserved, 1e-12)]))
 
 
 def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
@@ -233,24 +352,42 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     as often as they occur.
     """
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "text", f"coalesce({held_out}, false) held_out")
-    learned = texts.filter("not held_out")
-    frequent = frequent_words(learned)
-    pairs = pair_counts(learned, frequent)
-    own = exchange_classes(pairs)
-    member = np.eye(CLASSES)[own]
-    joint = member.T @ pairs @ member
-    counted = stored_table(count_words(learned, dict(zip(frequent, own.tolist()))))
-    words = stored_table(assign_classes(counted, joint + joint.T))
-    sizes, kinds = np.zeros(CLASSES + 1), np.zeros(CLASSES + 1)
-    for r in words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).collect():
-        sizes[r["class"]], kinds[r["class"]] = r["n"], r["kinds"]
-    total = int(sizes.sum())
-    scored = stored_table(text_classes(texts, words, -np.log10(total + kinds.sum() + 1), sizes))
-    steps = transition_scores(scored, sizes, kinds).ravel()
+    classes = class_count(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    first = FIRST_WORDS * classes
+    numbered = stored_table(number_texts(texts, parts_for(texts, "text", PART_BYTES)))
+    coded = numbered.filter("codes is not null").select("part", "doc_id", "held_out", "codes")
+    learned = coded.filter("not held_out").select("part", "codes")
+    ends = learned.count()
+
+    counted = stored_table(count_words(numbered.filter("words is not null").select("part", "bucket", "words", "n"), first))
+    words, totals = counted.filter(f"part != {TOTALS}"), counted.filter(f"part = {TOTALS}")
+    sums = [np.frombuffer(r.n, np.int64) for r in totals.selectExpr("substring(n, 1, 16) n").toLocalIterator()]
+    tokens, distinct = np.sum([[0, 0], *sums], axis=0).tolist()
+    frequent = frequent_words(totals, first)
+
+    pairs = pair_counts(learned, marked(words, {w: i for i, w in enumerate(frequent)}, len(frequent) + 1), len(frequent) + 2)
+    own = exchange_classes(pairs[:-2, :-2], classes)
+    known = marked(words, dict(zip(frequent, own.tolist())), classes + 1)
+    for _ in range(SWEEPS):
+        beside = stored_table(count_neighbours(learned, known, classes))
+        joint = summed(beside.filter(f"bucket = {TOTALS}"), classes + 2)
+        moved = stored_table(move_words(words, beside.filter(f"bucket != {TOTALS}"), joint, classes))
+        known = moved.filter(f"part != {TOTALS}")
+
+    total = tokens + ends
+    base = -np.log10(total + distinct + (ends > 0) + 1)
+    scored = stored_table(text_classes(coded, known, classes, ends, base))
+    kinds = np.zeros(classes + 2)
+    for r in moved.filter(f"part = {TOTALS}").select("n").toLocalIterator():
+        kinds += np.frombuffer(r.n, np.int64)
+    steps = transition_scores(scored, classes, kinds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = [float(steps[class_steps(c)].sum()) + w for c, w in zip(batch["classes"].to_pylist(), batch["words_score"].to_pylist())]
+            score = []
+            for own, n in zip(batch["classes"].to_pylist(), batch["words_score"].to_pylist()):
+                own = np.frombuffer(own, np.uint16)
+                score.append(n + float(steps[np.roll(own, 1), own].sum()))
             columns = [batch[c] for c in ("doc_id", "held_out", "n_tokens", "n_known")]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array([total] * len(score), pa.int64()), batch["base_score"], pa.array(score, pa.float64())],
