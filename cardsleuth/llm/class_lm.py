@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ SWEEPS = 2  # exchanges of the whole vocabulary
 FIRST_WORDS = 16  # words a class that are clustered before the others
 TOTALS = -1  # part of the rows that describe a whole bucket, and bucket of those that describe a whole part
 
-# Rows that parts and buckets pass to each other: arrays of integers, in the order of the part's words.
+# Rows that parts and buckets pass to each other: packed integers, in the order of the part's words.
 SHARED = "part long, bucket int, ids binary, n binary"
 
 
@@ -54,15 +55,44 @@ class Numbering(dict):
         return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
-def ints(values: pa.ChunkedArray | pa.Array, kind: type = np.int32) -> np.ndarray:
-    """The integers of all arrays in a binary column, one after the other."""
-    return np.frombuffer(b"".join(values.to_pylist()), kind)
+def pack(numbers: np.ndarray) -> bytes:
+    """Integers as compressed bytes, those of equal weight side by side."""
+    return zstandard.compress(np.ascontiguousarray(numbers, np.int64).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
-def shared(rows: list[tuple]) -> pa.Table:
-    columns = list(zip(*rows)) or [[]] * 4
-    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "bucket", "ids", "n"])
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
+
+
+def unpacked(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """The integers of all rows, one row after the other."""
+    return np.concatenate([np.zeros(0, np.int64), *map(unpack, column.to_pylist())])
+
+
+def shared(rows: list[tuple[int, int, np.ndarray, np.ndarray]]) -> pa.Table:
+    part, bucket, ids, n = list(zip(*rows)) or [[]] * 4
+    columns = [pa.array(part, pa.int64()), pa.array(bucket, pa.int32()), pa.array(map(pack, ids), pa.binary()), pa.array(map(pack, n), pa.binary())]
+    return pa.table(columns, ["part", "bucket", "ids", "n"])
+
+
+def counts_in(rows: DataFrame) -> DataFrame:
+    """(bucket, id, n): one row for each integer that the rows hold."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, ids, n in zip(*(batch[c].to_pylist() for c in ("bucket", "ids", "n"))):
+                ids = unpack(ids)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), bucket, np.int32)), pa.array(ids), pa.array(unpack(n))], ["bucket", "id", "n"])
+
+    return rows.select("bucket", "ids", "n").mapInArrow(run, "bucket int, id long, n long")
+
+
+def summed(rows: DataFrame, size: int) -> np.ndarray:
+    """Sum of the counts of each id below ``size``."""
+    sums = np.zeros(size)
+    for r in counts_in(rows).groupBy("id").agg(F.sum("n").alias("n")).collect():
+        sums[r["id"]] = r["n"]
+    return sums
 
 
 def class_count(text_bytes: int) -> int:
@@ -71,79 +101,73 @@ def class_count(text_bytes: int) -> int:
 
 
 def number_texts(texts: DataFrame, buckets: int) -> DataFrame:
-    """Per text its words as numbers of its part, and per part and bucket the words with their counts.
+    """Texts as numbers of their part's words, and per part and bucket the words with their counts.
 
-    Number 0 is the end of a text. The other words of a part are numbered bucket by bucket.
+    A part has one row of texts to learn from and one of others. Number 0 is the end of a text; the other
+    words of a part are numbered bucket by bucket.
     """
-    schema = pa.schema([("part", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("codes", pa.binary()), ("bucket", pa.int32()), ("words", pa.binary()), ("n", pa.binary())])
+    schema = "part long, held_out boolean, doc_ids array<long>, codes binary, bucket int, words binary, n binary"
+    kinds = [pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.binary(), pa.int32(), pa.binary(), pa.binary()]
 
-    def numbered(part: int, rows: list[tuple], numbers: Numbering) -> Iterator[pa.RecordBatch]:
+    def numbered(part: int, texts: dict[bool, list[tuple]], numbers: Numbering) -> Iterator[pa.RecordBatch]:
         words = list(numbers)
         bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int32, len(words))
         bucket[0] = -1
         order = np.argsort(bucket, kind="stable")
-        rank = np.empty(len(words), np.int32)
-        rank[order] = np.arange(len(words), dtype=np.int32)
-        n = np.zeros(len(words), np.int64)
-        for _, held_out, codes in rows:
-            if not held_out:
-                np.add.at(n, rank[codes], 1)
-        ids, held, codes = zip(*rows)
-        blank = [None] * len(rows)
-        yield pa.RecordBatch.from_pydict({"part": [part] * len(rows), "doc_id": ids, "held_out": held, "codes": [rank[c].tobytes() for c in codes], "bucket": blank, "words": blank, "n": blank}, schema)
+        rank = np.empty(len(words), np.int64)
+        rank[order] = np.arange(len(words))
+        n, rows = np.zeros(len(words), np.int64), []
+        for held_out, own in texts.items():
+            if own:
+                codes = rank[np.concatenate([c for _, c in own])]
+                rows.append((part, held_out, [i for i, _ in own], pack(codes), None, None, None))
+                if not held_out:
+                    n = np.bincount(codes, minlength=len(words))
         own, starts = np.unique(bucket[order][1:], return_index=True)
-        ends = np.append(starts[1:], len(words) - 1)
-        blocks = [(b" ".join([words[i] for i in order[s + 1 : e + 1].tolist()]), n[s + 1 : e + 1].tobytes()) for s, e in zip(starts.tolist(), ends.tolist())]
-        blank = [None] * len(blocks)
-        yield pa.RecordBatch.from_pydict({"part": [part] * len(blocks), "doc_id": blank, "held_out": blank, "codes": blank, "bucket": own, "words": [w for w, _ in blocks], "n": [c for _, c in blocks]}, schema)
+        for b, at in zip(own.tolist(), np.split(np.arange(1, len(words)), starts[1:])):
+            found = zstandard.compress(b" ".join([words[i] for i in order[at].tolist()]))
+            if len(at):
+                rows.append((part, None, None, None, b, found, pack(n[at])))
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [c.split()[0] for c in schema.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
-        rows, numbers, size = [], Numbering({b"": 0}), 0
+        own, numbers, size = {False: [], True: []}, Numbering({b"": 0}), 0
         for batch in slices(batches):
             if size and size + batch["text"].nbytes > PART_BYTES:
-                yield from numbered(part, rows, numbers)
-                part, rows, numbers, size = part + 1, [], Numbering({b"": 0}), 0
+                yield from numbered(part, own, numbers)
+                part, own, numbers, size = part + 1, {False: [], True: []}, Numbering({b"": 0}), 0
             size += batch["text"].nbytes
             for doc_id, text, held_out in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "held_out"))):
-                rows.append((doc_id, held_out, numbers.of(tokens_of(text))))
-        if rows:
-            yield from numbered(part, rows, numbers)
+                own[held_out].append((doc_id, numbers.of(tokens_of(text))))
+        if own[False] or own[True]:
+            yield from numbered(part, own, numbers)
 
-    return texts.mapInArrow(run, "part long, doc_id long, held_out boolean, codes binary, bucket int, words binary, n binary")
+    return texts.mapInArrow(run, schema)
 
 
 def count_words(blocks: DataFrame, first: int) -> DataFrame:
-    """Number each bucket's words over all parts, with their counts; its ``first`` most frequent in a row of their own."""
+    """Number each bucket's words over all parts, with their counts.
+
+    A row for the whole bucket has its tokens (id -2), its different words (-1), and its ``first`` most
+    frequent words.
+    """
 
     def count(own: pa.Table) -> pa.Table:
         numbers, bucket = Numbering(), own["bucket"][0].as_py()
-        ids = [numbers.of(w.split(b" ")) for w in own["words"].to_pylist()]
+        ids = [numbers.of(zstandard.decompress(w).split(b" ")) for w in own["words"].to_pylist()]
         n = np.zeros(len(numbers), np.int64)
         for at, counts in zip(ids, own["n"].to_pylist()):
-            n[at] += np.frombuffer(counts, np.int64)
-        top = np.argsort(-n, kind="stable")[:first].astype(np.int32)
-        totals = np.concatenate([[n.sum(), (n > 0).sum()], n[top]])
-        return shared([(p, bucket, at.tobytes(), n[at].tobytes()) for p, at in zip(own["part"].to_pylist(), ids)] + [(TOTALS, bucket, top.tobytes(), totals.tobytes())])
+            n[at] += unpack(counts)
+        top = np.argsort(-n, kind="stable")[:first]
+        rows = [(p, bucket, at, n[at]) for p, at in zip(own["part"].to_pylist(), ids)]
+        return shared([*rows, (TOTALS, bucket, np.append([-2, -1], top), np.append([n.sum(), (n > 0).sum()], n[top]))])
 
     return blocks.groupBy("bucket").applyInArrow(count, SHARED)
 
 
-def frequent_words(totals: DataFrame, count: int) -> list[tuple[int, int]]:
-    """(bucket, id) of the most frequent words, found among the most frequent of each bucket."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, ids, n in zip(*(batch[c].to_pylist() for c in ("bucket", "ids", "n"))):
-                ids, n = np.frombuffer(ids, np.int32), np.frombuffer(n, np.int64)[2:]
-                yield pa.RecordBatch.from_arrays([pa.array([bucket] * len(ids), pa.int32()), pa.array(ids), pa.array(n)], ["bucket", "id", "n"])
-
-    found = totals.mapInArrow(run, "bucket int, id int, n long").filter("n > 0")
-    return [(r["bucket"], r["id"]) for r in found.orderBy(F.desc("n"), "bucket", "id").limit(count).collect()]
-
-
 def marked(words: DataFrame, marks: dict[tuple[int, int], int], other: int) -> DataFrame:
-    """The words' rows with a mark in place of each id: that of ``marks``, or ``other``."""
+    """The words' rows with a mark in place of each id: that of ``marks`` by bucket and id, or ``other``."""
     by_bucket: dict[int, list[tuple[int, int]]] = {}
     for (bucket, i), mark in marks.items():
         by_bucket.setdefault(bucket, []).append((i, mark))
@@ -151,15 +175,15 @@ def marked(words: DataFrame, marks: dict[tuple[int, int], int], other: int) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for part, bucket, ids, n in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.frombuffer(ids, np.int32)
-                own = np.full(len(ids), other, np.int32)
+            for part, bucket, ids in zip(*(batch[c].to_pylist() for c in ("part", "bucket", "ids"))):
+                ids = unpack(ids)
+                own = np.full(max(int(ids.max()), *(i for i, _ in by_bucket.get(bucket, [(0, 0)]))) + 1, other)
                 for i, mark in by_bucket.get(bucket, []):
-                    own[ids == i] = mark
-                rows.append((part, bucket, own.tobytes(), n))
+                    own[i] = mark
+                rows.append((part, bucket, own[ids], ids[:0]))
             yield from shared(rows).to_batches()
 
-    return words.select("part", "bucket", "ids", "n").mapInArrow(run, SHARED)
+    return words.select("part", "bucket", "ids").mapInArrow(run, SHARED)
 
 
 def with_words(texts: DataFrame, words: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -168,34 +192,21 @@ def with_words(texts: DataFrame, words: DataFrame, work: Callable[[pa.Table, pa.
     return texts.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(run, schema)
 
 
-def summed(rows: DataFrame, size: int) -> np.ndarray:
-    """Add up counts of pairs of ``size`` states; the square table of sums."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(ints(batch["ids"], np.int64)), pa.array(ints(batch["n"], np.int64))], ["pair", "n"])
-
-    counts = np.zeros(size * size)
-    for r in rows.select("ids", "n").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        counts[r.pair] = r.n
-    return counts.reshape(size, size)
-
-
-def steps_of(states: np.ndarray, size: int) -> tuple[bytes, bytes]:
-    """How often each state follows each other one. The last text's end precedes the first text."""
-    steps = np.bincount(np.roll(states, 1).astype(np.int64) * size + states, minlength=1)
+def steps_of(states: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each of ``size`` states follows each other one. The last text's end precedes the first text."""
+    steps = np.bincount(np.roll(states, 1) * size + states, minlength=1)
     found = np.flatnonzero(steps)
-    return found.tobytes(), steps[found].tobytes()
+    return found, steps[found]
 
 
 def pair_counts(learned: DataFrame, marks: DataFrame, size: int) -> np.ndarray:
     """How often each marked word follows each other one; the end has the last mark but one."""
 
     def count(own: pa.Table, known: pa.Table) -> pa.Table:
-        states = np.append(np.int32(size - 2), ints(known["ids"]))[ints(own["codes"])]
-        return shared([(own["part"][0].as_py(), TOTALS, *steps_of(states, size))] if len(own) else [])
+        states = np.append(size - 2, unpacked(known["ids"]))[unpacked(own["codes"])]
+        return shared([(TOTALS, TOTALS, *steps_of(states, size))] if len(own) else [])
 
-    return summed(with_words(learned, marks, count, SHARED), size)
+    return summed(with_words(learned, marks, count, SHARED), size * size).reshape(size, size)
 
 
 def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 10) -> np.ndarray:
@@ -241,21 +252,22 @@ def count_neighbours(learned: DataFrame, words: DataFrame, classes: int) -> Data
 
     States are the classes, the end of a text, and words without a class. A word's key is its place among
     the words shared with the bucket, times twice the number of states; the states after it come first.
+    Each key is given as its distance from the one before it.
     """
     states = classes + 2
 
     def count(own: pa.Table, known: pa.Table) -> pa.Table:
         if not len(own):
             return shared([])
-        part, codes = own["part"][0].as_py(), ints(own["codes"]).astype(np.int64)
-        state = np.append(np.int32(classes), ints(known["ids"]))[codes]
+        part, codes = own["part"][0].as_py(), unpacked(own["codes"])
+        state = np.append(classes, unpacked(known["ids"]))[codes]
         keys = np.concatenate([codes * 2 * states + np.roll(state, -1), codes * 2 * states + states + np.roll(state, 1)])
         keys, n = np.unique(keys, return_counts=True)
-        starts = np.cumsum([1, *(len(x) // 4 for x in known["ids"].to_pylist())])
+        starts = np.cumsum([1, *(len(unpack(x)) for x in known["ids"].to_pylist())])
         cuts = np.searchsorted(keys, starts * 2 * states)
         rows = [(part, TOTALS, *steps_of(state, states))]
         for bucket, start, a, b in zip(known["bucket"].to_pylist(), starts.tolist(), cuts, cuts[1:]):
-            rows.append((part, bucket, (keys[a:b] - start * 2 * states).tobytes(), n[a:b].astype(np.int32).tobytes()))
+            rows.append((part, bucket, np.diff(keys[a:b], prepend=start * 2 * states), n[a:b]))
         return shared(rows)
 
     return with_words(learned, words, count, SHARED)
@@ -276,28 +288,26 @@ def move_words(words: DataFrame, beside: DataFrame, joint: np.ndarray, classes:
     fit = np.hstack([likely(joint), likely(joint.T)]).T
 
     def move(own: pa.Table, near: pa.Table) -> pa.Table:
-        ids = {p: np.frombuffer(i, np.int32) for p, i in zip(own["part"].to_pylist(), own["ids"].to_pylist())}
-        n = np.zeros(1 + max(int(i.max()) for i in ids.values()), bool)
-        for part, counts in zip(own["part"].to_pylist(), own["n"].to_pylist()):
-            n[ids[part]] = np.frombuffer(counts, np.int64) > 0
-        keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-        for part, key, count in zip(*(near[c].to_pylist() for c in ("part", "ids", "n"))):
-            key = np.frombuffer(key, np.int64)
-            keys.append(ids[part][key // (2 * states)].astype(np.int64) * 2 * states + key % (2 * states))
-            counts.append(np.frombuffer(count, np.int32))
-        keys, counts = np.concatenate(keys), np.concatenate(counts)
+        bucket, ids = own["bucket"][0].as_py(), dict(zip(own["part"].to_pylist(), map(unpack, own["ids"].to_pylist())))
+        seen = np.zeros(1 + max(int(i.max()) for i in ids.values()), bool)
+        for part, n in zip(own["part"].to_pylist(), own["n"].to_pylist()):
+            seen[ids[part]] = unpack(n) > 0
+        keys = [np.zeros(0, np.int64)]
+        for part, steps in zip(near["part"].to_pylist(), near["ids"].to_pylist()):
+            place, state = np.divmod(np.cumsum(unpack(steps)), 2 * states)
+            keys.append(ids[part][place] * 2 * states + state)
+        keys, counts = np.concatenate(keys), unpacked(near["n"])
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
-        found = np.full(len(n), classes + 1, np.int32)
-        for low in range(0, len(n), 1 << 15):
-            high = min(low + (1 << 15), len(n))
+        found = np.full(len(seen), classes + 1)
+        for low in range(0, len(seen), 1 << 15):
+            high = min(low + (1 << 15), len(seen))
             a, b = np.searchsorted(keys, [low * 2 * states, high * 2 * states])
-            table_of = np.bincount(keys[a:b] - low * 2 * states, counts[a:b], (high - low) * 2 * states)
-            found[low:high] = (table_of.reshape(high - low, -1) @ fit).argmax(axis=1)
-        found[~n] = classes + 1
-        bucket, kinds = own["bucket"][0].as_py(), np.bincount(found, minlength=states)
-        rows = [(p, bucket, found[ids[p]].tobytes(), c) for p, c in zip(own["part"].to_pylist(), own["n"].to_pylist())]
-        return shared([*rows, (TOTALS, bucket, np.arange(states).tobytes(), kinds.tobytes())])
+            beside_each = np.bincount(keys[a:b] - low * 2 * states, counts[a:b], (high - low) * 2 * states)
+            found[low:high] = (beside_each.reshape(high - low, -1) @ fit).argmax(axis=1)
+        found[~seen] = classes + 1
+        rows = [(p, bucket, found[i], unpack(n)) for (p, i), n in zip(ids.items(), own["n"].to_pylist())]
+        return shared([*rows, (TOTALS, bucket, np.arange(states), np.bincount(found, minlength=states))])
 
     return words.groupBy("bucket").cogroup(beside.groupBy("bucket")).applyInArrow(move, SHARED)
 
@@ -310,16 +320,16 @@ def text_classes(texts: DataFrame, words: DataFrame, classes: int, ends: int, ba
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, words_score double, classes binary"
 
     def score(own: pa.Table, known: pa.Table) -> pa.Table:
-        codes = ints(own["codes"])
-        n = np.append(np.int64(ends), ints(known["n"], np.int64))[codes]
-        state = np.append(np.int32(classes), ints(known["ids"]))[codes]
+        codes = unpacked(own["codes"])
+        n = np.append(ends, unpacked(known["n"]))[codes]
+        state = np.append(classes, unpacked(known["ids"]))[codes].astype(np.uint16)
         stops = np.flatnonzero(codes == 0) + 1
         starts = np.append(0, stops[:-1])
         words_only = np.where((n > 0) & (codes > 0), np.log10(np.maximum(n - DISCOUNT, DISCOUNT)), 0.0)
         total = lambda x: pa.array(np.add.reduceat(x, starts))
-        state = state.astype(np.uint16)
         columns = [
-            own["doc_id"], own["held_out"], pa.array(stops - starts), total((n > 0).astype(np.int64)), total(np.log10(n + 1.0) + base), total(words_only),
+            pa.array([i for ids in own["doc_ids"].to_pylist() for i in ids], pa.int64()),
+            pa.array([h for h, ids in zip(own["held_out"].to_pylist(), own["doc_ids"].to_pylist()) for _ in ids], pa.bool_()), pa.array(stops - starts), total((n > 0).astype(np.int64)), total(np.log10(n + 1.0) + base), total(words_only),
             pa.array([state[a:b].tobytes() for a, b in zip(starts.tolist(), stops.tolist())], pa.binary()),
         ]
         return pa.table(columns, [c.split()[0] for c in schema.split(", ")])
@@ -334,9 +344,11 @@ def transition_scores(scored: DataFrame, classes: int, kinds: np.ndarray) -> np.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                yield from shared([(TOTALS, TOTALS, *steps_of(ints(batch["classes"], np.uint16), states))]).to_batches()
+                own = np.frombuffer(b"".join(batch["classes"].to_pylist()), np.uint16).astype(np.int64)
+                yield from shared([(TOTALS, TOTALS, *steps_of(own, states))]).to_batches()
 
-    counts = summed(scored.filter("not held_out").select("classes").mapInArrow(run, SHARED), states)[:, : classes + 1]
+    learned = scored.filter("not held_out").select("classes").mapInArrow(run, SHARED)
+    counts = summed(learned, states * states).reshape(states, states)[:, : classes + 1]
     sizes = counts.sum(axis=0)
     share = (sizes + 1) / (sizes + 1).sum()
     likely = (counts + share) / (counts.sum(axis=1, keepdims=True) + 1)  # without counts: the overall share
@@ -355,31 +367,30 @@ def score_texts(docs: DataFrame, held_out: str) -> DataFrame:
     classes = class_count(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     first = FIRST_WORDS * classes
     numbered = stored_table(number_texts(texts, parts_for(texts, "text", PART_BYTES)))
-    coded = numbered.filter("codes is not null").select("part", "doc_id", "held_out", "codes")
+    coded = numbered.filter("codes is not null").select("part", "held_out", "doc_ids", "codes")
     learned = coded.filter("not held_out").select("part", "codes")
-    ends = learned.count()
+    ends = coded.filter("not held_out").agg(F.sum(F.size("doc_ids"))).first()[0] or 0
 
     counted = stored_table(count_words(numbered.filter("words is not null").select("part", "bucket", "words", "n"), first))
-    words, totals = counted.filter(f"part != {TOTALS}"), counted.filter(f"part = {TOTALS}")
-    sums = [np.frombuffer(r.n, np.int64) for r in totals.selectExpr("substring(n, 1, 16) n").toLocalIterator()]
-    tokens, distinct = np.sum([[0, 0], *sums], axis=0).tolist()
-    frequent = frequent_words(totals, first)
+    words, totals = counted.filter(f"part != {TOTALS}"), counts_in(counted.filter(f"part = {TOTALS}"))
+    sums = {r["id"]: r["n"] for r in totals.filter("id < 0").groupBy("id").agg(F.sum("n").alias("n")).collect()}
+    tokens, distinct = sums.get(-2, 0), sums.get(-1, 0)
+    top = totals.filter("id >= 0 and n > 0").orderBy(F.desc("n"), "bucket", "id").limit(first)
+    frequent = [(r["bucket"], r["id"]) for r in top.collect()]
 
     pairs = pair_counts(learned, marked(words, {w: i for i, w in enumerate(frequent)}, len(frequent) + 1), len(frequent) + 2)
     own = exchange_classes(pairs[:-2, :-2], classes)
     known = marked(words, dict(zip(frequent, own.tolist())), classes + 1)
     for _ in range(SWEEPS):
         beside = stored_table(count_neighbours(learned, known, classes))
-        joint = summed(beside.filter(f"bucket = {TOTALS}"), classes + 2)
+        joint = summed(beside.filter(f"bucket = {TOTALS}"), (classes + 2) ** 2).reshape(classes + 2, -1)
         moved = stored_table(move_words(words, beside.filter(f"bucket != {TOTALS}"), joint, classes))
         known = moved.filter(f"part != {TOTALS}")
 
     total = tokens + ends
     base = -np.log10(total + distinct + (ends > 0) + 1)
     scored = stored_table(text_classes(coded, known, classes, ends, base))
-    kinds = np.zeros(classes + 2)
-    for r in moved.filter(f"part = {TOTALS}").select("n").toLocalIterator():
-        kinds += np.frombuffer(r.n, np.int64)
+    kinds = summed(moved.filter(f"part = {TOTALS}"), classes + 2)
     steps = transition_scores(scored, classes, kinds)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
