@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardsleuth.functions.timestamps import parse_iso_utc
-from cardsleuth.operators import aggregates, cleaning, profiling
+from cardsleuth.operators import aggregates, cleaning, profiling, restatements
 from cardsleuth.operators.history import user_history, version_history
 from cardsleuth.schema import LANDING_ORDER
 from cardsleuth.session import new_folder, stored_table, work_dir
@@ -167,6 +167,11 @@ def read_clean_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.reload_clean(read_output(spark, out, "clean_transactions"))
 
 
+def restated_daily_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's transaction count, amount and frauds changed as late rows and corrections arrived."""
+    return restatements.restated_daily_figures(cleaning.coerce_numeric(parse_timestamps(spark, data_dir)))
+
+
 # Profiles -----------------------------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsleuth.operators import aggregates, distributions
+from cardsleuth.operators import aggregates, distributions, patterns
 from cardsleuth.plans.etl import reloaded_clean
 from cardsleuth.session import stored_table
 
@@ -111,6 +111,11 @@ def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.approx_quantiles(reloaded_clean(spark, data_dir), "Amount_to_Balance_Ratio")
 
 
+def fraud_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of up to three attributes with more fraud than any of their parts."""
+    return patterns.fraud_patterns(stored_table(reloaded_clean(spark, data_dir)))
+
+
 def explore_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All figures; the clean table is cleaned once and checkpointed, then read by each figure."""
     return explore_report_from(stored_table(reloaded_clean(spark, data_dir)))
