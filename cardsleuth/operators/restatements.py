@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsleuth.operators import cleaning
 from cardsleuth.operators.history import version_history
+from cardsleuth.session import stored_table
 
 
 def utc_date(time: str) -> Column:
@@ -20,8 +21,8 @@ def restated_daily_figures(parsed: DataFrame) -> DataFrame:
     until the day another replaced it, if it passes the validity rules; one replaced on the day it arrived
     was never part of a day's final figures.
 
-    Versions are first summed by the days between which they counted. Only these sums, a few for each date,
-    are looked through for each change, so no figure is reached by subtraction.
+    Versions are first summed by the days between which they counted. Only these sums, a few for each date, are
+    stored and looked through for each change, so no figure is reached by subtraction.
     """
     versions = cleaning.accepted_rows(version_history(parsed)).select(
         utc_date("Timestamp").alias("event_date"),
@@ -30,9 +31,9 @@ def restated_daily_figures(parsed: DataFrame) -> DataFrame:
         "Transaction_Amount",
         (F.col("Fraud_Label") == 1).alias("fraud"),
     )
-    spans = versions.where("until is null or until > since").groupBy("event_date", "since", "until").agg(
+    spans = stored_table(versions.where("until is null or until > since").groupBy("event_date", "since", "until").agg(
         F.count(F.lit(1)).alias("n"), F.sum("Transaction_Amount").alias("amount"), F.count_if("fraud").alias("frauds")
-    )
+    ))
     changes = spans.select("event_date", F.explode(F.array("since", "until")).alias("known_on")).where("known_on is not null").distinct()
     counted = F.expr("since <= known_on and (until is null or until > known_on)")
     figure = lambda name, none: F.coalesce(F.sum(F.when(counted, F.col(name))), F.lit(none)).alias(name)
