@@ -4,7 +4,8 @@ Tables: ``vertices(label, key)``, ``edges(src_label, src, rel, dst_label, dst)``
 ``transactions`` (typed properties plus embedding, one row per transaction key). Every query
 is a node scan or a single hop, so each is a join on the transaction key (unique, never skewed)
 followed by an aggregation whose partial phase absorbs high-degree entities such as a device
-type or the hot user.
+type or the hot user. Stored edges also carry the key of their transaction, ``tx``: edges and
+transactions lie in buckets of that key, so the join needs no shuffle.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ def graph_vertices(export: DataFrame) -> DataFrame:
     return export.select(pairs.alias("v")).select("v.label", "v.key").where(F.col("key").isNotNull()).distinct()
 
 
-def graph_edges(export: DataFrame) -> DataFrame:
-    """User MADE Transaction plus five Transaction -> entity edges, distinct, no null endpoint."""
+def keyed_edges(export: DataFrame) -> DataFrame:
+    """User MADE Transaction plus five Transaction -> entity edges, distinct, no null endpoint, with ``tx``."""
     made = F.struct(
         F.lit("User").alias("src_label"), F.col("User_ID").alias("src"), F.lit("MADE").alias("rel"),
         F.lit("Transaction").alias("dst_label"), F.col("Transaction_ID").alias("dst"),
@@ -37,10 +38,21 @@ def graph_edges(export: DataFrame) -> DataFrame:
         )
         for rel, label, key in ENTITY_RELATIONSHIPS
     ]
-    edges = export.select(F.explode(F.array(made, *others)).alias("e")).select("e.*")
+    edges = export.select(F.col("Transaction_ID").alias("tx"), F.explode(F.array(made, *others)).alias("e")).select("tx", "e.*")
     return edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
 
 
+def graph_edges(export: DataFrame) -> DataFrame:
+    """The edges by their ends alone."""
+    return keyed_edges(export).drop("tx")
+
+
+def with_transaction(edges: DataFrame) -> DataFrame:
+    """Edges with the key of their transaction, which stored ones have already."""
+    at_source = F.col("src_label") == "Transaction"
+    return edges if "tx" in edges.columns else edges.withColumn("tx", F.when(at_source, F.col("src")).otherwise(F.col("dst")))
+
+
 def _as_double(df: DataFrame, c: str):
     return (F.col(c) if c in df.columns else F.lit(None)).cast("double")
 
@@ -90,7 +102,7 @@ def _labels(transactions: DataFrame) -> DataFrame:
 
 
 def made_paths(edges: DataFrame, transactions: DataFrame) -> DataFrame:
-    made = edges.where(F.col("rel") == "MADE").select(F.col("src").alias("user"), F.col("dst").alias("_tx"))
+    made = with_transaction(edges).where(F.col("rel") == "MADE").select(F.col("src").alias("user"), F.col("tx").alias("_tx"))
     return made.join(transactions.withColumnRenamed("Transaction_ID", "_tx"), "_tx", "inner")
 
 
@@ -109,7 +121,7 @@ def user_transaction_sample(edges: DataFrame, transactions: DataFrame, limit: in
 
 def top_users_by_fraud(edges: DataFrame, transactions: DataFrame, min_tx: int = 10, limit: int = 20) -> DataFrame:
     """Users by fraudulent transactions among users with at least ``min_tx`` stored transactions."""
-    made = edges.where(F.col("rel") == "MADE").select(F.col("src").alias("user"), F.col("dst").alias("_tx"))
+    made = with_transaction(edges).where(F.col("rel") == "MADE").select(F.col("src").alias("user"), F.col("tx").alias("_tx"))
     per_user = made.join(_labels(transactions), "_tx", "inner").groupBy("user").agg(
         F.count(F.lit(1)).alias("total"), F.count_if(F.col("_fraud") == 1).alias("frauds")
     )
@@ -124,8 +136,8 @@ def top_users_by_fraud(edges: DataFrame, transactions: DataFrame, min_tx: int =
 def fraud_rate_by_entity(edges: DataFrame, transactions: DataFrame, rels=None) -> DataFrame:
     """Edges, frauds and fraud rate per (entity label, entity) over transaction -> entity edges."""
     rels = rels or [r for r, _, _ in ENTITY_RELATIONSHIPS]
-    hops = edges.where(F.col("rel").isin(rels)).select(
-        F.col("dst_label").alias("entity_label"), F.col("dst").alias("entity"), F.col("src").alias("_tx")
+    hops = with_transaction(edges).where(F.col("rel").isin(rels)).select(
+        F.col("dst_label").alias("entity_label"), F.col("dst").alias("entity"), F.col("tx").alias("_tx")
     )
     return (
         hops.join(_labels(transactions), "_tx", "inner")

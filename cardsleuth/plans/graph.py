@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsleuth.operators import cells, embeddings, graph, similarity
 from cardsleuth.plans.etl import reloaded_clean
 from cardsleuth.session import stored_table, work_dir
-from cardsleuth.sources import landed, store, versions
+from cardsleuth.sources import keyed, landed, store, versions
+
+KEYS = {"edges": "tx", "transactions": "Transaction_ID"}
 
 
 def export_embeddings_to(clean: DataFrame, path: str) -> DataFrame:
@@ -20,23 +25,39 @@ def export_embeddings_to(clean: DataFrame, path: str) -> DataFrame:
 def build_graph(clean: DataFrame, location: str, overwrite: bool = False) -> DataFrame:
     """Standardise, export embeddings, then store vertices, edges and transactions once.
 
-    The transaction table is written last and marks a complete load: when a non-empty one is
-    already stored the load is skipped and the stored table returned, unless ``overwrite``. A
-    stop before it was written makes the next run rebuild (and replace) everything.
+    When a non-empty graph is already stored, the load is skipped and its transactions are returned, unless
+    ``overwrite``. All tables become current in one step, so a stop part-way makes the next run build them all.
+    The export is shuffled into buckets of the transaction key; edges and transactions keep to them.
     """
     spark = clean.sparkSession
-    tx_path = f"{location}/transactions"
-    if not overwrite and store.stored_nonempty(spark, tx_path):
-        return spark.read.parquet(tx_path)
-    export = export_embeddings_to(clean, f"{location}/export")
-    store.write_table(graph.graph_vertices(export), f"{location}/vertices")
-    store.write_table(graph.graph_edges(export), f"{location}/edges")
-    store.write_table(graph.graph_transactions(export), tx_path)
-    return spark.read.parquet(tx_path)
+    if not overwrite and has_graph(spark, location):
+        return stored_graph(spark, location)["transactions"]
+    run, buckets = versions.new_run(location), keyed.bucket_count(spark, clean.count())
+    placed = embeddings.with_embedding_columns(clean).repartition(buckets, "Transaction_ID")
+    export = keyed.write_keyed(placed, f"{run}/export", "Transaction_ID", buckets)
+    store.write_table(graph.graph_vertices(export), f"{run}/vertices")
+    schemas = {}
+    for name, df in (("edges", graph.keyed_edges(export)), ("transactions", graph.graph_transactions(export))):
+        keyed.write_keyed(df, f"{run}/{name}", KEYS[name], buckets)
+        schemas[name] = df.schema.json()
+    last = versions.current(spark, location)
+    versions.publish(spark, location, last[0] + 1 if last else 0, {"run": run, "buckets": buckets, "schemas": schemas})
+    return stored_graph(spark, location)["transactions"]
 
 
 def stored_graph(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{location}/{name}") for name in ("vertices", "edges", "transactions")}
+    """The current tables; edges and transactions lie in buckets of the transaction key."""
+    _, content = versions.current(spark, location)
+    tables = {"vertices": spark.read.parquet(f"{content['run']}/vertices")}
+    for name, schema in content["schemas"].items():
+        schema = StructType.fromJson(json.loads(schema))
+        tables[name] = keyed.read_keyed(spark, f"{content['run']}/{name}", schema, KEYS[name], content["buckets"])
+    return tables
+
+
+def has_graph(spark: SparkSession, location: str) -> bool:
+    """True when a graph with at least one transaction is stored at ``location``."""
+    return versions.current(spark, location) is not None and not stored_graph(spark, location)["transactions"].isEmpty()
 
 
 def graph_report_from(tables: dict[str, DataFrame], k: int = 10) -> DataFrame:
@@ -118,7 +139,7 @@ def graph_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions; the landed table is read and cleaned only if there are none yet."""
     location = _location(spark, data_dir)
-    if store.stored_nonempty(spark, f"{location}/transactions"):
+    if has_graph(spark, location):
         return stored_graph(spark, location)["transactions"]
     clean = _clean(spark, data_dir, raw_id_col=graph.RAW_ID)
     return build_graph(clean, location)

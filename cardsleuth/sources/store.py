@@ -51,13 +51,6 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def stored_nonempty(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True when a completely written table with at least one row is stored at ``path``."""
-    if not _fs_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
-        return False
-    return not spark.read.format(fmt).load(path).isEmpty()
-
-
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read a stored table; CSV is read with the writing options and, if given, a schema."""
     reader = spark.read.format(fmt)

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from cardsleuth.functions.text import with_missing_as_null
 from cardsleuth.operators import cleaning, embeddings, graph
-from cardsleuth.plans.graph import build_graph
+from cardsleuth.plans.graph import build_graph, stored_graph
 from cardsleuth.sources.store import reload_clean
 from tests.helpers import landed
 
@@ -53,3 +53,35 @@ def test_top_failed_order_nulls_first(spark):
     tx = spark.createDataFrame(rows, "Transaction_ID string, Failed_Transaction_Count_7d bigint, Risk_Score double").withColumn(
         "Transaction_Amount", F.lit(1.0)).withColumn("Fraud_Label", F.lit(0))
     assert [r["tx"] for r in graph.top_failed_transactions(tx).collect()] == ["a", "b", "c"]
+
+
+def test_stored_graph_is_joined_without_a_shuffle(spark, scratch_dir):
+    """Also after the catalog forgot the tables, as it does when an application ends."""
+    rows = [{"Transaction_ID": f"T{i}", "User_ID": f"U{i % 3}", "Fraud_Label": str(int(i % 6 == 0))} for i in range(60)]
+    rows += [{"Transaction_ID": "t0", "User_ID": "U1"}, {"Transaction_ID": " ", "User_ID": "U1"}, {"Transaction_ID": None, "User_ID": "U1"}]
+    clean = reload_clean(cleaning.clean_transactions(with_missing_as_null(landed(spark, rows)), raw_id_col=graph.RAW_ID))
+    build_graph(clean, scratch_dir)
+    for table in spark.catalog.listTables():
+        if table.name.startswith("keyed_"):
+            spark.sql(f"DROP TABLE {table.name}")
+    tables = stored_graph(spark, scratch_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        paths = graph.made_paths(tables["edges"], tables["transactions"])
+        plan = paths._jdf.queryExecution().executedPlan().toString()
+        users = {r["user"]: (r["total"], r["frauds"]) for r in graph.top_users_by_fraud(tables["edges"], tables["transactions"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    # T0 and t0 are one transaction of two users; its properties are those of t0, which is no fraud.
+    assert users == {"u0": (20, 9), "u1": (21, 0), "u2": (20, 0)}
+    assert tables["edges"].drop("tx").exceptAll(graph.graph_edges(embeddings.with_embedding_columns(clean))).isEmpty()
+    assert tables["transactions"].count() == 60
+
+
+def test_an_empty_graph_is_built_again(spark, scratch_dir):
+    none = reload_clean(cleaning.clean_transactions(with_missing_as_null(landed(spark, [{}]).limit(0))))
+    assert build_graph(none, scratch_dir).count() == 0
+    one = reload_clean(cleaning.clean_transactions(with_missing_as_null(landed(spark, [{}]))))
+    assert build_graph(one, scratch_dir).count() == 1

@@ -52,7 +52,7 @@ def test_the_greatest_raw_id_gives_the_properties(spark):
 def test_the_whole_run_stores_the_same_graph(spark, small_dir, scratch_dir):
     """IDs that collide once case is ignored take their properties from the same row in both."""
     run.run_all(landed_transactions(spark, small_dir), scratch_dir, forest=ForestParams(num_trees=2, trees_per_fit=2, max_depth=3))
-    stored = spark.read.parquet(f"{scratch_dir}/graph/transactions").drop("embedding")
+    stored = graph.stored_graph(spark, f"{scratch_dir}/graph")["transactions"].drop("embedding")
     expected = graph.graph_transactions(spark, small_dir).drop("embedding")
     assert stored.exceptAll(expected).isEmpty() and stored.count() == expected.count() > 0
 
