@@ -34,7 +34,7 @@ def _strip(x: str) -> str:
 
 def _decimal(x: str) -> str:
     s = _strip(x)
-    return f"CASE WHEN regexp_full_match({s}, '{DECIMAL_PATTERN[1:-1]}') THEN TRY_CAST({s} AS DOUBLE) END"
+    return f"CASE WHEN regexp_full_match({s}, '{DECIMAL_PATTERN[1:-2]}') THEN TRY_CAST({s} AS DOUBLE) END"
 
 
 def _whole(x: str) -> str:

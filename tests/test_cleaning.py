@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from cardsleuth.functions.numbers import parse_decimal
 from cardsleuth.functions.text import with_missing_as_null
 from cardsleuth.operators import aggregates, cleaning, profiling
 from cardsleuth.sources.store import reload_clean
@@ -187,3 +188,17 @@ def test_dedup_survives_repartitioning(spark, small_dir):
     a = cleaning.clean_transactions(raw).select(F.sha2(F.to_json(F.struct("*")), 256).alias("h"))
     b = cleaning.clean_transactions(raw.repartition(7)).select(F.sha2(F.to_json(F.struct("*")), 256).alias("h"))
     assert sorted(r["h"] for r in a.collect()) == sorted(r["h"] for r in b.collect())
+
+
+def test_versions_are_sorted_by_hash_first(spark):
+    raw = landed(spark, [{"Transaction_ID": f"TX00000000{i % 7}", "Transaction_Amount": str(i + 1)} for i in range(20)])
+    latest = cleaning.dedup_latest(cleaning.parse_timestamps(raw))
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert "xxhash64" in plan
+    assert sorted(r["Transaction_Amount"] for r in latest.collect()) == sorted(str(i + 1) for i in range(13, 20))
+
+
+def test_numbers_with_white_space_around_them(spark):
+    texts = ["12", " 12", "12\n", "12 ", " -1.5e1 ", "1 2", "12d", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r[0] for r in df.orderBy("i").select(parse_decimal(F.col("t"))).collect()] == [12, 12, 12, 12, -15, None, None, None, None]
