@@ -184,3 +184,18 @@ def test_flat_forest_scores_like_spark(spark):
         assert abs(shares.mean() + sum(row.contributions) - row.probability) < 1e-9
     assert len(got) == 503 and any(abs(r.contributions[forest.COLUMNS.index("Failed_Transaction_Count_7d")]) > 0.1 for r in got.values())
     assert all(r.contributions[forest.COLUMNS.index("Amount_to_Balance_Ratio")] == 0 for r in got.values())  # constant, never split on
+
+
+def test_only_drawn_rows_are_encoded(spark, monkeypatch):
+    from cardsleuth.plans import model as plan
+
+    train = spark.range(1000).select(
+        F.col("id").cast("string").alias("Transaction_ID"), F.lit(False).alias("is_test"),
+        *(F.concat(F.lit("v"), F.col("id") % 3).alias(c) for c in plan.MODEL_CATEGORICAL),
+        *(F.col("id").cast("double").alias(c) for c in plan.MODEL_NUMERIC), (F.col("id") % 2).cast("int").alias("Fraud_Label"),
+    )
+    encoded, encode = [], plan.model.one_hot_features
+    monkeypatch.setattr(plan.model, "one_hot_features", lambda rows, encoder: encoded.append(rows.count()) or encode(rows, encoder))
+    _, weights, forest = plan.fit_forest(train, plan.model.ForestParams(num_trees=2, trees_per_fit=2, max_depth=3, max_training_rows=100))
+    assert weights == {0: 1.0, 1: 1.0} and len(forest.tree_sizes()) == 2
+    assert 50 < encoded[0] < 200
