@@ -42,12 +42,13 @@ class BucketedTables:
     def update(self, number: int, tables: dict[str, tuple[DataFrame, list[int]]]) -> tuple[set[str], set[str]]:
         """Replace the given buckets of each table by the rows of a DataFrame with the column ``bucket``.
 
+        A task writes one file for each bucket that it has rows of, so those of a bucket should lie together.
         Returns the folders that this made, and those of which no table needs the files any more.
         """
         folder = versions.new_run(self.location)
         made, replaced = set(), set()
         for name, (df, touched) in tables.items():
-            df.repartition(BUCKET).write.partitionBy(BUCKET).parquet(f"{folder}/{name}")
+            df.write.partitionBy(BUCKET).parquet(f"{folder}/{name}")
             written = {n.split("=")[1]: f"{folder}/{name}/{n}" for n in versions.names_in(self.spark, f"{folder}/{name}") if n.startswith(f"{BUCKET}=")}
             kept = {b: path for b, path in self.tables.get(name, {}).items() if int(b) not in touched}
             made |= set(written.values())

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from cardsleuth.functions.text import with_missing_as_null
 from cardsleuth.functions.numbers import parse_whole
 from cardsleuth.operators import aggregates, cells, cleaning
+from cardsleuth.session import stored_table
+from cardsleuth.sources.buckets import BucketedTables
 from cardsleuth.streaming import hourly, ingest, probes
 
 
@@ -128,3 +130,18 @@ def test_streams_read_tables_of_part_files(spark, small_dir, scratch_dir):
     spark.read.parquet(f"{small_dir}/card_txn.parquet").repartition(3).write.parquet(f"{scratch_dir}/data/card_txn.parquet")
     by_file, by_folder = (streams.stream_hourly_fraud_counts(spark, d) for d in (small_dir, f"{scratch_dir}/data"))
     assert _sorted(by_file.collect()) == _sorted(by_folder.collect())
+
+
+def test_versions_are_shuffled_once_to_be_merged_and_stored(spark, small_dir, scratch_dir):
+    plans = []
+
+    def keep(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored_table(df)
+
+    tables = BucketedTables(spark, scratch_dir, 5)
+    merged = ingest.merge_versions(tables, spark.read.parquet(f"{small_dir}/card_txn.parquet"), keep)
+    assert plans[-1].count("Exchange hashpartitioning") == 1
+    tables.update(0, {"versions": (merged.filter("last").drop("last", "arrived"), tables.touched(merged))})
+    files = [r[0] for r in tables.read("versions").select(F.input_file_name()).distinct().collect()]
+    assert len(files) == len(tables.tables["versions"]) == 5
