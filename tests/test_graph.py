@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from cardsleuth.functions.text import with_missing_as_null
 from cardsleuth.operators import cleaning, embeddings, graph
 from cardsleuth.plans.graph import build_graph, stored_graph
+from cardsleuth.sources import keyed
 from cardsleuth.sources.store import reload_clean
 from tests.helpers import landed
 
@@ -85,3 +86,7 @@ def test_an_empty_graph_is_built_again(spark, scratch_dir):
     assert build_graph(none, scratch_dir).count() == 0
     one = reload_clean(cleaning.clean_transactions(with_missing_as_null(landed(spark, [{}]))))
     assert build_graph(one, scratch_dir).count() == 1
+
+
+def test_buckets_stay_small_enough_for_one_task(spark):
+    assert 120_000_000 / keyed.bucket_count(spark, 120_000_000) <= 250_000
