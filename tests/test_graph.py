@@ -88,5 +88,18 @@ def test_an_empty_graph_is_built_again(spark, scratch_dir):
     assert build_graph(one, scratch_dir).count() == 1
 
 
+def test_edges_are_compared_without_their_labels(spark, capsys):
+    """Rows that agree give an edge once, and what one task compares holds no text that is the same in every edge."""
+    rows = [{"Transaction_ID": "a", "User_ID": "u"}, {"Transaction_ID": "A", "User_ID": "u", "Location": "rome"}, {"Transaction_ID": None}]
+    edges = graph.graph_edges(export_of(spark, rows))
+    assert edges.count() == 7
+    assert sorted(tuple(r) for r in edges.where("rel in ('MADE', 'AT')").collect()) == [
+        ("Transaction", "a", "AT", "Location", "paris"), ("Transaction", "a", "AT", "Location", "rome"), ("User", "u", "MADE", "Transaction", "a"),
+    ]
+    edges.explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(tx" in line]
+    assert dealt and not any("src_label" in line for line in dealt)
+
+
 def test_buckets_stay_small_enough_for_one_task(spark):
     assert 120_000_000 / keyed.bucket_count(spark, 120_000_000) <= 250_000
