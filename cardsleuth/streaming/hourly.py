@@ -17,6 +17,7 @@ from cardsleuth.functions.numbers import parse_whole
 from cardsleuth.functions.text import with_missing_as_null
 from cardsleuth.functions.timestamps import parse_iso_utc
 from cardsleuth.sources import store
+from cardsleuth.sources.keyed import bucket_count
 
 LINE = ["source_file", "source_line"]
 
@@ -31,8 +32,12 @@ def counted_lines(landed: DataFrame, grace_hours: int = 24) -> DataFrame:
 
 
 def count_files(lines: DataFrame) -> DataFrame:
-    """Per landing file and hour: on-time and late lines and on-time frauds, repeated lines once."""
-    return lines.dropDuplicates(LINE).groupBy("source_file", "window_start").agg(
+    """Per landing file and hour: on-time and late lines and on-time frauds, repeated lines once.
+
+    Hardly any lines are equal, so they are dealt to small parts first, each of which one task holds to compare them.
+    """
+    parts = bucket_count(lines.sparkSession, lines.count())
+    return lines.repartition(parts, *LINE).dropDuplicates(LINE).groupBy("source_file", "window_start").agg(
         F.count_if("on_time").alias("n_on_time"),
         F.count_if(~F.col("on_time")).alias("n_late"),
         F.count_if(F.col("on_time") & F.col("fraud")).alias("frauds_on_time"),

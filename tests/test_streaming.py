@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import time
 
@@ -10,6 +11,7 @@ from cardsleuth.functions.text import with_missing_as_null
 from cardsleuth.functions.numbers import parse_whole
 from cardsleuth.operators import aggregates, cells, cleaning
 from cardsleuth.session import stored_table
+from cardsleuth.sources import keyed
 from cardsleuth.sources.buckets import BucketedTables
 from cardsleuth.streaming import hourly, ingest, probes
 
@@ -145,3 +147,14 @@ def test_versions_are_shuffled_once_to_be_merged_and_stored(spark, small_dir, sc
     tables.update(0, {"versions": (merged.filter("last").drop("last", "arrived"), tables.touched(merged))})
     files = [r[0] for r in tables.read("versions").select(F.input_file_name()).distinct().collect()]
     assert len(files) == len(tables.tables["versions"]) == 5
+
+
+def test_hourly_lines_are_compared_in_small_parts(spark, monkeypatch, capsys):
+    monkeypatch.setattr(keyed, "BUCKET_ROWS", 2)
+    hour = dt.datetime(2024, 1, 1, 10)
+    lines = [("a.csv", i % 100, hour, True, i % 2 == 0) for i in range(200)]
+    counts = hourly.count_files(spark.createDataFrame(lines, "source_file string, source_line long, window_start timestamp, on_time boolean, fraud boolean"))
+    assert [tuple(r)[2:] for r in counts.collect()] == [(100, 0, 50)]
+    counts.explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "source_line" in line and "hashpartitioning" in line]
+    assert dealt and all(", 100)" in line for line in dealt)
