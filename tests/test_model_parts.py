@@ -169,7 +169,7 @@ def test_flat_forest_scores_like_spark(spark):
     rows = model_rows(spark, 500, seed=5).withColumn("is_test", F.lit(False))
     enc = model.FeatureEncoder.fit(rows)
     encoded = model.one_hot_features(rows, enc).withColumn("label", F.col("Fraud_Label").cast("double"))
-    fitted = [RandomForestClassifier(numTrees=5, maxDepth=7, seed=s).fit(encoded) for s in (1, 2)]
+    fitted = [RandomForestClassifier(numTrees=5, maxDepth=7, seed=s).fit(encoded).copy() for s in (1, 2)]
     nodes = forest.node_table(fitted[0], spark, 0).unionByName(forest.node_table(fitted[1], spark, 5))
     flat = forest.Forest(nodes, np.zeros(1))
     assert flat.tree_sizes() == [(t.numNodes, t.depth) for part in fitted for t in part.trees]
